@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 from textlens.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,3 +28,20 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """Saved detectors, and no other rows at all."""
+    detectors = {name: rows for name, rows in odd_tables().items() if "detector" in name}
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), **detectors)

@@ -9,6 +9,10 @@ STATED = [pytest.param(query, id=name) for name, query in catalog().items() if s
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_on_sample_tables(spark, data_root, query):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, data_dir), sql_for(query), data_dir)
+def test_on_sample_tables(spark, sample_dir, query):
+    assert_matches_sql(query(spark, sample_dir), sql_for(query), sample_dir)
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_on_odd_rows(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), sql_for(query), odd_dir)

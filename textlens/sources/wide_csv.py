@@ -16,11 +16,13 @@ from textlens.sources.tables import SCHEMAS
 BYTE_ORDER_MARK = "\ufeff"
 STAGED_COLUMNS = ("paper_id", "source", *ABSTRACT_COLUMNS)
 
-# A fixed line separator keeps Spark from rewriting the line breaks inside cells.
+# A fixed line separator keeps Spark from rewriting the line breaks inside cells. Left at its
+# default, `charToEscapeQuoteEscaping` would swallow a NUL character that stands before a quote.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
