@@ -6,6 +6,7 @@ from importlib import import_module
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 
 from textlens.sources.small import small_table
@@ -74,3 +75,10 @@ def assert_matches_sql(df, statement, data_dir):
     expected = run_sql(statement, data_dir)
     assert df.columns == expected.column_names
     assert_rows(df, _sorted_rows(expected))
+
+
+def pairwise_auc(labels, scores):
+    """The area under the ROC curve by its definition, comparing every pair of rows."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    differences = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float((np.sign(differences).mean() + 1) / 2) if differences.size else None

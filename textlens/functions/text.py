@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from textlens.rules import TextRules
+from textlens.rules import LETTER_FOLDS, TextRules
 
 # Unicode's White_Space characters and the separators U+001C to U+001F.
 WHITESPACE = (
@@ -19,7 +22,7 @@ PUNCTUATION = ".,!?:;"
 _ARABIC_BLOCK = r"\x{600}-\x{6FF}"
 
 
-def _escaped(characters: str) -> str:
+def _escaped(characters: Iterable[str]) -> str:
     return "".join(rf"\x{{{ord(character):X}}}" for character in characters)
 
 
@@ -30,23 +33,27 @@ def is_blank(text: Column) -> Column:
 
 def fold_letters(text: Column, rules: TextRules) -> Column:
     """Delete diacritics and elongation, and give variant letters their plain form."""
-    replacements = rules.replacements
-    swapped = {old: new for old, new in replacements.items() if len(new) == 1}
-    deleted = [old for old, new in replacements.items() if not new]
-    # One `translate` takes half the time of a regular expression per fold. It deletes the
-    # characters that have no counterpart, but cannot turn one character into two.
-    folded = F.translate(text, "".join([*swapped, *deleted]), "".join(swapped.values()))
-    for old, new in replacements.items():
+    # One `translate` takes half the time of a regular expression per fold. It deletes the trailing
+    # characters, which have no counterpart. It cannot turn one character into two, so it only
+    # narrows such a fold to its first character, which is then replaced on its own.
+    folds = sorted((LETTER_FOLDS[name] for name in rules.folds), key=lambda fold: not fold[1])
+    variants = "".join(old for old, _ in folds)
+    counterparts = "".join((old[0] if len(new) > 1 else new) * len(old) for old, new in folds)
+    folded = F.translate(text, variants, counterparts)
+    for old, new in folds:
         if len(new) > 1:
-            folded = F.replace(folded, F.lit(old), F.lit(new))
+            folded = F.replace(folded, F.lit(old[0]), F.lit(new))
     return folded
 
 
 def tidy(folded: Column, rules: TextRules) -> Column:
     """Turn tabs and foreign symbols into spaces, squeeze the spaces and strip both ends."""
-    kept = _escaped(PUNCTUATION + WHITESPACE.replace("\t", "") + rules.extra_letters)
-    # The nesting lets Arabic letters and spaces pass without being tested against the rest.
-    foreign = rf"[^{_ARABIC_BLOCK}[ [A-Za-z0-9{kept}]]]"
+    kept = ascii_letters + digits + PUNCTUATION + WHITESPACE.replace("\t", "") + rules.extra_letters
+    # Java tests a class of single Latin-1 characters in one step, and other members one by one.
+    # Nested like this, nearly every character is settled in two steps, which triples the speed.
+    common = _escaped(character for character in kept if ord(character) < 256)
+    rare = _escaped(character for character in kept if ord(character) >= 256)
+    foreign = f"[^{_ARABIC_BLOCK}[[{common}][{rare}]]]"
     spaced = F.regexp_replace(F.regexp_replace(folded, foreign, " "), "  +", " ")
     return F.btrim(spaced, F.lit(WHITESPACE))
 
@@ -82,11 +89,16 @@ def tokenize(folded: Column, rules: TextRules) -> Column:
     return without_stop_words(word_runs(folded, rules), rules)
 
 
+def followers(tokens: Column) -> Column:
+    """All tokens but the first, so that each stands at the index of the one before it."""
+    return F.slice(tokens, 2, F.size(tokens))
+
+
+def bigram(first: Column, second: Column) -> Column:
+    """Two tokens joined by an underscore; null if either is."""
+    return F.concat(first, F.lit("_"), second)
+
+
 def bigrams(tokens: Column) -> Column:
-    """Each token joined to the next with an underscore; empty for fewer than two tokens."""
-    n_pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(tokens, 1, n_pairs),
-        F.slice(tokens, 2, n_pairs),
-        lambda first, second: F.concat_ws("_", first, second),
-    )
+    """The bigram of each token and the next; empty for fewer than two tokens."""
+    return F.transform(followers(tokens), lambda second, index: bigram(tokens[index], second))

@@ -26,12 +26,15 @@ def vector_entries(vector: Column) -> Column:
     return entries(F.coalesce(parts["indices"], all_slots), parts["values"])
 
 
-def dot(pairs: Column, weights: Iterable[float]) -> Column:
-    """The sum of value times weight over `(slot, value)` pairs, added in their order."""
-    weight = double_array(weights)
-    return F.aggregate(
-        pairs, F.lit(0.0), lambda total, pair: total + pair["value"] * weight[pair["slot"]]
-    )
+def array_sum(values: Column) -> Column:
+    """The sum of an array, added in its order so that equal arrays give equal sums."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def sparse_dot(vector: Column, weights: Iterable[float]) -> Column:
+    """The dot product of a sparse MLlib vector and constant weights."""
+    parts, weight = F.unwrap_udt(vector), double_array(weights)
+    return array_sum(F.zip_with(parts["indices"], parts["values"], lambda at, x: x * weight[at]))
 
 
 def sigmoid(margin: Column) -> Column:

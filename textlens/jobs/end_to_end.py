@@ -14,6 +14,7 @@ from textlens.models.detectors import TrainedDetector
 from textlens.models.training_data import TrainingData
 from textlens.operators.sampling import split_texts
 from textlens.rules import TextRules
+from textlens.sources.paths import make_folder
 from textlens.sources.predictions import read_predictions
 from textlens.sources.wide_csv import stage_csv
 from textlens.streaming.runner import DRAIN, Schedule
@@ -70,6 +71,7 @@ def run_flow(
     training = train_and_choose(data, workspace.detector)
 
     detector = TrainedDetector.load(spark, workspace.detector)
+    make_folder(spark, workspace.incoming)
     score_folder(spark, detector, workspace.stream_config(spark, schedule))
     audit = audit_output(spark, workspace.predictions).summary.first()
     logger.info("Stream output: %s", audit.asDict())

@@ -14,7 +14,7 @@ from textlens.models.feature_state import FeatureState
 from textlens.operators.corpus import clean, melt
 from textlens.operators.features import store_raw_features
 from textlens.operators.text import add_stylometry
-from textlens.plans.partitioning import spread
+from textlens.plans.partitioning import core_count, spread
 from textlens.plans.scratch import materialize
 from textlens.rules import TextRules
 from textlens.sources.corpus import store_corpus
@@ -64,12 +64,25 @@ class PreparedCorpus:
     n_cleaned: int
 
 
-def _read_records(spark: SparkSession, config: PrepareConfig) -> DataFrame:
+def _scan(spark: SparkSession, config: PrepareConfig) -> DataFrame:
     if config.layout is RawLayout.STAGED:
         return read_staged_csv(spark, config.raw_path)
     if config.layout is RawLayout.FILES:
-        return parse_csv_files(read_csv_files(spark, config.raw_path))
-    return parse_csv_files(spark.read.schema(SCHEMAS["csv_exports"]).parquet(config.raw_path))
+        return read_csv_files(spark, config.raw_path)
+    return spark.read.schema(SCHEMAS["csv_exports"]).parquet(config.raw_path)
+
+
+def _load_texts(spark: SparkSession, config: PrepareConfig) -> DataFrame:
+    """Parse and reshape the raw files once, into a table of evenly sized parts.
+
+    A multi-line CSV file is read by one task, however large it is. Dealing its texts out keeps that
+    task from also doing the far costlier cleaning.
+    """
+    scan = _scan(spark, config)
+    records = scan if config.layout is RawLayout.STAGED else parse_csv_files(spread(scan))
+    n_parts = max(scan.rdd.getNumPartitions(), core_count(spark))
+    texts = melt(records, config.generated_columns).repartition(n_parts)
+    return materialize(texts.withColumn("doc_id", F.monotonically_increasing_id()))
 
 
 def prepare(spark: SparkSession, config: PrepareConfig) -> PreparedCorpus:
@@ -78,11 +91,8 @@ def prepare(spark: SparkSession, config: PrepareConfig) -> PreparedCorpus:
     A null text, label, model or source after reshaping fails the job. Each stored text gets a
     `doc_id` that is unique within the table.
     """
-    # A multi-line CSV file is read by one task, however large it is. As Parquet, its texts can be
-    # split evenly for the far costlier cleaning.
-    melted = melt(_read_records(spark, config), config.generated_columns)
-    texts = materialize(melted.select(F.monotonically_increasing_id().alias("doc_id"), "*"))
-    stored = store_corpus(clean(spread(texts), config.rules, strict=True), config.corpus_path)
+    texts = _load_texts(spark, config)
+    stored = store_corpus(clean(texts, config.rules, strict=True), config.rules, config.corpus_path)
 
     n_loaded, n_stored = texts.count(), stored.count()
     logger.info("Texts loaded: %d; cleaned, stored and reloaded: %d", n_loaded, n_stored)

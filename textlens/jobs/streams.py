@@ -16,11 +16,18 @@ from textlens.operators.messages import decode, encode
 from textlens.sources.predictions import as_prediction_records, read_predictions
 from textlens.streaming.brokers import Broker
 from textlens.streaming.runner import Schedule, run_stream
-from textlens.streaming.sinks import file_sink, latest_figures, read_batches, update_sink
+from textlens.streaming.sinks import (
+    console_sink,
+    file_sink,
+    latest_figures,
+    read_batches,
+    update_sink,
+)
 from textlens.streaming.sources import FILES_PER_TRIGGER, watch_json
 
 logger = logging.getLogger(__name__)
 
+SHOWN_COLUMNS = ("record_id", "text", "label", "prediction", "p_generated")
 REPLY_SCHEMA = (
     "topic string, msg_partition int, msg_offset bigint, prediction double, out_value string"
 )
@@ -69,6 +76,18 @@ def score_folder(
     return run_stream(sink, config.checkpoint_path, config.schedule)
 
 
+def print_folder(
+    spark: SparkSession,
+    detector: Detector,
+    input_path: str,
+    checkpoint_path: str,
+    schedule: Schedule = Schedule(),
+) -> StreamingQuery:
+    """Score the records that reach a folder and show each batch on the console, for debugging."""
+    shown = detector.score(watch_json(spark, input_path)).select(*SHOWN_COLUMNS)
+    return run_stream(console_sink(shown), checkpoint_path, schedule)
+
+
 def score_messages(
     spark: SparkSession, detector: Detector, broker: Broker, config: MessageStreamConfig
 ) -> StreamingQuery:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-import math
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -23,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.labels import GENERATED, HUMAN, LABELS, TRAIN
-from textlens.models.training_data import TrainingData
-from textlens.plans.partitioning import core_count
+from textlens.models.training_data import ROWS_PER_TRAIN_PARTITION, TrainingData
+from textlens.plans.partitioning import task_count
 from textlens.sources.small import small_table
 
 logger = logging.getLogger(__name__)
@@ -35,11 +34,8 @@ RANDOM_FOREST = "RandomForest"
 
 SCORE_COLUMNS = ("raw_human", "raw_generated", "p_generated", "prediction")
 
-# Below this many rows a task spends longer being scheduled than summing, in every iteration.
-MIN_ROWS_PER_SUMMING_TASK = 25_000
-# MLlib holds a forest's rows densely, at four bytes per slot, so its partitions must stay short.
-MAX_ROWS_PER_FOREST_TASK = 20_000
-MIN_ROWS_PER_FOREST_TASK = 500
+# Below the first number, a task that only sums takes longer to schedule than to run.
+ROWS_PER_SUMMING_TASK = (25_000, 250_000)
 ABSENT_LABEL_WEIGHT = 1e-12
 
 
@@ -47,42 +43,26 @@ class UnknownClassifierError(ValueError):
     """Raised for a classifier name that is not in `CLASSIFIERS`."""
 
 
-def _merge_small_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
-    return rows.coalesce(math.ceil(n_rows / MIN_ROWS_PER_SUMMING_TASK))
-
-
-def _fix_row_order(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Bootstrap draws follow row positions, which must survive reruns and recomputed partitions."""
-    busy_cores = min(core_count(rows.sparkSession), n_rows // MIN_ROWS_PER_FOREST_TASK)
-    n_tasks = max(busy_cores, math.ceil(n_rows / MAX_ROWS_PER_FOREST_TASK))
-    return rows.repartition(n_tasks, "doc_id").sortWithinPartitions("doc_id")
-
-
 @dataclass(frozen=True)
 class ClassifierKind:
-    """An MLlib estimator, its model class, its default parameters and the row layout it needs."""
+    """An MLlib estimator, its model class, its default parameters and its preferred task size."""
 
     estimator: type[Estimator]
     model: type[Model]
     defaults: Mapping[str, Any]
-    arrange: Callable[[DataFrame, int], DataFrame]
+    rows_per_task: tuple[int, int] = ROWS_PER_SUMMING_TASK
 
 
 CLASSIFIERS = {
     LOGISTIC_REGRESSION: ClassifierKind(
-        LogisticRegression,
-        LogisticRegressionModel,
-        {"regParam": 0.01, "maxIter": 30},
-        _merge_small_tasks,
-    ),
-    NAIVE_BAYES: ClassifierKind(
-        NaiveBayes, NaiveBayesModel, {"smoothing": 1.0}, _merge_small_tasks
+        LogisticRegression, LogisticRegressionModel, {"maxIter": 30, "regParam": 0.01}
     ),
+    NAIVE_BAYES: ClassifierKind(NaiveBayes, NaiveBayesModel, {"smoothing": 1.0}),
     RANDOM_FOREST: ClassifierKind(
         RandomForestClassifier,
         RandomForestClassificationModel,
         {"numTrees": 60, "maxDepth": 10, "seed": 42},
-        _fix_row_order,
+        ROWS_PER_TRAIN_PARTITION,
     ),
 }
 
@@ -155,7 +135,8 @@ def fit_classifier(
     estimator = kind.estimator(**{**kind.defaults, **(params or {})})
     started = time.perf_counter()
     if all(data.counts[TRAIN, label] for label in LABELS):
-        model = estimator.fit(kind.arrange(data.vectors(TRAIN), data.size(TRAIN)))
+        n_tasks = task_count(data.spark, data.size(TRAIN), kind.rows_per_task)
+        model = estimator.fit(data.train_rows().coalesce(n_tasks))
     else:
         logger.warning("The train rows lack a label, so %s will score all texts alike", name)
         model = _fit_label_shares(estimator, data)

@@ -13,12 +13,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.functions.vectors import dot, sigmoid
+from textlens.functions.vectors import sigmoid, sparse_dot
 from textlens.models.classifiers import Classifier, classifier_kind
 from textlens.models.feature_state import FeatureState
-from textlens.operators.features import add_raw_features, raw_entries
+from textlens.operators.features import add_raw_features
 from textlens.operators.text import clean_texts
-from textlens.rules import TextRules
+from textlens.rules import STYLE_FEATURES, TextRules
 from textlens.sources.small import read_document, write_document
 
 
@@ -75,7 +75,10 @@ class LinearDetector(Detector):
 
     def classify(self, raw: DataFrame) -> DataFrame:
         """Add `margin`, `p_generated` and `prediction` to a table of raw features."""
-        weighted_sum, margin = dot(raw_entries(self.rules), self.weights), F.col("margin")
+        terms = sparse_dot(F.col("term_counts"), self.weights)
+        style = zip(STYLE_FEATURES, self.weights[self.rules.hash_slots :], strict=True)
+        weighted_sum = sum((F.col(name) * weight for name, weight in style), start=terms)
+        margin = F.col("margin")
         return raw.withColumn("margin", self.intercept + weighted_sum).withColumns(
             {"p_generated": sigmoid(margin), "prediction": (margin > 0).cast("double")}
         )

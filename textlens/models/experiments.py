@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import reduce
 from typing import Any
 
@@ -120,7 +119,7 @@ def compare_feature_sets(data: TrainingData) -> DataFrame:
 
     def fit(feature_set: str) -> TrainedDetector:
         state = data.state.restricted_to(slots[feature_set])
-        return fit_detector(LOGISTIC_REGRESSION, replace(data, state=state))
+        return fit_detector(LOGISTIC_REGRESSION, data.with_state(state))
 
     detectors = in_parallel(data.spark, fit, slots)
     widths = [(name, len(used)) for name, used in slots.items()]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +11,26 @@ from pyspark.sql import functions as F
 from textlens.labels import LABELS, TRAIN
 from textlens.models.feature_state import FeatureState
 from textlens.operators.features import store_raw_features
+from textlens.plans.partitioning import task_count
+from textlens.plans.scratch import pin
 from textlens.rules import TextRules
 
+# MLlib holds a forest's rows densely, at four bytes per slot, so partitions must stay short.
+ROWS_PER_TRAIN_PARTITION = (500, 20_000)
+
 
-@dataclass(frozen=True)
 class TrainingData:
-    """Stored raw features with `doc_id`, `split` and `label`, and the state that scales them."""
+    """Stored raw features with `doc_id`, `split` and `label`, and the state that scales them.
+
+    `counts` holds the number of rows by split and label.
+    """
 
-    raw: DataFrame
-    state: FeatureState
-    counts: Counter[tuple[str, int]]
+    def __init__(self, raw: DataFrame, state: FeatureState, counts: Counter[tuple[str, int]]):
+        self.raw = raw
+        self.state = state
+        self.counts = counts
+        self._train_rows: DataFrame | None = None
+        self._train_rows_lock = Lock()
 
     @classmethod
     def build(cls, corpus: DataFrame, rules: TextRules, fit_on_all: bool = False) -> TrainingData:
@@ -51,3 +61,21 @@ class TrainingData:
         """The rows of the given splits, each with its `features` vector."""
         scaled = self.state.add_vectors(self.raw_rows(*splits))
         return scaled.select("doc_id", "split", "label", "features")
+
+    def train_rows(self) -> DataFrame:
+        """The train vectors, built once however many fits ask for them at the same time.
+
+        A forest's bootstrap draws follow row positions. Laid out by id and checkpointed, the rows
+        keep their positions across reruns and when a lost partition is read again.
+        """
+        with self._train_rows_lock:
+            if self._train_rows is None:
+                n_tasks = task_count(self.spark, self.size(TRAIN), ROWS_PER_TRAIN_PARTITION)
+                raw = self.raw_rows(TRAIN).repartition(n_tasks, "doc_id")
+                vectors = self.state.add_vectors(raw.sortWithinPartitions("doc_id"))
+                self._train_rows = pin(vectors.select("label", "features"))
+            return self._train_rows
+
+    def with_state(self, state: FeatureState) -> TrainingData:
+        """The same rows, scaled by another state."""
+        return TrainingData(self.raw, state, self.counts)

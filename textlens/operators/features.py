@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.vectors import entries, vector_entries
+from textlens.functions.vectors import array_sum, entries, vector_entries
 from textlens.operators.text import add_stylometry
 from textlens.plans.scratch import materialize
 from textlens.rules import STYLE_FEATURES, TextRules
@@ -78,11 +78,8 @@ def scale_stylometry(styled: DataFrame, *keep: str) -> DataFrame:
 def summarize_vectors(table: DataFrame, rules: TextRules, *keep: str) -> DataFrame:
     """Sum up each `features` vector: its non-zero hash slots, their total and its style values."""
 
-    def total(pairs: Column) -> Column:
-        return F.aggregate(pairs["value"], F.lit(0.0), lambda so_far, value: so_far + value)
-
     def value_at(slot: int) -> Column:
-        return total(F.filter("pairs", lambda pair: pair["slot"] == slot))
+        return array_sum(F.filter("pairs", lambda pair: pair["slot"] == slot)["value"])
 
     terms = F.filter("pairs", lambda p: (p["slot"] < rules.hash_slots) & (p["value"] != 0))
     style = zip(rules.style_slots, SCALED_STYLE_COLUMNS, strict=True)
@@ -92,7 +89,7 @@ def summarize_vectors(table: DataFrame, rules: TextRules, *keep: str) -> DataFra
         .select(
             *keep,
             F.size("terms").alias("n_slots"),
-            total(F.col("terms")).alias("tfidf_sum"),
+            array_sum(F.col("terms.value")).alias("tfidf_sum"),
             *(value_at(slot).alias(name) for slot, name in style),
         )
     )

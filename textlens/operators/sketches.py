@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textlens.functions.text import bigrams
 from textlens.functions.vectors import double_array
 from textlens.labels import GENERATED, HUMAN
 from textlens.operators.distributions import QUARTILES, measure_values
+from textlens.operators.text import explode_tokens
 from textlens.plans.partitioning import merge_group
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
@@ -39,11 +39,10 @@ def estimate_quartiles(
 
 def estimate_vocabulary(corpus: DataFrame, group: str = "model") -> DataFrame:
     """Estimate the distinct tokens and bigrams of each group, and of all under a null group."""
-    following = F.slice("tokens", 2, F.size("tokens"))
-    pairs = F.arrays_zip(F.col("tokens").alias("token"), following.alias("next"))
-    bigram = F.when(F.col("next").isNotNull(), F.xxhash64("token", "next"))
+    # A sketch takes a number much faster than a string. The hash of a null is not null.
+    bigram = F.when(F.col("bigram").isNotNull(), F.xxhash64("bigram"))
     return (
-        corpus.select(group, F.inline(pairs))
+        explode_tokens(corpus, group)
         .withColumn("merge_group", merge_group())
         .groupBy(group, "merge_group")
         .agg(
@@ -77,7 +76,8 @@ def estimate_frequent_bigrams(
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), n_tracked)
     candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), n_candidates)
     return (
-        corpus.select(group, F.explode(bigrams(F.col("tokens"))).alias("bigram"))
+        explode_tokens(corpus, group)
+        .dropna(subset="bigram")
         .withColumn("merge_group", merge_group())
         .groupBy(group, "merge_group")
         .agg(F.count("*").alias("n_bigrams"), sketch.alias("sketch"))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from textlens.functions.style import line_count, long_word_ratio, type_token_ratio
 from textlens.functions.text import (
+    bigram,
     bigrams,
     fold_letters,
+    followers,
     normalize,
     tidy,
     tokenize,
@@ -65,6 +67,17 @@ def add_bigrams(tokenized: DataFrame) -> DataFrame:
     return paired.withColumn("n_bigrams", F.size("bigrams"))
 
 
+def explode_tokens(tokenized: DataFrame, *keep: Column | str) -> DataFrame:
+    """One row per `token`, with the `bigram` that it starts, which is null at the end of a text.
+
+    This stays in generated code, and is twice as fast as exploding the list from `add_bigrams`.
+    """
+    tokens = F.col("tokens")
+    pairs = F.inline(F.arrays_zip(tokens, followers(tokens))).alias("token", "follower")
+    exploded = tokenized.select(*keep, pairs)
+    return exploded.withColumn("bigram", bigram(F.col("token"), F.col("follower"))).drop("follower")
+
+
 def add_token_accounts(texts: DataFrame, rules: TextRules) -> DataFrame:
     """Add `tokens`, and count each text's runs by their fate.
 

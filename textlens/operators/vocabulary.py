@@ -9,22 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.text import bigrams, fold_letters, normalize, word_runs
+from textlens.functions.text import fold_letters, normalize, word_runs
 from textlens.labels import GENERATED, HUMAN
 from textlens.operators.features import add_token_slot
+from textlens.operators.text import explode_tokens
 from textlens.plans.ordering import top, top_per_group
 from textlens.plans.scratch import materialize
 from textlens.rules import TextRules
 
 
-def _occurrences(corpus: DataFrame, terms: Column, name: str) -> DataFrame:
-    exploded = corpus.select(F.explode(terms).alias(name))
-    return exploded.groupBy(name).agg(F.count("*").alias("n_occurrences"))
+def _occurrences(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(*terms.columns).agg(F.count("*").alias("n_occurrences"))
 
 
 def token_counts(corpus: DataFrame) -> DataFrame:
     """One row per `token`, with its `n_occurrences`."""
-    return _occurrences(corpus, F.col("tokens"), "token")
+    return _occurrences(corpus.select(F.explode("tokens").alias("token")))
 
 
 def most_frequent_tokens(corpus: DataFrame, k: int = 25) -> DataFrame:
@@ -34,7 +34,7 @@ def most_frequent_tokens(corpus: DataFrame, k: int = 25) -> DataFrame:
 
 def most_frequent_bigrams(corpus: DataFrame, k: int = 20) -> DataFrame:
     """The `k` most frequent pairs of neighbouring tokens."""
-    counts = _occurrences(corpus, bigrams(F.col("tokens")), "bigram")
+    counts = _occurrences(explode_tokens(corpus).select("bigram").dropna())
     return top(counts, k, F.desc("n_occurrences"), "bigram")
 
 

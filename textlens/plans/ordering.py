@@ -32,13 +32,14 @@ def top_per_group(df: DataFrame, group: str, k: int, *order: Column | str) -> Da
     return df.withColumn("place", place).filter(F.col("place") <= k)
 
 
-def _with_value_range(df: DataFrame, value: str) -> DataFrame:
+def with_value_range(df: DataFrame, value: str) -> DataFrame:
     """Add `value_range`, which rises with `value` and cuts the rows into about equal parts."""
     n_ranges = min(RANGES_PER_CORE * core_count(df.sparkSession), MAX_RANGES)
     shares = [index / n_ranges for index in range(1, n_ranges)]
     cuts = sorted(set(df.approxQuantile(value, shares, 0.25 / n_ranges))) or [0.0]
     splits = [-math.inf, *cuts, math.inf]
-    return Bucketizer(splits=splits, inputCol=value, outputCol="value_range").transform(df)
+    ranged = Bucketizer(splits=splits, inputCol=value, outputCol="value_range").transform(df)
+    return ranged.withColumn("value_range", F.col("value_range").cast("int"))
 
 
 def running_totals(
@@ -56,32 +57,27 @@ def running_totals(
     one row per range.
     """
     direction = F.desc if descending else F.asc
-    # As one struct, the keys also join when some of them are null.
-    ranged = _with_value_range(materialize(counts), value).withColumn(
-        "part", F.struct(*keys, "value_range")
+    ranged = with_value_range(materialize(counts), value)
+    part = ["value_range", *keys]
+
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy(direction("value_range")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*(F.col(name).alias(f"offset_{name}") for name in part)).agg(
+        *(F.sum(F.sum(amount)).over(earlier).alias(f"{amount}_before") for amount in amounts),
+        *(F.sum(F.sum(amount)).over(group).alias(f"{amount}_total") for amount in amounts),
     )
 
-    group = Window.partitionBy(*(F.col("part")[key] for key in keys))
-    earlier = group.orderBy(direction("part.value_range")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = (
-        ranged.groupBy("part")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(
-            "part",
-            *(F.sum(amount).over(earlier).alias(f"{amount}_before") for amount in amounts),
-            *(F.sum(amount).over(group).alias(f"{amount}_total") for amount in amounts),
-        )
-    )
-
-    within = Window.partitionBy("part").orderBy(direction(value))
+    within = Window.partitionBy(*part).orderBy(direction(value))
     within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    so_far = {
-        f"{amount}_so_far": F.sum(amount).over(within) + F.zeroifnull(f"{amount}_before")
-        for amount in amounts
-    }
-    totals = [f"{amount}_total" for amount in amounts]
     return (
-        ranged.join(offsets, "part").withColumns(so_far).select(*counts.columns, *so_far, *totals)
+        ranged.withColumns({f"{amount}_within": F.sum(amount).over(within) for amount in amounts})
+        .join(offsets, [F.col(name).eqNullSafe(F.col(f"offset_{name}")) for name in part])
+        .select(
+            *counts.columns,
+            *(
+                (F.zeroifnull(f"{name}_before") + F.col(f"{name}_within")).alias(f"{name}_so_far")
+                for name in amounts
+            ),
+            *(f"{amount}_total" for amount in amounts),
+        )
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -22,15 +23,21 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: tuple[int, int]) -> int:
+    """One task per core, unless that would put a task's rows outside the given range."""
+    fewest, most = rows_per_task
+    return max(1, min(core_count(spark), n_rows // fewest), math.ceil(n_rows / most))
+
+
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small scan out over all cores by its first column. A large one is left unshuffled.
 
-    Spark sizes its tasks by bytes, but tokenizing a megabyte takes far longer than reading it.
+    Spark sizes its tasks by bytes, but tokenizing a megabyte takes far longer than reading it. A
+    stream has no size of its own, and goes by that of the table it is `sized_like`.
     """
-    n_cores = core_count(scan.sparkSession)
-    if 2 * scan.rdd.getNumPartitions() > n_cores:
-        return scan
-    return scan.repartition(n_cores, scan.columns[0])
+    n_cores = core_count(rows.sparkSession)
+    n_tasks = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
+    return rows if 2 * n_tasks > n_cores else rows.repartition(n_cores, rows.columns[0])
 
 
 def merge_group() -> Column:

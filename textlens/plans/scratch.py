@@ -38,6 +38,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """Compute a table once and keep its partitions and their row order exactly as they are."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_shared_root(spark))
+    return df.checkpoint()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once, for steps that read it several times.
 

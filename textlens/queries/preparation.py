@@ -79,7 +79,8 @@ def union_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid texts of five or more tokens, normalized and tokenized, and reload them."""
-    stored = store_corpus(Inputs(spark, data_dir).corpus(), f"{scratch_folder(spark)}/corpus")
+    inputs = Inputs(spark, data_dir)
+    stored = store_corpus(inputs.corpus(), inputs.rules, f"{scratch_folder(spark)}/corpus")
     return stored.withColumn("tokens", F.array_join("tokens", " "))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from textlens.jobs.end_to_end import Workspace, run_flow
 from textlens.jobs.streams import (
     REPLY_SCHEMA,
+    SHOWN_COLUMNS,
     MessageStreamConfig,
     audit_output,
     keep_figures,
@@ -150,8 +151,7 @@ def publish_broker_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def print_stream_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the head of each batch of streamed predictions on the console, and return all rows."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
-    scored = inputs.detector().score(inputs.stream("incoming_texts"))
-    shown = scored.select("record_id", "text", "label", "prediction", "p_generated")
+    shown = inputs.detector().score(inputs.stream("incoming_texts")).select(*SHOWN_COLUMNS)
     run_stream(console_sink(shown, keep_in=f"{folder}/batches"), f"{folder}/checkpoint", DRAIN)
     return read_batches(spark, f"{folder}/batches", shown.schema).drop("batch_id")
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from textlens.rules import TextRules
+
 CORPUS_SCHEMA = (
     "doc_id bigint, paper_id bigint, text string, clean_text string, tokens array<string>, "
     "n_tokens int, label int, model string, source string"
@@ -18,8 +22,19 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CORPUS_SCHEMA).parquet(path)
 
 
-def store_corpus(corpus: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite the table at `path` and return it reloaded, so later steps don't clean again."""
-    columns = StructType.fromDDL(CORPUS_SCHEMA).names
-    corpus.select(*columns).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+def read_corpus_rules(spark: SparkSession, path: str) -> TextRules:
+    """The rules that a processed corpus was cleaned with, which its detectors must score with."""
+    return TextRules(**json.loads(spark.read.parquet(path).schema["tokens"].metadata["rules"]))
+
+
+def store_corpus(
+    corpus: DataFrame, rules: TextRules, path: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Overwrite the table at `path` and return it reloaded, so later steps don't clean again.
+
+    The rules are recorded in the table's schema.
+    """
+    table = corpus.select(*StructType.fromDDL(CORPUS_SCHEMA).names)
+    table = table.withMetadata("tokens", {"rules": json.dumps(asdict(rules))})
+    table.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return read_corpus(corpus.sparkSession, path)

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder and its parents, unless it is there."""
+    file_system, path = resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether a location is a single file rather than a folder."""
     file_system, path = resolve(spark, location)

@@ -28,8 +28,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Possessive quantifiers never backtrack, so a cell of any length takes linear time and no stack.
-_CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+# Possessive groups never backtrack, so a cell of any length takes linear time and no stack.
+_CELL = r'(?:"(?:[^"]+|"")*+")?+(?:[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+(?!\r?\n|\z)({_CELL}(?:,{_CELL})*+)"
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textlens.plans.partitioning import core_count
+from textlens.plans.partitioning import core_count, spread
 from textlens.sources.paths import is_file
 from textlens.sources.tables import SCHEMAS
 
@@ -33,4 +33,5 @@ def watch_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     reader = spark.readStream.schema(schema)
     reader = reader.option("maxFilesPerTrigger", backlog_files_per_trigger(spark))
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)
+    stream = reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)
+    return spread(stream, sized_like=spark.read.schema(schema).parquet(path))
