@@ -1,7 +1,10 @@
 """Reshaping, validating, sampling, splitting and storing a corpus."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
@@ -11,7 +14,7 @@ from textlens.operators.corpus import REQUIRED_FIELDS, invalid_rows, melt, stack
 from textlens.operators.sampling import capped_sample, sample, split_name, split_papers
 from textlens.queries.inputs import Inputs
 from textlens.rules import TextRules
-from textlens.sources.corpus import read_corpus_rules, store_corpus
+from textlens.sources.corpus import read_corpus, read_corpus_rules, write_corpus
 from textlens.sources.small import small_table
 from textlens.sources.tables import read_table
 
@@ -97,7 +100,7 @@ def test_impossible_shares_are_refused(ids):
 def test_preparing_again_replaces_the_corpus(spark, config):
     prepare(spark, config)
     prepared = prepare(spark, config)
-    assert (prepared.n_loaded, prepared.n_cleaned) == (3, 2)
+    assert (prepared.n_loaded, prepared.n_cleaned, prepared.n_reloaded) == (3, 2, 2)
     assert_rows(
         prepared.corpus.select("source", "model", "label", "tokens", "long_word_ratio", "n_lines"),
         [
@@ -108,6 +111,18 @@ def test_preparing_again_replaces_the_corpus(spark, config):
     assert read_corpus_rules(spark, config.corpus_path) == config.rules
 
 
+def test_preparing_never_overwrites_what_it_did_not_write(spark, config, tmp_path):
+    with pytest.raises(FileExistsError, match="left alone"):
+        prepare(spark, replace(config, corpus_path=config.raw_path))
+    assert (tmp_path / "raw" / "journal.csv").exists()
+
+
+def test_the_feature_table_suits_plain_mllib_in_the_same_session(spark, config, tmp_path):
+    table, _ = prepare_features(spark, config, f"{tmp_path}/table", f"{tmp_path}/state")
+    predicted = LogisticRegression(maxIter=3).fit(table).transform(table)
+    assert rows_of(predicted, "label", "prediction") == [(0, 0.0), (1, 1.0)]
+
+
 def test_the_feature_table_and_its_state_are_stored(spark, config, tmp_path):
     _, state = prepare_features(spark, config, f"{tmp_path}/table", f"{tmp_path}/state")
     rows = spark.read.parquet(f"{tmp_path}/table").collect()
@@ -117,6 +132,7 @@ def test_the_feature_table_and_its_state_are_stored(spark, config, tmp_path):
 
 def test_a_partitioned_corpus_reads_back_whole(spark, odd_dir, tmp_path):
     inputs = Inputs(spark, odd_dir)
-    stored = store_corpus(inputs.corpus(), inputs.rules, f"{tmp_path}/corpus", ["label"])
+    write_corpus(inputs.corpus(), inputs.rules, f"{tmp_path}/corpus", ["label"])
+    stored = read_corpus(spark, f"{tmp_path}/corpus")
     assert (tmp_path / "corpus" / "label=1").is_dir()
     assert_rows(stored, rows_of(inputs.corpus(), *stored.columns))

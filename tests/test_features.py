@@ -1,9 +1,13 @@
 """Hashing, fitting and scaling features."""
 
 import numpy as np
-from pyspark.ml.feature import IDF
+import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import IDF, StandardScaler, VectorAssembler
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
+from textlens.functions.moments import deviation
 from textlens.models.feature_state import FeatureState
 from textlens.operators.features import (
     add_raw_features,
@@ -48,6 +52,27 @@ def test_features_that_never_vary_are_zero(spark):
     assert set(rows_of(scale_stylometry(raw))) == {(0.0, 0.0, 0.0)}
 
 
+def test_constant_values_have_no_deviation_however_they_are_partitioned(spark):
+    values = spark.range(10_000, numPartitions=7).select(F.sin(F.col("id") % 97).alias("x"))
+    assert set(rows_of(values.groupBy("x").agg(deviation(F.col("x")).alias("d")), "d")) == {(0.0,)}
+
+
+def test_a_state_taken_from_an_mllib_pipeline_gives_its_vectors(spark):
+    raw = raw_features(spark, "aa bb lengthy", "aa cc dd ee", "bb bb")
+    stages = [
+        IDF(inputCol="term_counts", outputCol="weighted"),
+        VectorAssembler(inputCols=list(STYLE_FEATURES), outputCol="style"),
+        StandardScaler(inputCol="style", outputCol="scaled"),
+        VectorAssembler(inputCols=["weighted", "scaled"], outputCol="expected"),
+    ]
+    fitted = Pipeline(stages=stages).fit(raw)
+    state = FeatureState.from_pipeline(fitted, TextRules())
+    for row in state.add_vectors(fitted.transform(raw)).collect():
+        np.testing.assert_allclose(row.features.toArray(), row.expected.toArray())
+    with pytest.raises(ValueError, match="StandardScaler"):
+        FeatureState.from_pipeline(PipelineModel(fitted.stages[:1]), TextRules())
+
+
 def test_a_single_text_has_no_deviation(spark):
     raw = raw_features(spark, "aa bb lengthy")
     assert FeatureState.fit(raw, TextRules()).factors[-3:] == (0.0, 0.0, 0.0)

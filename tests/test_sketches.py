@@ -83,6 +83,14 @@ def test_style_quartiles(spark, data_dir):
             assert estimate in values[max(first, 1) - 1 : last]
 
 
+def test_quartiles_of_a_group_that_overfills_its_sketches(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASKS_PER_MERGE", 2)
+    values = spark.range(400_000, numPartitions=7).withColumn("source", F.lit("hot"))
+    row = sketches.estimate_quartiles(values, ["source"], ["id"]).first()
+    assert (row.n_docs, row.min_value, row.max_value) == (400_000, 0, 399_999)
+    assert (row.q25, row.q50, row.q75) == pytest.approx((100_000, 200_000, 300_000), abs=4_000)
+
+
 def test_auc(spark, data_dir):
     runs = run_sql("FROM heldout_scores", data_dir).to_pandas().groupby(["classifier", "split"])
     estimates = evaluation.approx_roc_auc(spark, data_dir).collect()
@@ -99,7 +107,8 @@ def test_auc(spark, data_dir):
     [lambda x: x * 1e-200, lambda x: 1 - np.exp(-40 * x), lambda x: np.round(x * 3) / 3],
     ids=["near zero", "near one", "heavily tied"],
 )
-def test_auc_of_crowded_scores(spark, squeeze):
+def test_auc_of_crowded_scores(spark, monkeypatch, squeeze):
+    monkeypatch.setattr(partitioning, "TASKS_PER_MERGE", 2)
     draw = np.random.default_rng(3)
     labels = (draw.random(12_000) < 0.8).astype(int)
     scores = squeeze(draw.beta(2 + labels, 2))

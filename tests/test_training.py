@@ -10,10 +10,10 @@ from textlens.jobs.train import fit_all, train_and_choose
 from textlens.labels import TEST, TRAIN, VALIDATION
 from textlens.models import bayes, experiments, inspection
 from textlens.models.classifiers import CLASSIFIERS, UnknownClassifierError, fit_classifier
-from textlens.models.detectors import TrainedDetector
+from textlens.models.detectors import LinearDetector, TrainedDetector
 from textlens.models.training_data import TrainingData
 from textlens.operators.sampling import split_rows
-from textlens.queries import preparation_sql, training, training_sql
+from textlens.queries import preparation_sql, scoring_sql, training, training_sql
 from textlens.queries.evaluation_sql import class_scores
 from textlens.queries.inputs import Inputs
 
@@ -164,6 +164,24 @@ def test_each_kind_of_detector_replaces_the_last_and_loads_from_its_files(
         assert rows_of(loaded.score(texts), "record_id", "p_generated") == before
 
 
+def test_a_logistic_detector_exported_to_tables_scores_as_before(spark, inputs, detectors):
+    trained, texts = detectors["LogisticRegression"], inputs.table("incoming_texts")
+    tables = inspection.linear_detector_tables(spark, trained, "next")
+    loaded = LinearDetector.from_tables(*tables, "next", trained.rules)
+    columns = ("record_id", "p_generated", "prediction")
+    assert_rows(loaded.score(texts).select(*columns), rows_of(trained.score(texts), *columns))
+
+
+def test_a_retrained_detector_is_mostly_right_on_incoming_records(spark, sample_dir):
+    counts = training.trial_retrained_detector(spark, sample_dir).toPandas()
+    saved = run_sql(scoring_sql.COMPARE_SAVED_DETECTORS_SQL, sample_dir).to_pandas()
+    in_use = saved.groupby(["truth", "current_prediction"]).n_records.sum().to_dict()
+    assert counts.groupby(["truth", "previous_prediction"]).n_records.sum().to_dict() == in_use
+    known = counts[counts.truth != "unknown"]
+    is_right = known.current_prediction == (known.truth == "generated")
+    assert np.average(is_right, weights=known.n_records) >= 0.8
+
+
 def test_a_half_replaced_detector_is_refused(spark, data, detectors, tmp_path):
     detectors["NaiveBayes"].save(spark, f"{tmp_path}/detector")
     newer = fit_classifier("NaiveBayes", data).model

@@ -5,6 +5,8 @@ import csv
 import io
 import random
 
+import pytest
+
 from tests.support import assert_rows, rows_of
 from textlens.labels import ABSTRACT_COLUMNS
 from textlens.sources.small import small_table
@@ -52,6 +54,16 @@ def test_staging_leaves_an_existing_target_alone(spark, tmp_path):
     assert rows_of(read_staged_csv(spark, f"{tmp_path}/raw")) == [(1, *"jabcde")]
 
 
+def test_a_failed_staging_is_not_taken_for_a_finished_one(spark, tmp_path):
+    wide = wide_table(spark, [(1, *"jabcde")])
+    (tmp_path / "aborted").mkdir()
+    stage_csv(wide, f"{tmp_path}/aborted")
+    assert read_staged_csv(spark, f"{tmp_path}/aborted").count() == 1
+    (tmp_path / "crashed" / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="unfinished"):
+        stage_csv(wide, f"{tmp_path}/crashed")
+
+
 def test_each_file_is_parsed_by_its_own_header(spark):
     draw = random.Random(2)
     texts, expected = [], []

@@ -29,6 +29,7 @@ from textlens.rules import TextRules
 from textlens.session import build_session
 from textlens.sources.corpus import read_corpus, read_corpus_rules
 from textlens.sources.tables import collect_stop_words
+from textlens.stop_words import ARABIC_STOP_WORDS
 from textlens.streaming.brokers import KafkaBroker
 from textlens.streaming.runner import DRAIN, Schedule
 from textlens.streaming.sources import FILES_PER_TRIGGER
@@ -41,7 +42,9 @@ def _show(df: DataFrame) -> None:
 
 
 def _rules(spark: SparkSession, args: Namespace) -> TextRules:
-    stop_words = collect_stop_words(spark.read.text(args.stop_words)) if args.stop_words else ()
+    stop_words = ARABIC_STOP_WORDS
+    if args.stop_words:
+        stop_words = collect_stop_words(spark.read.text(args.stop_words))
     rules = TextRules(stop_words, args.min_tokens, extra_letters=args.extra_letters)
     return rules.with_folded_stop_words() if args.fold_stop_words else rules
 
@@ -118,7 +121,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _add_rule_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--stop-words", help="a text file with one stop word per line")
+    parser.add_argument("--stop-words", help="one word per line; replaces the built-in list")
     parser.add_argument("--fold-stop-words", action="store_true", help="normalize the list too")
     parser.add_argument("--min-tokens", type=int, default=TextRules.min_tokens)
     parser.add_argument("--extra-letters", default="", help="further letters to keep in texts")

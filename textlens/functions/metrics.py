@@ -1,4 +1,4 @@
-"""Quality measures worked out from the four cells of a confusion matrix."""
+"""Measures of a classifier's quality, most of them from the cells of its confusion matrix."""
 
 from __future__ import annotations
 
@@ -55,6 +55,18 @@ def weighted_f1() -> Column:
     return F.try_divide(human_part + generated_part, human_base * generated_base * n_labelled())
 
 
+def area_under_curve() -> Column:
+    """An aggregate for the chance that a generated text outscores a human one, ties counting half.
+
+    It runs over one row per distinct score, with that score's `n_generated` and `n_human` and the
+    running `n_human_so_far` from the lowest score up. It is null if either class is missing.
+    """
+    n_beaten = F.col("n_human_so_far") - F.col("n_human") / 2
+    # Pairs are counted in doubles: a few billion rows of each class would overflow a long.
+    n_pairs = F.sum("n_generated").cast("double") * F.sum("n_human")
+    return F.try_divide(F.sum(F.col("n_generated") * n_beaten), n_pairs)
+
+
 def logistic_loss(label: Column, margin: Column) -> Column:
     """The negative log likelihood of a label, in a form that no margin can overflow."""
     against = F.when(label == GENERATED, -margin).otherwise(margin)

@@ -1,4 +1,7 @@
-"""Statistics worked out from sums, which can be pooled across groups after the data is read."""
+"""Standard deviations that are exactly 0 for constant values.
+
+Floating-point sums leave noise around 1e-17 there, which dividing by the deviation would blow up.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sample_deviation(n: Column, total: Column, squares: Column, is_constant: Column) -> Column:
-    """The sample standard deviation of `n` values; null for fewer than two.
+def deviation(value: Column) -> Column:
+    """An aggregate for the sample standard deviation; 0 unless two values differ."""
+    return F.when(F.min(value) < F.max(value), F.stddev(value)).otherwise(0.0)
+
 
-    Sums leave rounding noise where the deviation is truly 0, which `is_constant` overrules.
-    """
+def deviation_from_sums(n: Column, total: Column, squares: Column, is_constant: Column) -> Column:
+    """The sample standard deviation from sums, which can be pooled; null for under two values."""
     scatter = F.greatest(squares - total * total / n, F.lit(0.0))
     return F.when(n > 1, F.when(is_constant, 0.0).otherwise(F.sqrt(scatter / (n - 1))))

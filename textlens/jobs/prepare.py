@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.labels import GENERATED_COLUMNS
@@ -15,9 +15,10 @@ from textlens.operators.corpus import clean, melt
 from textlens.operators.features import store_raw_features
 from textlens.operators.text import add_stylometry
 from textlens.plans.partitioning import core_count, spread
-from textlens.plans.scratch import materialize
 from textlens.rules import TextRules
-from textlens.sources.corpus import store_corpus
+from textlens.session import observing_session
+from textlens.sources.corpus import read_corpus, write_corpus
+from textlens.sources.paths import replacing_own_output
 from textlens.sources.tables import SCHEMAS
 from textlens.sources.wide_csv import parse_csv_files, read_csv_files, read_staged_csv
 
@@ -51,17 +52,12 @@ class PrepareConfig:
 
 @dataclass(frozen=True)
 class PreparedCorpus:
-    """The outcome of the preparation job.
-
-    Attributes:
-        corpus: The reloaded corpus with its style measures.
-        n_loaded: The texts in the raw files.
-        n_cleaned: The texts that survived cleaning, counted in the reloaded table.
-    """
+    """The reloaded corpus with its style measures, and the number of texts at each stage."""
 
     corpus: DataFrame
     n_loaded: int
     n_cleaned: int
+    n_reloaded: int
 
 
 def _scan(spark: SparkSession, config: PrepareConfig) -> DataFrame:
@@ -73,7 +69,7 @@ def _scan(spark: SparkSession, config: PrepareConfig) -> DataFrame:
 
 
 def _load_texts(spark: SparkSession, config: PrepareConfig) -> DataFrame:
-    """Parse and reshape the raw files once, into a table of evenly sized parts.
+    """Parse and reshape the raw files into evenly sized partitions.
 
     A multi-line CSV file is read by one task, however large it is. Dealing its texts out keeps that
     task from also doing the far costlier cleaning.
@@ -81,22 +77,25 @@ def _load_texts(spark: SparkSession, config: PrepareConfig) -> DataFrame:
     scan = _scan(spark, config)
     records = scan if config.layout is RawLayout.STAGED else parse_csv_files(spread(scan))
     n_parts = max(scan.rdd.getNumPartitions(), core_count(spark))
-    texts = melt(records, config.generated_columns).repartition(n_parts)
-    return materialize(texts.withColumn("doc_id", F.monotonically_increasing_id()))
+    return melt(records, config.generated_columns).repartition(n_parts)
 
 
 def prepare(spark: SparkSession, config: PrepareConfig) -> PreparedCorpus:
-    """Read, reshape, check, clean and store the corpus, then reload it.
+    """Read, reshape, check, clean and store the corpus in one pass, then reload it.
 
     A null text, label, model or source after reshaping fails the job. Each stored text gets a
     `doc_id` that is unique within the table.
     """
-    texts = _load_texts(spark, config)
-    stored = store_corpus(clean(texts, config.rules, strict=True), config.rules, config.corpus_path)
+    loaded, cleaned, row_count = Observation(), Observation(), F.count("*").alias("n")
+    texts = _load_texts(observing_session(spark), config).observe(loaded, row_count)
+    corpus = clean(texts, config.rules, strict=True).observe(cleaned, row_count)
+    numbered = corpus.withColumn("doc_id", F.monotonically_increasing_id())
+    write_corpus(numbered, config.rules, config.corpus_path)
 
-    n_loaded, n_stored = texts.count(), stored.count()
-    logger.info("Texts loaded: %d; cleaned, stored and reloaded: %d", n_loaded, n_stored)
-    return PreparedCorpus(add_stylometry(stored, config.rules), n_loaded, n_stored)
+    stored = read_corpus(spark, config.corpus_path)
+    counts = loaded.get["n"], cleaned.get["n"], stored.count()
+    logger.info("Texts loaded: %d, cleaned: %d, reloaded: %d", *counts)
+    return PreparedCorpus(add_stylometry(stored, config.rules), *counts)
 
 
 def prepare_features(
@@ -108,5 +107,6 @@ def prepare_features(
     state = FeatureState.fit(raw, config.rules)
     state.save(spark, state_path)
     table = state.add_vectors(raw).select(*keep, "features")
-    table.write.mode("overwrite").parquet(table_path)
+    with replacing_own_output(spark, table_path):
+        table.write.mode("overwrite").parquet(table_path)
     return spark.read.schema(table.schema).parquet(table_path), state

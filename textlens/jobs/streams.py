@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 from textlens.models.detectors import Detector
 from textlens.operators.evaluation import audit
 from textlens.operators.messages import decode, encode
+from textlens.session import temporary_setting
 from textlens.sources.predictions import as_prediction_records, read_predictions
 from textlens.streaming.brokers import Broker
-from textlens.streaming.runner import Schedule, run_stream
+from textlens.streaming.runner import Schedule, finish_stream, run_stream, start_stream
 from textlens.streaming.sinks import (
     console_sink,
     file_sink,
@@ -27,6 +28,10 @@ from textlens.streaming.sources import FILES_PER_TRIGGER, watch_json
 
 logger = logging.getLogger(__name__)
 
+# Every state partition commits files in every batch. Running figures are a few counts per feed or
+# hour, already combined within each task, so a handful of partitions serves input of any size.
+STATE_PARTITIONS = 4
+
 SHOWN_COLUMNS = ("record_id", "text", "label", "prediction", "p_generated")
 REPLY_SCHEMA = (
     "topic string, msg_partition int, msg_offset bigint, prediction double, out_value string"
@@ -99,15 +104,21 @@ def score_messages(
 
 
 def keep_figures(
-    figures: DataFrame, keys: Sequence[str], folder: str, schedule: Schedule = Schedule()
+    figures: DataFrame,
+    keys: Sequence[str],
+    folder: str,
+    schedule: Schedule = Schedule(),
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Update a streaming aggregation batch by batch, and return its figures as they then stand.
 
     Changed rows and the checkpoint are kept under `folder`, from where a later run carries on.
     """
-    updates_path = f"{folder}/updates"
-    run_stream(update_sink(figures, updates_path), f"{folder}/checkpoint", schedule)
-    return latest_figures(read_batches(figures.sparkSession, updates_path, figures.schema), keys)
+    spark, updates_path = figures.sparkSession, f"{folder}/updates"
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", state_partitions):
+        query = start_stream(update_sink(figures, updates_path), f"{folder}/checkpoint", schedule)
+    finish_stream(query, schedule)
+    return latest_figures(read_batches(spark, updates_path, figures.schema), keys)
 
 
 def audit_output(spark: SparkSession, output_path: str) -> OutputAudit:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from textlens.functions.metrics import accuracy, n_labelled, outcome_counts, rounded, weighted_f1
-from textlens.functions.moments import sample_deviation
+from textlens.functions.moments import deviation_from_sums
 from textlens.functions.vectors import double_array
 from textlens.labels import GENERATED, HUMAN, TRAIN
 from textlens.models.feature_state import FeatureState, slot_factor, text_count
@@ -95,7 +95,7 @@ def fit_leaving_each_out(raw: DataFrame, groups: DataFrame, rules: TextRules) ->
     humans, generated = F.col("human_texts"), F.col("generated_texts")
     n_docs = F.col("n_human") + F.col("n_generated")
     total = F.col("human_total") + F.col("generated_total")
-    deviation = sample_deviation(n_docs, total, F.col("squares"), F.col("is_constant"))
+    deviation = deviation_from_sums(n_docs, total, F.col("squares"), F.col("is_constant"))
 
     factor = F.col("factor")
     human_weight = _log_weight(F.col("human_total") * factor, fit, rules)

@@ -32,7 +32,7 @@ LOGISTIC_REGRESSION = "LogisticRegression"
 NAIVE_BAYES = "NaiveBayes"
 RANDOM_FOREST = "RandomForest"
 
-SCORE_COLUMNS = ("raw_human", "raw_generated", "p_generated", "prediction")
+_MLLIB_OUTPUTS = ("rawPrediction", "probability", "prediction")
 
 # Below the first number, a task that only sums takes longer to schedule than to run.
 ROWS_PER_SUMMING_TASK = (25_000, 250_000)
@@ -81,10 +81,10 @@ class Classifier:
 
     name: str
     model: Model
-    fit_seconds: float
+    fit_seconds: float = 0.0
 
     def predict(self, vectors: DataFrame) -> DataFrame:
-        """Replace `features` with the `SCORE_COLUMNS`.
+        """Replace `features` with `raw_human`, `raw_generated`, `p_generated` and `prediction`.
 
         The raw scores are the model's own: opposite margins for logistic regression, log
         likelihoods for naive Bayes and summed votes for a forest.
@@ -93,9 +93,9 @@ class Classifier:
         p_generated = vector_to_array(F.col("probability"))[GENERATED]
         scores = {"raw_human": raw[HUMAN], "raw_generated": raw[GENERATED]}
         return (
-            self.model.transform(vectors)
+            self.model.transform(vectors.drop(*_MLLIB_OUTPUTS))
             .withColumns({**scores, "p_generated": p_generated})
-            .drop("features", "rawPrediction", "probability", "prediction")
+            .drop("features", *_MLLIB_OUTPUTS)
             .withColumn("prediction", (F.col("p_generated") > 0.5).cast("double"))
         )
 

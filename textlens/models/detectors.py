@@ -19,7 +19,8 @@ from textlens.models.feature_state import FeatureState
 from textlens.operators.features import add_raw_features
 from textlens.operators.text import clean_texts
 from textlens.rules import STYLE_FEATURES, TextRules
-from textlens.sources.small import read_document, write_document
+from textlens.sources.documents import read_document, write_document
+from textlens.sources.paths import replacing_own_output
 
 
 class Detector(ABC):
@@ -107,7 +108,8 @@ class TrainedDetector(Detector):
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the detector under `folder`, replacing an earlier one."""
-        self.classifier.model.write().overwrite().save(f"{folder}/classifier")
+        with replacing_own_output(spark, f"{folder}/classifier"):
+            self.classifier.model.write().overwrite().save(f"{folder}/classifier")
         manifest = {
             "classifier": self.name,
             "model_uid": self.classifier.model.uid,

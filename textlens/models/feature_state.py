@@ -11,11 +11,13 @@ from collections.abc import Container
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct, IDFModel, StandardScalerModel, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textlens.functions.moments import deviation
 from textlens.functions.vectors import double_array
 from textlens.operators.features import (
     RAW_COLUMNS,
@@ -24,7 +26,7 @@ from textlens.operators.features import (
     raw_cells,
 )
 from textlens.rules import TextRules
-from textlens.sources.small import read_document, write_document
+from textlens.sources.documents import read_document, write_document
 
 
 def text_count(n_docs: Column, rules: TextRules) -> Column:
@@ -32,11 +34,11 @@ def text_count(n_docs: Column, rules: TextRules) -> Column:
     return F.max(F.when(F.col("slot") == rules.hash_slots, n_docs))
 
 
-def slot_factor(n_texts: Column, n_docs: Column, deviation: Column, rules: TextRules) -> Column:
-    """The factor of the slot in the `slot` column."""
+def slot_factor(n_texts: Column, n_docs: Column, spread: Column, rules: TextRules) -> Column:
+    """The factor of the `slot` that `n_docs` texts hold, with the standard deviation `spread`."""
     return F.when(
         F.col("slot") < rules.hash_slots, inverse_document_frequency(n_texts, n_docs)
-    ).otherwise(inverse_deviation(deviation))
+    ).otherwise(inverse_deviation(spread))
 
 
 def fit_slot_factors(raw: DataFrame, rules: TextRules) -> DataFrame:
@@ -47,11 +49,11 @@ def fit_slot_factors(raw: DataFrame, rules: TextRules) -> DataFrame:
         raw_cells(raw, rules)
         .unionByName(every_slot, allowMissingColumns=True)
         .groupBy("slot")
-        .agg(F.count("value").alias("n_docs"), F.stddev("value").alias("deviation"))
+        .agg(F.count("value").alias("n_docs"), deviation(F.col("value")).alias("spread"))
     )
     # This window spans one row per slot, whatever the size of the corpus.
     n_texts = text_count(F.col("n_docs"), rules).over(Window.partitionBy())
-    factor = slot_factor(n_texts, F.col("n_docs"), F.col("deviation"), rules)
+    factor = slot_factor(n_texts, F.col("n_docs"), F.col("spread"), rules)
     return statistics.select("slot", "n_docs", factor.alias("factor"))
 
 
@@ -62,12 +64,31 @@ class FeatureState:
     rules: TextRules
     factors: tuple[float, ...] = field(repr=False)
 
+    def __post_init__(self) -> None:
+        if len(self.factors) != self.rules.n_features:
+            raise ValueError(f"Expected {self.rules.n_features} factors, got {len(self.factors)}")
+
     @classmethod
     def fit(cls, raw: DataFrame, rules: TextRules) -> FeatureState:
         """Fit the factors on a table of raw features."""
         rows = fit_slot_factors(raw, rules).select("slot", "factor").collect()
         return cls(rules, tuple(factor for _, factor in sorted(rows)))
 
+    @classmethod
+    def from_pipeline(cls, pipeline: PipelineModel, rules: TextRules) -> FeatureState:
+        """Take over the factors of a fitted MLlib pipeline, so its classifier can be used here.
+
+        The pipeline must put an `IDF` of hashed counts before the `STYLE_FEATURES`, which an
+        uncentred `StandardScaler` scales.
+        """
+        stages = {type(stage): stage for stage in pipeline.stages}
+        idf, scaler = stages.get(IDFModel), stages.get(StandardScalerModel)
+        if idf is None or scaler is None or scaler.getWithMean() or not scaler.getWithStd():
+            raise ValueError("The pipeline needs an IDF and an uncentred StandardScaler")
+        style = (1 / spread if spread else 0.0 for spread in scaler.std.toArray().tolist())
+        weights = idf.idf.toArray().tolist()
+        return cls(replace(rules, hash_slots=len(weights)), (*weights, *style))
+
     def restricted_to(self, slots: Container[int]) -> FeatureState:
         """A state under which all other slots are always 0, so that no model can use them."""
         kept = (factor if slot in slots else 0.0 for slot, factor in enumerate(self.factors))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.models.classifiers import LOGISTIC_REGRESSION, RANDOM_FOREST, Classifier
+from textlens.models.detectors import TrainedDetector
 from textlens.rules import STYLE_FEATURES
 from textlens.sources.small import small_table
+from textlens.sources.tables import SCHEMAS
 
 INTERCEPT_SLOT = -1
 IMPORTANCE_PLACES = 5
@@ -25,6 +27,20 @@ def logistic_weights(spark: SparkSession, classifier: Classifier) -> DataFrame:
     return small_table(spark, enumerate(weights, INTERCEPT_SLOT), "slot int, weight double")
 
 
+def linear_detector_tables(
+    spark: SparkSession, detector: TrainedDetector, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """A logistic detector as the two tables that `LinearDetector.from_tables` loads by name."""
+    _require_kind(detector.classifier, LOGISTIC_REGRESSION)
+    model = detector.classifier.model
+    pairs = zip(detector.state.factors, model.coefficients.toArray(), strict=True)
+    slots = [(name, slot, *pair) for slot, pair in enumerate(pairs)]
+    return (
+        small_table(spark, [(name, model.intercept)], SCHEMAS["saved_detectors"]),
+        small_table(spark, slots, SCHEMAS["detector_slots"]),
+    )
+
+
 def style_importance(spark: SparkSession, classifier: Classifier) -> DataFrame:
     """Each style measure's share of a forest's total Gini gain over all features."""
     _require_kind(classifier, RANDOM_FOREST)

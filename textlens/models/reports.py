@@ -1,6 +1,6 @@
-"""What detectors say about incoming records. Each report is one scoring pass and one aggregation.
+"""What detectors say about incoming records. Each report is one pass and one aggregation.
 
-The same functions summarize a table once or keep a stream's figures up to date.
+The hourly and per-feed reports summarize a table once or keep a stream's figures up to date.
 """
 
 from __future__ import annotations
@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.metrics import accuracy, n_labelled, outcome_counts
+from textlens.functions.vectors import double_array
 from textlens.labels import GENERATED, HUMAN
 from textlens.models.detectors import Detector, LinearDetector, score_side_by_side
-from textlens.operators.features import add_raw_features
-from textlens.operators.text import add_tokens, is_long_enough
+from textlens.operators.features import add_raw_features, add_token_slot
+from textlens.operators.text import add_tokens, clean_texts, is_long_enough
+from textlens.operators.vocabulary import token_counts
+from textlens.plans.ordering import top
 
 
 def flagged_by_feed(records: DataFrame, detector: LinearDetector) -> DataFrame:
@@ -72,6 +75,21 @@ def errors_by_feed(records: DataFrame, detector: Detector) -> DataFrame:
     )
 
 
+def most_influential_tokens(records: DataFrame, detector: LinearDetector, k: int = 50) -> DataFrame:
+    """The `k` tokens that move the margins of the scorable records most, in either direction.
+
+    A token's `contribution` is its slot's `weight` times its occurrences. Positive values push
+    towards "generated". Only the distinct tokens are hashed.
+    """
+    rules = detector.rules
+    tokens = (
+        add_token_slot(token_counts(clean_texts(records, rules)), rules)
+        .withColumn("weight", double_array(detector.weights)[F.col("slot")])
+        .withColumn("contribution", F.col("weight") * F.col("n_occurrences"))
+    )
+    return top(tokens, k, F.abs("contribution").desc(), "token")
+
+
 def verdict_changes(records: DataFrame, previous: Detector, current: Detector) -> DataFrame:
     """Count records by their truth and both verdicts, to show what a rollout fixes and breaks."""
     label = F.col("label")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textlens.functions.moments import sample_deviation
+from textlens.functions.moments import deviation_from_sums
 from textlens.operators.profile import count_docs
 from textlens.plans.ordering import running_totals
 from textlens.plans.scratch import materialize
@@ -92,7 +92,7 @@ def describe(df: DataFrame, measures: Sequence[str], group: str = "label") -> Da
         .agg(
             n_docs.alias("n_docs"),
             (total / n_docs).alias("mean_value"),
-            sample_deviation(n_docs, total, squares, lowest == highest).alias("std_value"),
+            deviation_from_sums(n_docs, total, squares, lowest == highest).alias("std_value"),
             lowest.alias("min_value"),
             *(_exact_quantile(share).alias(name) for name, share in QUARTILES.items()),
             highest.alias("max_value"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from textlens.functions.metrics import (
     OUTCOMES,
     accuracy,
+    area_under_curve,
     n_correct,
     n_labelled,
     outcome_counts,
@@ -38,18 +39,13 @@ def _class_counts() -> list[Column]:
 def evaluate(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's `n_rows`, its rounded `METRICS` and the four cells of its confusion matrix.
 
-    The AUC is exact: the chance that a generated text outscores a human one, with ties counting
-    half. It is null if either class is missing. `scores` is read only once.
+    The AUC is exact, and null if either class is missing. `scores` is read only once.
     """
     counts = scores.groupBy(*keys, "p_generated").agg(*_class_counts(), *outcome_counts())
-    n_beaten = F.col("n_human_so_far") - F.col("n_human") / 2
-    # Pairs are counted in doubles: ten billion rows of each class would overflow a long.
-    n_pairs = F.sum("n_generated").cast("double") * F.sum("n_human")
-    auc = F.try_divide(F.sum(F.col("n_generated") * n_beaten), n_pairs)
     return (
         running_totals(counts, keys, "p_generated", ["n_human"])
         .groupBy(*keys)
-        .agg(auc.alias("auc"), *(F.sum(name).alias(name) for name in OUTCOMES))
+        .agg(area_under_curve().alias("auc"), *(F.sum(name).alias(name) for name in OUTCOMES))
         .select(
             *keys,
             n_labelled().alias("n_rows"),
@@ -117,6 +113,16 @@ def class_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def calibration(scores: DataFrame, keys: Sequence[str], n_bins: int = 10) -> DataFrame:
+    """Per equal-width score `bin` with rows: the mean score beside the true generated share."""
+    position = F.least(F.floor(F.col("p_generated") * n_bins).cast("int"), F.lit(n_bins - 1))
+    return scores.groupBy(*keys, position.alias("bin")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("p_generated").alias("mean_p_generated"),
+        F.avg("label").alias("generated_share"),
+    )
+
+
 def accuracy_per_writer(scores: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Accuracy and mean score by the `model` that `texts` names for each `doc_id`, or 'unknown'."""
     is_correct = F.col("prediction") == F.col("label")

@@ -10,6 +10,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textlens.functions.moments import deviation
 from textlens.functions.vectors import array_sum, entries, vector_entries
 from textlens.operators.text import add_stylometry
 from textlens.plans.scratch import materialize
@@ -62,15 +63,16 @@ def inverse_document_frequency(n_texts: Column, n_docs: Column) -> Column:
     return F.ln((n_texts + 1) / (n_docs + 1))
 
 
-def inverse_deviation(deviation: Column) -> Column:
+def inverse_deviation(spread: Column) -> Column:
     """The factor that scales a measure to unit deviation; 0 where it has none."""
-    return F.when(deviation > 0, 1 / deviation).otherwise(0.0)
+    return F.when(spread > 0, 1 / spread).otherwise(0.0)
 
 
 def scale_stylometry(styled: DataFrame, *keep: str) -> DataFrame:
     """Scale each style measure to unit sample deviation. Uncentred, it stays non-negative."""
     measures = materialize(styled.select(*keep, *STYLE_FEATURES))
-    factors = measures.agg(*(inverse_deviation(F.stddev(name)) for name in STYLE_FEATURES)).first()
+    deviations = (deviation(F.col(name)) for name in STYLE_FEATURES)
+    factors = measures.agg(*map(inverse_deviation, deviations)).first()
     scaled = zip(STYLE_FEATURES, factors, SCALED_STYLE_COLUMNS, strict=True)
     return measures.select(*keep, *((F.col(name) * by).alias(alias) for name, by, alias in scaled))
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.functions.moments import deviation
 from textlens.functions.style import type_token_ratio
 from textlens.labels import GENERATED_COLUMNS, HUMAN_COLUMN
 from textlens.operators.corpus import melt
@@ -119,11 +120,12 @@ def daily_drift(incoming: DataFrame, corpus: DataFrame) -> DataFrame:
     sent_on = _utc_date(F.col("sent_at")).alias("sent_on")
     incoming = materialize(incoming.select(sent_on, "tokens", *STYLE_FEATURES))
 
-    norms = corpus.agg(*(F.array(F.avg(m), F.stddev(m)).alias(m) for m in STYLE_FEATURES)).first()
+    moments = (F.array(F.avg(name), deviation(F.col(name))).alias(name) for name in STYLE_FEATURES)
+    norms = corpus.agg(*moments).first()
 
     def shift(measure: str) -> Column:
-        mean, deviation = (F.lit(value).cast("double") for value in norms[measure])
-        return F.try_divide(F.avg(measure) - mean, deviation).alias(_SHIFT_NAMES[measure])
+        mean, spread = (F.lit(value).cast("double") for value in norms[measure])
+        return F.try_divide(F.avg(measure) - mean, spread).alias(_SHIFT_NAMES[measure])
 
     days = incoming.groupBy("sent_on").agg(
         F.count("*").alias("n_records"), *(shift(measure) for measure in STYLE_FEATURES)

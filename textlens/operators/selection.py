@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.metrics import OUTCOMES, rounded, weighted_f1
-from textlens.labels import TEST, VALIDATION
-from textlens.operators.evaluation import METRICS, evaluate
+from textlens.labels import GENERATED, HUMAN, TEST, VALIDATION
+from textlens.operators.evaluation import METRICS, evaluate, roc_points
+from textlens.plans.scratch import materialize
 
 
 def _on_split(split: str, column: str) -> Column:
@@ -90,3 +91,32 @@ def best_thresholds(scores: DataFrame, n_steps: int = 100) -> DataFrame:
             F.min_by("test_f1", distance).alias("default_test_f1"),
         )
     )
+
+
+def cautious_thresholds(scores: DataFrame, max_false_alarm_rate: float) -> DataFrame:
+    """Each classifier's lowest threshold that flags at most the given share of human texts.
+
+    A text is flagged at or above the threshold, which is one of the validation scores. A classifier
+    with no such score has no row. The test columns show whether the promise holds on fresh texts.
+    """
+    chosen = materialize(
+        roc_points(scores.filter(F.col("split") == VALIDATION), ["classifier"])
+        .filter(F.col("fpr") <= max_false_alarm_rate)
+        .groupBy("classifier")
+        .agg(
+            F.min("threshold").alias("threshold"),
+            F.max("tpr").alias("validation_recall"),
+            F.max("fpr").alias("validation_false_alarm_rate"),
+        )
+    )
+    is_flagged = (F.col("p_generated") >= F.col("threshold")).cast("int")
+    tested = (
+        scores.filter(F.col("split") == TEST)
+        .join(chosen, "classifier")
+        .groupBy("classifier")
+        .agg(
+            F.avg(F.when(F.col("label") == GENERATED, is_flagged)).alias("test_recall"),
+            F.avg(F.when(F.col("label") == HUMAN, is_flagged)).alias("test_false_alarm_rate"),
+        )
+    )
+    return chosen.join(tested, "classifier", "left")

@@ -1,4 +1,8 @@
-"""Estimates made in one pass from small mergeable sketches, for data too large to count exactly."""
+"""Estimates made in one pass from small mergeable sketches, for data too large to count exactly.
+
+Every task sends one sketch per group. Those are merged in two steps, first by `merge_group`, so a
+group that occurs in a million tasks does not leave one reducer with a million sketches.
+"""
 
 from __future__ import annotations
 
@@ -8,32 +12,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.functions.metrics import area_under_curve
 from textlens.functions.vectors import double_array
 from textlens.labels import GENERATED, HUMAN
 from textlens.operators.distributions import QUARTILES, measure_values
 from textlens.operators.text import explode_tokens
 from textlens.plans.partitioning import merge_group
 
+# A quantile sketch of this size is within 0.15% of the true rank 99 times in 100.
+KLL_SIZE = 2048
 # 2^14 registers give a distinct count a standard error of 0.8%.
 HLL_PRECISION = 14
 # A frequent-items sketch that tracks m items miscounts by at most this many times n / m.
 FREQUENT_ITEMS_ERROR = 3.5
 
 
-def estimate_quartiles(
-    df: DataFrame, keys: Sequence[str], measures: Sequence[str], rank_error: float = 0.001
-) -> DataFrame:
-    """Each group's exact count and extremes of the measures, and its estimated quartiles."""
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), math.ceil(1 / rank_error))
+def estimate_quartiles(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Each group's exact count and extremes of the measures, and its estimated quartiles.
+
+    A quartile is always a value that occurs, and its rank is off by far less than 1%.
+    """
+    merged = F.kll_merge_agg_double("sketch", KLL_SIZE)
+    quartiles = F.kll_sketch_get_quantile_double(merged, F.lit(list(QUARTILES.values())))
     return (
         measure_values(df, keys, measures)
-        .groupBy(*keys, "measure")
+        .withColumn("merge_group", merge_group())
+        .groupBy(*keys, "measure", "merge_group")
         .agg(
             F.count("*").alias("n_docs"),
             F.min("value").alias("min_value"),
-            *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
+            F.kll_sketch_agg_double("value", KLL_SIZE).alias("sketch"),
             F.max("value").alias("max_value"),
         )
+        .groupBy(*keys, "measure")
+        .agg(
+            F.sum("n_docs").alias("n_docs"),
+            F.min("min_value").alias("min_value"),
+            *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
+            F.max("max_value").alias("max_value"),
+        )
     )
 
 
@@ -95,27 +112,29 @@ def estimate_auc(scores: DataFrame, keys: Sequence[str], n_points: int = 1000) -
     two thinned samples. The error is one of rank, so it holds however scores tie or crowd.
     """
     midpoints = double_array((index + 0.5) / n_points for index in range(n_points))
-    is_generated, is_human = F.col("label") == GENERATED, F.col("label") == HUMAN
+
+    def weight_of(label: int) -> Column:
+        return F.sum(F.when(F.col("label") == label, F.col("n_rows")).otherwise(0))
+
+    # Each point weighs as much as all the rows it was drawn from, which `n_points` points share.
     points = (
-        scores.groupBy(*keys, "label")
+        scores.withColumn("merge_group", merge_group())
+        .groupBy(*keys, "label", "merge_group")
         .agg(
             F.count("*").alias("n_rows"),
             F.percentile_approx("p_generated", midpoints, 2 * n_points).alias("quantiles"),
         )
-        .select(*keys, "label", "n_rows", F.explode("quantiles").alias("score"))
+        .withColumn("score", F.explode("quantiles"))
+        .groupBy(*keys, "score")
+        .agg(weight_of(GENERATED).alias("n_generated"), weight_of(HUMAN).alias("n_human"))
     )
-    # A group now has at most 2 * n_points rows. Both windows include the scores that tie.
-    human_at_most = F.count_if(is_human).over(Window.partitionBy(*keys).orderBy("score"))
-    human_equal = F.count_if(is_human).over(Window.partitionBy(*keys, "score"))
-    n_pairs = F.count_if(is_generated) * F.count_if(is_human)
+    rising = Window.partitionBy(*keys).orderBy("score")
     return (
-        points.withColumn("n_beaten", human_at_most - human_equal / 2)
+        points.withColumn("n_human_so_far", F.sum("n_human").over(rising))
         .groupBy(*keys)
         .agg(
-            F.max(F.when(is_generated, F.col("n_rows")).otherwise(0)).alias("n_generated"),
-            F.max(F.when(is_human, F.col("n_rows")).otherwise(0)).alias("n_human"),
-            F.try_divide(F.sum(F.when(is_generated, F.col("n_beaten"))), n_pairs).alias(
-                "auc_estimate"
-            ),
+            (F.sum("n_generated") / n_points).cast("long").alias("n_generated"),
+            (F.sum("n_human") / n_points).cast("long").alias("n_human"),
+            area_under_curve().alias("auc_estimate"),
         )
     )

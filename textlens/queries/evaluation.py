@@ -56,6 +56,16 @@ def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.best_thresholds(_scores(spark, data_dir))
 
 
+def limit_false_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each classifier still catches when it may wrongly flag only 5% of human texts."""
+    return selection.cautious_thresholds(_scores(spark, data_dir), max_false_alarm_rate=0.05)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each classifier's scores can be read as probabilities, in ten score bins."""
+    return evaluation.calibration(_scores(spark, data_dir), ["classifier"])
+
+
 def accuracy_by_generator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which generators each classifier misses, and how often it wrongly flags people."""
     texts = Inputs(spark, data_dir).table("labeled_texts")

@@ -105,6 +105,24 @@ LEFT JOIN (SELECT classifier, f1 AS default_test_f1 FROM tested WHERE k = 50) US
 QUALIFY row_number() OVER (PARTITION BY classifier ORDER BY chosen.f1 DESC, abs(k - 50), k) = 1
 """
 
+LIMIT_FALSE_ALARMS_SQL = f"""
+WITH chosen AS (
+    SELECT classifier, threshold, tpr AS validation_recall, fpr AS validation_false_alarm_rate
+    FROM ({ROC_CURVE_SQL}) WHERE split = 'validation' AND fpr <= 0.05
+    QUALIFY row_number() OVER (PARTITION BY classifier ORDER BY threshold) = 1
+)
+SELECT chosen.*, avg((p_generated >= threshold)::INT) FILTER (label = 1) AS test_recall,
+    avg((p_generated >= threshold)::INT) FILTER (label = 0) AS test_false_alarm_rate
+FROM chosen LEFT JOIN (SELECT * FROM heldout_scores WHERE split = 'test') USING (classifier)
+GROUP BY ALL
+"""
+
+SCORE_CALIBRATION_SQL = """
+SELECT classifier, least(floor(p_generated * 10), 9)::INT AS bin, count(*) AS n_rows,
+    avg(p_generated) AS mean_p_generated, avg(label) AS generated_share
+FROM heldout_scores GROUP BY ALL
+"""
+
 ACCURACY_BY_GENERATOR_SQL = """
 SELECT classifier, coalesce(model, 'unknown') AS model, count(*) AS n_rows,
     count(*) FILTER (prediction = label) AS n_correct, n_correct / n_rows AS accuracy,

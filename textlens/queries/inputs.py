@@ -11,7 +11,9 @@ from textlens.models.detectors import LinearDetector
 from textlens.operators.corpus import clean
 from textlens.operators.text import add_stylometry
 from textlens.plans.partitioning import spread
+from textlens.plans.scratch import scratch_folder
 from textlens.rules import TextRules
+from textlens.sources.corpus import read_corpus, write_corpus
 from textlens.sources.tables import SCHEMAS, collect_stop_words, read_table, table_path
 from textlens.streaming.sources import watch_parquet
 
@@ -47,6 +49,12 @@ class Inputs:
         """The clean corpus with its style measures. Columns that go unused are never computed."""
         return add_stylometry(clean(self.texts("labeled_texts"), self.rules), self.rules)
 
+    def stored_corpus(self) -> DataFrame:
+        """The clean corpus, written as a Parquet table and reloaded."""
+        path = f"{scratch_folder(self.spark)}/corpus"
+        write_corpus(self.corpus(), self.rules, path)
+        return read_corpus(self.spark, path)
+
     def detector(self, name: str = CURRENT_DETECTOR) -> LinearDetector:
         """Load a saved detector by name."""
         detectors, slots = self.table("saved_detectors"), self.table("detector_slots")

@@ -11,7 +11,6 @@ from textlens.operators.features import summarize_vectors
 from textlens.operators.sampling import capped_sample, sample, split_papers, split_rows
 from textlens.plans.scratch import scratch_folder
 from textlens.queries.inputs import Inputs
-from textlens.sources.corpus import store_corpus
 from textlens.sources.tables import table_path
 from textlens.sources.wide_csv import parse_csv_files, read_staged_csv, stage_csv
 
@@ -79,8 +78,7 @@ def union_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid texts of five or more tokens, normalized and tokenized, and reload them."""
-    inputs = Inputs(spark, data_dir)
-    stored = store_corpus(inputs.corpus(), inputs.rules, f"{scratch_folder(spark)}/corpus")
+    stored = Inputs(spark, data_dir).stored_corpus()
     return stored.withColumn("tokens", F.array_join("tokens", " "))
 
 

@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from textlens.operators import distributions, profile, sketches
 from textlens.operators.corpus import valid_rows
 from textlens.operators.text import add_stylometry, clean_texts
-from textlens.plans.scratch import materialize
 from textlens.queries.inputs import Inputs
 from textlens.rules import STYLE_FEATURES
 
 
 def profile_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean corpus and report its balance, writers, richness, top words and top pairs."""
-    corpus = Inputs(spark, data_dir).corpus()
-    return profile.corpus_report(materialize(corpus.select("label", "model", "tokens")))
+    return profile.corpus_report(Inputs(spark, data_dir).stored_corpus())
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

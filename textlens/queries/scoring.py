@@ -26,3 +26,9 @@ def compare_saved_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     previous, current = inputs.detector(PREVIOUS_DETECTOR), inputs.detector()
     return reports.verdict_changes(inputs.texts("incoming_texts"), previous, current)
+
+
+def influential_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 tokens that weigh most in the current detector's verdicts on incoming records."""
+    inputs = Inputs(spark, data_dir)
+    return reports.most_influential_tokens(inputs.texts("incoming_texts"), inputs.detector())

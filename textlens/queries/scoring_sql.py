@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the `scoring` queries."""
 
-from textlens.queries.inputs_sql import SCORED_INCOMING, scored
+from textlens.queries.inputs_sql import SCORED_INCOMING, scorable, scored, token_slots
 
 SCORE_BATCH_SQL = f"""
 SELECT doc_id, label, margin, p_generated, prediction FROM {scored("labeled_texts", "doc_id")}
@@ -22,3 +22,18 @@ FROM {SCORED_INCOMING} newer
 JOIN {scored("incoming_texts", "record_id", "previous")} older USING (record_id)
 GROUP BY ALL
 """
+
+INFLUENTIAL_TOKENS_SQL = f"""
+WITH texts AS MATERIALIZED {scorable("incoming_texts")},
+weighted AS (
+    SELECT token, count(*) AS n_occurrences, slot, coalesce(factor * coefficient, 0) AS weight
+    FROM (SELECT unnest(tokens) AS token FROM texts)
+    JOIN {token_slots("texts")} USING (token)
+    LEFT JOIN (SELECT * FROM detector_slots WHERE detector = 'current') USING (slot)
+    GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY abs(weight * n_occurrences) DESC, token)::INT AS place, *,
+    weight * n_occurrences AS contribution
+FROM weighted
+QUALIFY place <= 50
+"""

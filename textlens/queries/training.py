@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from textlens.jobs.train import fit_all, train_and_choose
 from textlens.labels import TEST, TRAIN, VALIDATION
-from textlens.models import bayes, experiments, inspection
+from textlens.models import bayes, experiments, inspection, reports
 from textlens.models.classifiers import (
     LOGISTIC_REGRESSION,
     NAIVE_BAYES,
     RANDOM_FOREST,
     fit_classifier,
 )
-from textlens.models.detectors import TrainedDetector, score_side_by_side
+from textlens.models.detectors import LinearDetector, TrainedDetector, score_side_by_side
 from textlens.models.training_data import TrainingData
 from textlens.operators.features import store_raw_features
 from textlens.operators.sampling import fold_papers, split_papers, split_rows
@@ -131,6 +131,19 @@ def save_reload_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(F.inline(F.array(*comparisons)))
 
 
+def trial_retrained_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How verdicts on the incoming records would change if a retrained detector took over.
+
+    A logistic regression is trained by paper, exported to detector tables and loaded from them, as
+    in a real rollout. The detector in use gives `previous_prediction`, the new one the current.
+    """
+    inputs, name = Inputs(spark, data_dir), "retrained"
+    trained = experiments.fit_detector(LOGISTIC_REGRESSION, _by_paper(inputs))
+    tables = inspection.linear_detector_tables(spark, trained, name)
+    retrained = LinearDetector.from_tables(*tables, name, inputs.rules)
+    return reports.verdict_changes(inputs.texts("incoming_texts"), inputs.detector(), retrained)
+
+
 def tune_logistic_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the logistic regression's penalty on validation, by paper."""
     return experiments.compare_penalties(_by_paper(Inputs(spark, data_dir)))

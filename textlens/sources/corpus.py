@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from textlens.rules import TextRules
+from textlens.sources.paths import replacing_own_output
 
 CORPUS_SCHEMA = (
     "doc_id bigint, paper_id bigint, text string, clean_text string, tokens array<string>, "
@@ -27,14 +28,11 @@ def read_corpus_rules(spark: SparkSession, path: str) -> TextRules:
     return TextRules(**json.loads(spark.read.parquet(path).schema["tokens"].metadata["rules"]))
 
 
-def store_corpus(
+def write_corpus(
     corpus: DataFrame, rules: TextRules, path: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Overwrite the table at `path` and return it reloaded, so later steps don't clean again.
-
-    The rules are recorded in the table's schema.
-    """
+) -> None:
+    """Overwrite the corpus at `path`, recording the rules in its schema."""
     table = corpus.select(*StructType.fromDDL(CORPUS_SCHEMA).names)
     table = table.withMetadata("tokens", {"rules": json.dumps(asdict(rules))})
-    table.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return read_corpus(corpus.sparkSession, path)
+    with replacing_own_output(corpus.sparkSession, path):
+        table.write.mode("overwrite").partitionBy(*partition_by).parquet(path)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from textlens.sources.small import small_table
 
+OUTPUT_MARKER = "_TEXTLENS"
+
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path that a location stands for."""
@@ -33,6 +38,26 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def is_vacant(spark: SparkSession, location: str) -> bool:
+    """Whether a location is missing or an empty folder."""
+    file_system, path = resolve(spark, location)
+    return not file_system.exists(path) or not file_system.listStatusIterator(path).hasNext()
+
+
+@contextmanager
+def replacing_own_output(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Guard an overwrite, so that a mistyped path cannot wipe out anything else.
+
+    Raises:
+        FileExistsError: If the folder holds something that was not written under this guard.
+    """
+    file_system, marker = resolve(spark, f"{folder}/{OUTPUT_MARKER}")
+    if not is_vacant(spark, folder) and not file_system.exists(marker):
+        raise FileExistsError(f"{folder} is not an earlier textlens output, so it is left alone")
+    yield
+    file_system.create(marker).close()
+
+
 def read_output(
     spark: SparkSession, folder: str, file_format: str, schema: StructType | str
 ) -> DataFrame:

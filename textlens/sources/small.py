@@ -1,14 +1,12 @@
-"""Values of fixed size, such as model weights and metrics, as tables and files."""
+"""Values of fixed size, such as model weights and metrics, as tables."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,14 +18,3 @@ def small_table(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def write_document(spark: SparkSession, document: dict[str, Any], folder: str) -> None:
-    """Save a JSON document on any file system that Spark reaches, replacing an earlier one."""
-    line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(document)).alias("value"))
-    line.write.mode("overwrite").text(folder)
-
-
-def read_document(spark: SparkSession, folder: str) -> dict[str, Any]:
-    """Load a document saved by `write_document`."""
-    return json.loads(spark.read.text(folder).first()["value"])

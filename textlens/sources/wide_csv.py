@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.labels import ABSTRACT_COLUMNS
+from textlens.sources.paths import exists, is_vacant
 from textlens.sources.tables import SCHEMAS
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -34,11 +35,19 @@ _RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+(?!\r?\n|\z)({_CELL}(?:,{_CELL})*+)"
 
 
 def stage_csv(wide: DataFrame, folder: str) -> None:
-    """Write a wide table as UTF-8 CSV with a byte-order mark, unless `folder` already exists."""
-    first, *others = STAGED_COLUMNS
-    # Spark has no option for the mark, but every file starts with the first column's name.
-    marked = wide.select(F.col(first).alias(BYTE_ORDER_MARK + first), *others)
-    marked.write.mode("ignore").options(**_DIALECT).csv(folder)
+    """Write a wide table as UTF-8 CSV with a byte-order mark, unless `folder` already has files.
+
+    Raises:
+        FileExistsError: If another staging into the folder is under way or was cut short.
+    """
+    spark = wide.sparkSession
+    if exists(spark, f"{folder}/_temporary"):
+        raise FileExistsError(f"{folder} holds an unfinished staging")
+    if is_vacant(spark, folder):
+        first, *others = STAGED_COLUMNS
+        # Spark has no option for the mark, but every file starts with the first column's name.
+        marked = wide.select(F.col(first).alias(BYTE_ORDER_MARK + first), *others)
+        marked.write.mode("append").options(**_DIALECT).csv(folder)
 
 
 def read_staged_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,18 +28,29 @@ class Schedule:
 DRAIN = Schedule(trigger_seconds=None, time_limit_seconds=None)
 
 
-def run_stream(
+def start_stream(
     writer: DataStreamWriter, checkpoint_path: str, schedule: Schedule
 ) -> StreamingQuery:
-    """Run a stream from its checkpoint until the schedule ends, and return the stopped query."""
+    """Start a stream from its checkpoint, with the schedule's trigger."""
     if schedule.trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{schedule.trigger_seconds} seconds")
-    query = writer.option("checkpointLocation", checkpoint_path).start()
+    return writer.option("checkpointLocation", checkpoint_path).start()
+
+
+def finish_stream(query: StreamingQuery, schedule: Schedule) -> StreamingQuery:
+    """Wait until the stream ends, fails or reaches its time limit, and return it stopped."""
     try:
         query.awaitTermination(schedule.time_limit_seconds)
     finally:
         query.stop()
-    logger.info("Stopped the stream; it can resume from %s", checkpoint_path)
+    logger.info("Stopped stream %s", query.id)
     return query
+
+
+def run_stream(
+    writer: DataStreamWriter, checkpoint_path: str, schedule: Schedule
+) -> StreamingQuery:
+    """Run a stream from its checkpoint until the schedule ends."""
+    return finish_stream(start_stream(writer, checkpoint_path, schedule), schedule)
