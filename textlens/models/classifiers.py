@@ -61,7 +61,8 @@ CLASSIFIERS = {
     RANDOM_FOREST: ClassifierKind(
         RandomForestClassifier,
         RandomForestClassificationModel,
-        {"numTrees": 60, "maxDepth": 10, "seed": 42},
+        # Cached node ids give the same trees without sending them to every task at every level.
+        {"numTrees": 60, "maxDepth": 10, "seed": 42, "cacheNodeIds": True},
         ROWS_PER_TRAIN_PARTITION,
     ),
 }
