@@ -1,24 +1,20 @@
-"""One small local session for all tests, and the folder of sample tables."""
+"""One small local session for all tests, and the data folders that they read."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
-from textlens.session import build_session
+from textlens.queries import catalog, streams
+from textlens.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "4",
-        }
-    )
+    session = local_session(cores=4, memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -45,3 +41,25 @@ def empty_dir(spark, tmp_path_factory):
     """Saved detectors, and no other rows at all."""
     detectors = {name: rows for name, rows in odd_tables().items() if "detector" in name}
     return write_tables(spark, tmp_path_factory.mktemp("empty"), **detectors)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """A future Arrow table for each `(tables, name)` that the module's selected tests ask for.
+
+    On tiny tables a query mostly waits, so several run ahead at once. Streams take turns.
+    """
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    batch_pool, stream_pool, futures = ThreadPoolExecutor(3), ThreadPoolExecutor(1), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            tables, name = item.callspec.params["tables"], item.callspec.params["name"]
+            query = catalog()[name]
+            pool = stream_pool if query.__module__ == streams.__name__ else batch_pool
+            futures[tables, name] = pool.submit(run, query, request.getfixturevalue(tables))
+    yield futures
+    for pool in (batch_pool, stream_pool):
+        pool.shutdown(cancel_futures=True)

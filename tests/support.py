@@ -62,19 +62,22 @@ def _is_close(actual, expected):
     return actual == expected
 
 
-def assert_rows(df, expected):
-    """Check a DataFrame against tuples in any order. Only floats may differ, by rounding noise."""
-    actual, expected = rows_of(df), sorted(expected, key=_order)
+def _assert_close(actual, expected):
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         assert all(_is_close(*pair) for pair in zip(got, wanted, strict=True)), (got, wanted)
 
 
-def assert_matches_sql(df, statement, data_dir):
-    """Check a DataFrame's column names and rows against a DuckDB statement."""
+def assert_rows(df, expected):
+    """Check a DataFrame against tuples in any order. Only floats may differ, by rounding noise."""
+    _assert_close(rows_of(df), sorted(expected, key=_order))
+
+
+def assert_matches_sql(result, statement, data_dir):
+    """Check an Arrow table's column names and rows against a DuckDB statement."""
     expected = run_sql(statement, data_dir)
-    assert df.columns == expected.column_names
-    assert_rows(df, _sorted_rows(expected))
+    assert result.column_names == expected.column_names
+    _assert_close(_sorted_rows(result), _sorted_rows(expected))
 
 
 def pairwise_auc(labels, scores):

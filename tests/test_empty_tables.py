@@ -18,6 +18,7 @@ FIXED_ROW_COUNTS = {
 }
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", catalog())
-def test_row_count(spark, empty_dir, name):
-    assert len(catalog()[name](spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+def test_row_count(results, tables, name):
+    assert results[tables, name].result().num_rows == FIXED_ROW_COUNTS.get(name, 0)

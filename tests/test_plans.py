@@ -83,7 +83,7 @@ def test_a_large_source_is_cut_to_its_top_terms_before_the_shuffle(spark, sample
 def test_joins_give_the_same_rows_without_broadcasts(as_if_large, odd_dir, name):
     result = QUERIES[name](as_if_large, odd_dir)
     assert not re.search("Broadcast|Cartesian", plan_of(result))
-    assert_matches_sql(result, sql_for(QUERIES[name]), odd_dir)
+    assert_matches_sql(result.toArrow(), sql_for(QUERIES[name]), odd_dir)
 
 
 def test_value_ranges_are_even_however_the_values_crowd(spark):

@@ -5,14 +5,9 @@ import pytest
 from tests.support import assert_matches_sql, sql_for
 from textlens.queries import catalog
 
-STATED = [pytest.param(query, id=name) for name, query in catalog().items() if sql_for(query)]
 
-
-@pytest.mark.parametrize("query", STATED)
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sql_for(query), sample_dir)
-
-
-@pytest.mark.parametrize("query", STATED)
-def test_on_odd_rows(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), sql_for(query), odd_dir)
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+@pytest.mark.parametrize("name", [name for name, query in catalog().items() if sql_for(query)])
+def test_rows_equal_those_of_sql(request, results, tables, name):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(results[tables, name].result(), sql_for(catalog()[name]), data_dir)

@@ -23,6 +23,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def local_session(cores: int | str, memory: str) -> SparkSession:
+    """A session for one machine, where compiling and scheduling take much of a job's time."""
+    session = build_session(
+        {
+            "spark.master": f"local[{cores}]",
+            "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+        }
+    )
+    session.conf.set("spark.sql.shuffle.partitions", session.sparkContext.defaultParallelism)
+    return session
+
+
 def observing_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings, in which to use an `Observation`.
 
