@@ -97,9 +97,11 @@ def test_impossible_shares_are_refused(ids):
         sample(ids, 1.5, seed=7)
 
 
-def test_preparing_again_replaces_the_corpus(spark, config):
-    prepare(spark, config)
+def test_preparing_again_replaces_an_unfinished_or_a_finished_corpus(spark, config, tmp_path):
+    (tmp_path / "corpus" / "_temporary").mkdir(parents=True)
+    first_rows = rows_of(prepare(spark, config).corpus)
     prepared = prepare(spark, config)
+    assert rows_of(prepared.corpus) == first_rows
     assert (prepared.n_loaded, prepared.n_cleaned, prepared.n_reloaded) == (3, 2, 2)
     assert_rows(
         prepared.corpus.select("source", "model", "label", "tokens", "long_word_ratio", "n_lines"),
@@ -112,8 +114,9 @@ def test_preparing_again_replaces_the_corpus(spark, config):
 
 
 def test_preparing_never_overwrites_what_it_did_not_write(spark, config, tmp_path):
-    with pytest.raises(FileExistsError, match="left alone"):
-        prepare(spark, replace(config, corpus_path=config.raw_path))
+    for mistyped in (config.raw_path, f"{config.raw_path}/journal.csv"):
+        with pytest.raises(FileExistsError, match="left alone"):
+            prepare(spark, replace(config, corpus_path=mistyped))
     assert (tmp_path / "raw" / "journal.csv").exists()
 
 

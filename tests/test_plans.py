@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, rows_of, sql_for
+from textlens.plans import partitioning
 from textlens.plans.ordering import running_totals, with_value_range
 from textlens.plans.partitioning import spread, task_count
 from textlens.plans.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
@@ -80,12 +81,18 @@ def test_a_large_source_is_cut_to_its_top_terms_before_the_shuffle(spark, sample
     "name",
     ["roc_curve", "long_word_histogram", "unseen_generator_recall", "attribute_generator"],
 )
-def test_joins_give_the_same_rows_without_broadcasts(as_if_large, odd_dir, name):
+def test_joins_give_the_same_rows_without_broadcasts(as_if_large, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 0)
     result = QUERIES[name](as_if_large, odd_dir)
     assert not re.search("Broadcast|Cartesian", plan_of(result))
     assert_matches_sql(result.toArrow(), sql_for(QUERIES[name]), odd_dir)
 
 
+def test_small_weights_are_broadcast_so_that_features_stay_put(as_if_large, odd_dir):
+    plan = plan_of(QUERIES["attribute_generator"](as_if_large, odd_dir))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(slot" not in plan
+
+
 def test_value_ranges_are_even_however_the_values_crowd(spark):
     crowded = spark.range(32_000).select(F.exp(-F.col("id") / 50).alias("x"))
     sizes = [n for _, n in rows_of(with_value_range(crowded, "x").groupBy("value_range").count())]

@@ -72,12 +72,13 @@ def _load_texts(spark: SparkSession, config: PrepareConfig) -> DataFrame:
     """Parse and reshape the raw files into evenly sized partitions.
 
     A multi-line CSV file is read by one task, however large it is. Dealing its texts out keeps that
-    task from also doing the far costlier cleaning.
+    task from also doing the far costlier cleaning. Sorted, they get the same ids on a rerun.
     """
     scan = _scan(spark, config)
     records = scan if config.layout is RawLayout.STAGED else parse_csv_files(spread(scan))
     n_parts = max(scan.rdd.getNumPartitions(), core_count(spark))
-    return melt(records, config.generated_columns).repartition(n_parts)
+    texts = melt(records, config.generated_columns)
+    return texts.repartition(n_parts).sortWithinPartitions(*texts.columns)
 
 
 def prepare(spark: SparkSession, config: PrepareConfig) -> PreparedCorpus:

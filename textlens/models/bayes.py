@@ -5,8 +5,8 @@ those sums are known for each group of texts, the fit that leaves any one group
 a table of one row per group and slot. Five folds, or fifty writers, then cost one pass to fit and
 one to score, where refitting would cost three passes each.
 
-The weights stay a table and are joined to the texts' features. Spark broadcasts them while their
-measured size allows and shuffles them beyond that, so the number of groups needs no limit.
+The weights stay a table and are joined to the texts' features. They are broadcast for up to about
+240 groups and joined by shuffle beyond that, so the number of groups needs no limit.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from textlens.functions.vectors import double_array
 from textlens.labels import GENERATED, HUMAN, TRAIN
 from textlens.models.feature_state import FeatureState, slot_factor, text_count
 from textlens.operators.features import raw_cells
+from textlens.plans.partitioning import broadcast_if_small
 from textlens.plans.scratch import materialize
 from textlens.rules import TextRules
 
@@ -120,7 +121,7 @@ def _outcomes_per_fit(cells: DataFrame, fits: DataFrame, is_tested: Column) -> D
     """Predict each text with the fits that `is_tested` pairs it with, and count the outcomes."""
     log_odds = F.first("bias") + F.sum(F.col("value") * F.col("weight"))
     return (
-        cells.join(fits, "slot")
+        cells.join(broadcast_if_small(fits), "slot")
         .filter(is_tested)
         .groupBy("left_out", "n_train", "doc_id", "label")
         .agg((log_odds > 0).cast("int").alias("prediction"))
@@ -183,7 +184,7 @@ def writer_confusion(raw: DataFrame, rules: TextRules) -> DataFrame:
     best = F.min(F.struct(-F.col("score"), "candidate"))["candidate"]
     return (
         state.nonzero_cells(raw.filter(~is_train), "doc_id", "model")
-        .join(parameters.withColumnRenamed("model", "candidate"), "slot")
+        .join(broadcast_if_small(parameters.withColumnRenamed("model", "candidate")), "slot")
         .groupBy("doc_id", "model", "candidate")
         .agg(score.alias("score"))
         .groupBy("doc_id", "model")

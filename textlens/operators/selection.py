@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textlens.functions.metrics import OUTCOMES, rounded, weighted_f1
 from textlens.labels import GENERATED, HUMAN, TEST, VALIDATION
 from textlens.operators.evaluation import METRICS, evaluate, roc_points
+from textlens.plans.partitioning import broadcast_if_small
 from textlens.plans.scratch import materialize
 
 
@@ -112,7 +113,7 @@ def cautious_thresholds(scores: DataFrame, max_false_alarm_rate: float) -> DataF
     is_flagged = (F.col("p_generated") >= F.col("threshold")).cast("int")
     tested = (
         scores.filter(F.col("split") == TEST)
-        .join(chosen, "classifier")
+        .join(broadcast_if_small(chosen), "classifier")
         .groupBy("classifier")
         .agg(
             F.avg(F.when(F.col("label") == GENERATED, is_flagged)).alias("test_recall"),

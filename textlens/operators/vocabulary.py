@@ -104,15 +104,10 @@ def count_stop_word_hits(texts: DataFrame, stop_words: DataFrame, rules: TextRul
     watched = spellings.groupBy("run").agg(F.bool_or("as_listed").alias("is_stop_word"))
 
     runs = word_runs(fold_letters(F.col("text"), rules), rules)
-    hits = (
-        texts.select(F.explode(runs).alias("run"))
-        .join(watched, "run")
-        .groupBy("run", "is_stop_word")
-        .agg(F.count("*").alias("n_hits"))
-    )
+    hits = _occurrences(texts.select(F.explode(runs).alias("run"))).join(watched, "run")
 
     def hits_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.zeroifnull("n_hits")).otherwise(0))
+        return F.sum(F.when(condition, F.zeroifnull("n_occurrences")).otherwise(0))
 
     return (
         spellings.join(hits, "run", "left")

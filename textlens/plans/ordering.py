@@ -17,7 +17,10 @@ MAX_RANGES = 20_000
 
 
 def top(df: DataFrame, k: int, *order: Column | str) -> DataFrame:
-    """The first `k` rows in the given order, numbered from 1 in a leading `place` column."""
+    """The first `k` rows in the given order, numbered from 1 in a leading `place` column.
+
+    Each task keeps its own best `k`, and the window numbers only the `k` that win overall.
+    """
     place = F.row_number().over(Window.orderBy(*order))
     return df.orderBy(*order).limit(k).select(place.alias("place"), "*")
 

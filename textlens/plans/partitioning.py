@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_BROADCAST_ROWS = 1_000_000
 TASKS_PER_MERGE = 1024
 MAX_CONCURRENT_JOBS = 4
 
@@ -40,6 +41,11 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     return rows if 2 * n_tasks > n_cores else rows.repartition(n_cores, rows.columns[0])
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for a broadcast join if its row count allows; a larger one shuffles."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def merge_group() -> Column:
     """A salt for sketches: grouped by it, no reducer merges the output of more than 1,024 tasks."""
     return F.floor(F.spark_partition_id() / TASKS_PER_MERGE)

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from textlens.sources.small import small_table
 
 OUTPUT_MARKER = "_TEXTLENS"
+# The subfolder in which Spark keeps the files of a write until it commits them.
+UNFINISHED_WRITE = "_temporary"
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -38,10 +40,17 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def _names_in(spark: SparkSession, location: str) -> Iterator[str]:
+    file_system, path = resolve(spark, location)
+    if file_system.exists(path):
+        listing = file_system.listStatusIterator(path)
+        while listing.hasNext():
+            yield listing.next().getPath().getName()
+
+
 def is_vacant(spark: SparkSession, location: str) -> bool:
     """Whether a location is missing or an empty folder."""
-    file_system, path = resolve(spark, location)
-    return not file_system.exists(path) or not file_system.listStatusIterator(path).hasNext()
+    return not any(_names_in(spark, location))
 
 
 @contextmanager
@@ -49,10 +58,11 @@ def replacing_own_output(spark: SparkSession, folder: str) -> Iterator[None]:
     """Guard an overwrite, so that a mistyped path cannot wipe out anything else.
 
     Raises:
-        FileExistsError: If the folder holds something that was not written under this guard.
+        FileExistsError: If the folder holds finished files that were not written under this guard.
     """
     file_system, marker = resolve(spark, f"{folder}/{OUTPUT_MARKER}")
-    if not is_vacant(spark, folder) and not file_system.exists(marker):
+    has_content = any(name != UNFINISHED_WRITE for name in _names_in(spark, folder))
+    if has_content and not file_system.exists(marker):
         raise FileExistsError(f"{folder} is not an earlier textlens output, so it is left alone")
     yield
     file_system.create(marker).close()

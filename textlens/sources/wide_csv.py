@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.labels import ABSTRACT_COLUMNS
-from textlens.sources.paths import exists, is_vacant
+from textlens.sources.paths import UNFINISHED_WRITE, exists, is_vacant
 from textlens.sources.tables import SCHEMAS
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -41,7 +41,7 @@ def stage_csv(wide: DataFrame, folder: str) -> None:
         FileExistsError: If another staging into the folder is under way or was cut short.
     """
     spark = wide.sparkSession
-    if exists(spark, f"{folder}/_temporary"):
+    if exists(spark, f"{folder}/{UNFINISHED_WRITE}"):
         raise FileExistsError(f"{folder} holds an unfinished staging")
     if is_vacant(spark, folder):
         first, *others = STAGED_COLUMNS
