@@ -113,6 +113,14 @@ def test_preparing_again_replaces_an_unfinished_or_a_finished_corpus(spark, conf
     assert read_corpus_rules(spark, config.corpus_path) == config.rules
 
 
+def test_the_texts_of_one_large_file_are_cleaned_on_all_cores(spark, config, tmp_path):
+    (tmp_path / "raw" / "large.csv").write_text("original_abstract\n" + "aa bb cc\n" * 4000)
+    prepare(spark, config)
+    written = spark.read.parquet(config.corpus_path).groupBy("_metadata.file_path").count()
+    n_cores = spark.sparkContext.defaultParallelism
+    assert [n for _, n in rows_of(written)] == pytest.approx([4000 / n_cores] * n_cores, abs=3)
+
+
 def test_preparing_never_overwrites_what_it_did_not_write(spark, config, tmp_path):
     for mistyped in (config.raw_path, f"{config.raw_path}/journal.csv"):
         with pytest.raises(FileExistsError, match="left alone"):

@@ -130,9 +130,9 @@ def test_each_batch_is_printed(spark, detector, inbox, config, capsys):
 
 
 def deliveries(table):
-    """A table in two parts of six files each, with the latest records first."""
+    """A table in two parts of two files each, with the latest records first."""
     is_recent = F.coalesce(F.dayofmonth("sent_at") > 2, F.lit(False))
-    return [table.filter(part).repartition(6) for part in (is_recent, ~is_recent)]
+    return [table.filter(part).repartition(2) for part in (is_recent, ~is_recent)]
 
 
 @pytest.mark.parametrize(
@@ -147,7 +147,7 @@ def deliveries(table):
 def test_running_figures_reach_the_batch_result(inputs, detector, tmp_path, table, keys, summarize):
     for delivery in deliveries(inputs.table(table)):
         delivery.write.mode("append").parquet(f"{tmp_path}/in")
-        stream = watch_parquet(inputs.spark, f"{tmp_path}/in", SCHEMAS[table])
+        stream = watch_parquet(inputs.spark, f"{tmp_path}/in", SCHEMAS[table], bytes_per_core=1)
         figures = keep_figures(summarize(stream, detector), keys, f"{tmp_path}/figures", DRAIN)
     assert len(list((tmp_path / "figures" / "updates").glob("batch_id=*"))) == 4
     assert_rows(figures, rows_of(summarize(inputs.table(table), detector)))

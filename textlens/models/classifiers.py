@@ -34,8 +34,8 @@ RANDOM_FOREST = "RandomForest"
 
 _MLLIB_OUTPUTS = ("rawPrediction", "probability", "prediction")
 
-# Below the first number, a task that only sums takes longer to schedule than to run.
-ROWS_PER_SUMMING_TASK = (25_000, 250_000)
+# Below the first number, a task that sums gradients takes longer to schedule than to run.
+ROWS_PER_GRADIENT_TASK = (25_000, 250_000)
 ABSENT_LABEL_WEIGHT = 1e-12
 
 
@@ -45,17 +45,24 @@ class UnknownClassifierError(ValueError):
 
 @dataclass(frozen=True)
 class ClassifierKind:
-    """An MLlib estimator, its model class, its default parameters and its preferred task size."""
+    """An MLlib estimator, its model class and its default parameters.
+
+    `rows_per_task` is the task size that suits an estimator of many passes. One that reads the rows
+    only once has none, and takes them as they lie.
+    """
 
     estimator: type[Estimator]
     model: type[Model]
     defaults: Mapping[str, Any]
-    rows_per_task: tuple[int, int] = ROWS_PER_SUMMING_TASK
+    rows_per_task: tuple[int, int] | None = None
 
 
 CLASSIFIERS = {
     LOGISTIC_REGRESSION: ClassifierKind(
-        LogisticRegression, LogisticRegressionModel, {"maxIter": 30, "regParam": 0.01}
+        LogisticRegression,
+        LogisticRegressionModel,
+        {"maxIter": 30, "regParam": 0.01},
+        ROWS_PER_GRADIENT_TASK,
     ),
     NAIVE_BAYES: ClassifierKind(NaiveBayes, NaiveBayesModel, {"smoothing": 1.0}),
     RANDOM_FOREST: ClassifierKind(
@@ -135,12 +142,14 @@ def fit_classifier(
     kind = classifier_kind(name)
     estimator = kind.estimator(**{**kind.defaults, **(params or {})})
     started = time.perf_counter()
-    if all(data.counts[TRAIN, label] for label in LABELS):
-        n_tasks = task_count(data.spark, data.size(TRAIN), kind.rows_per_task)
-        model = estimator.fit(data.train_rows().coalesce(n_tasks))
-    else:
+    if not all(data.counts[TRAIN, label] for label in LABELS):
         logger.warning("The train rows lack a label, so %s will score all texts alike", name)
         model = _fit_label_shares(estimator, data)
+    elif kind.rows_per_task is None:
+        model = estimator.fit(data.vectors(TRAIN))
+    else:
+        n_tasks = task_count(data.spark, data.size(TRAIN), kind.rows_per_task)
+        model = estimator.fit(data.train_rows().coalesce(n_tasks))
     seconds = time.perf_counter() - started
     _drop_training_summary(model, data.spark)
     logger.info("Fitted %s on %d rows in %.2f s", name, data.size(TRAIN), seconds)

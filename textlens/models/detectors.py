@@ -34,7 +34,10 @@ class Detector(ABC):
         """Add `p_generated` and `prediction` to a table of raw features."""
 
     def score(self, texts: DataFrame) -> DataFrame:
-        """Classify every `text` that reaches the token minimum, and drop the others."""
+        """Classify every `text` that reaches the token minimum, and drop the others.
+
+        The tokens and raw features stay available as columns. Select the ones that you need.
+        """
         return self.classify(add_raw_features(clean_texts(texts, self.rules), self.rules))
 
 

@@ -9,6 +9,7 @@ from textlens.sources.paths import is_file
 from textlens.sources.tables import SCHEMAS
 
 FILES_PER_TRIGGER = 5
+REPLAY_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def backlog_files_per_trigger(spark: SparkSession) -> int:
@@ -28,10 +29,12 @@ def watch_json(
     return reader.option("maxFilesPerTrigger", files_per_trigger).json(folder)
 
 
-def watch_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream a Parquet table where it lies, from its oldest file on."""
+def watch_parquet(
+    spark: SparkSession, path: str, schema: str, bytes_per_core: int = REPLAY_BYTES_PER_CORE
+) -> DataFrame:
+    """Stream a Parquet table where it lies, oldest file first, in batches sized to the cluster."""
     reader = spark.readStream.schema(schema)
-    reader = reader.option("maxFilesPerTrigger", backlog_files_per_trigger(spark))
+    reader = reader.option("maxBytesPerTrigger", bytes_per_core * core_count(spark))
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     stream = reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)
     return spread(stream, sized_like=spark.read.schema(schema).parquet(path))
