@@ -73,6 +73,8 @@ ODD_MESSAGES = [
     b'{"label": 1, "text": "aa bb cc dd',
     b'{"text": "aa bb cc dd ee", "label": oops}',
     b'{"text": "aa bb cc dd ee", "label": [1, oops]}',
+    b'{"label": 1, "text": "aa\n} bb"}',
+    b'{"text": "aa bb cc dd ee", "label": "\\q}"}',
     b'{"Text": "aa bb cc dd ee", "LABEL": 1}',
     b'{"meta": {"text": "aa bb cc dd ee", "label": 1}}',
     b'{"text": "aa bb cc dd ee", "label": "1"}',

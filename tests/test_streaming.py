@@ -95,7 +95,8 @@ def test_a_failed_batch_is_repeated_without_doubling_rows(spark, detector, inbox
 def test_malformed_lines_emit_nothing(spark, detector, inbox, config):
     whole = json.dumps({"text": TEXT, "record_id": 1, "label": 1})
     wrong_type = json.dumps({"record_id": 2, "label": "1", "text": TEXT})
-    broken = [whole[:cut] for cut in range(len(whole))] + [whole.replace("1}", "oops}"), TEXT, "7"]
+    broken = [whole[:cut] for cut in range(len(whole))] + [TEXT, "7"]
+    broken += [whole.replace("1}", ending) for ending in ("oops}", r'"\q}"}')]
     (inbox / "mixed.json").write_bytes("\n".join([whole, *broken, wrong_type]).encode() + b"\n\xff")
     score_folder(spark, detector, config)
     written = read_predictions(spark, config.output_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textlens.functions.json_records import PARSE_OPTIONS, RAW_FIELD, is_sound_json, with_raw_field
 from textlens.operators.text import add_tokens, is_long_enough
 from textlens.rules import TextRules
 
@@ -17,8 +18,12 @@ def decode(messages: DataFrame) -> DataFrame:
     Anything but a whole JSON object gives two nulls. A label that is not a 32-bit integer is null
     and leaves the text intact.
     """
-    body = F.from_json(F.col("msg_value").cast("string"), MESSAGE_SCHEMA)
-    return messages.select("*", F.inline_outer(F.array(body)))
+    value = F.col("msg_value").cast("string")
+    body = F.from_json(value, with_raw_field(MESSAGE_SCHEMA), PARSE_OPTIONS)
+    # Behind a generator, the value is parsed once rather than once per field and filter.
+    parsed = messages.select("*", F.inline_outer(F.array(body)))
+    fields = {name: F.when(is_sound_json(), F.col(name)) for name in ("text", "label")}
+    return parsed.withColumns(fields).drop(RAW_FIELD)
 
 
 def encode(predictions: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textlens.functions.json_records import PARSE_OPTIONS, RAW_FIELD, is_sound_json, with_raw_field
 from textlens.plans.partitioning import core_count, spread
 from textlens.sources.paths import is_file
 from textlens.sources.tables import SCHEMAS
@@ -22,11 +23,11 @@ def watch_json(
 ) -> DataFrame:
     """Stream the records of JSON-lines files as they arrive.
 
-    Missing and wrongly typed fields are null. So is the text of a malformed line, which scoring
-    then drops.
+    Missing and wrongly typed fields are null. Malformed lines are skipped.
     """
-    reader = spark.readStream.schema(SCHEMAS["incoming_texts"])
-    return reader.option("maxFilesPerTrigger", files_per_trigger).json(folder)
+    reader = spark.readStream.schema(with_raw_field(SCHEMAS["incoming_texts"]))
+    records = reader.options(**PARSE_OPTIONS, maxFilesPerTrigger=files_per_trigger).json(folder)
+    return records.filter(is_sound_json()).drop(RAW_FIELD)
 
 
 def watch_parquet(
