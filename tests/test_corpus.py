@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
-from textlens.jobs.prepare import PrepareConfig, prepare, prepare_features
+from textlens.jobs.prepare import PrepareConfig, RawLayout, prepare, prepare_features
 from textlens.models.feature_state import FeatureState
 from textlens.operators.corpus import REQUIRED_FIELDS, invalid_rows, melt, stack_corpora, valid_rows
 from textlens.operators.sampling import capped_sample, sample, split_name, split_papers
@@ -113,9 +113,10 @@ def test_preparing_again_replaces_an_unfinished_or_a_finished_corpus(spark, conf
     assert read_corpus_rules(spark, config.corpus_path) == config.rules
 
 
-def test_the_texts_of_one_large_file_are_cleaned_on_all_cores(spark, config, tmp_path):
-    (tmp_path / "raw" / "large.csv").write_text("original_abstract\n" + "aa bb cc\n" * 4000)
-    prepare(spark, config)
+@pytest.mark.parametrize("layout", [RawLayout.FILES, RawLayout.UNIFORM])
+def test_the_texts_of_one_large_file_are_cleaned_on_all_cores(spark, config, tmp_path, layout):
+    (tmp_path / "raw" / "journal.csv").write_text("original_abstract\n" + "aa bb cc\n" * 4000)
+    prepare(spark, replace(config, layout=layout))
     written = spark.read.parquet(config.corpus_path).groupBy("_metadata.file_path").count()
     n_cores = spark.sparkContext.defaultParallelism
     assert [n for _, n in rows_of(written)] == pytest.approx([4000 / n_cores] * n_cores, abs=3)

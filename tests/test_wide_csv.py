@@ -6,12 +6,19 @@ import io
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_rows, rows_of
 from textlens.labels import ABSTRACT_COLUMNS
 from textlens.sources.small import small_table
 from textlens.sources.tables import SCHEMAS
-from textlens.sources.wide_csv import parse_csv_files, read_csv_files, read_staged_csv, stage_csv
+from textlens.sources.wide_csv import (
+    parse_csv_files,
+    read_csv_files,
+    read_staged_csv,
+    read_uniform_csv,
+    stage_csv,
+)
 
 PIECES = [*'a ,"\\\n\r\t#\x00\x85\ufeff \u0628\U0001f600', "\r\n", '""', '","', "NA"]
 
@@ -98,6 +105,28 @@ def test_a_huge_cell_full_of_quotes_needs_no_deep_stack(spark):
     assert rows_of(parse(spark, text), "original_abstract") == [(cell,)]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_files_with_a_shared_header_are_read_by_column_name(spark, tmp_path, ending, quoting):
+    draw = random.Random(3)
+    records = [(random_cell(draw), index, random_cell(draw)) for index in range(1000)]
+    with (tmp_path / "journal.csv").open("w", encoding="utf-8-sig", newline="") as file:
+        writer = csv.writer(file, lineterminator=ending, quoting=quoting)
+        writer.writerows([("original_abstract", "paper_id", "title"), *records])
+    expected = [
+        (index, "journal", (text or "").replace(ending, "\n") or None, *[None] * 4)
+        for text, index, _ in records
+    ]
+    assert_rows(read_uniform_csv(spark, str(tmp_path)), expected)
+
+
+def test_a_file_that_breaks_the_shared_header_fails_the_read(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("original_abstract,jais_generated_abstract\na,b")
+    (tmp_path / "second.csv").write_text("jais_generated_abstract,original_abstract\nb,a")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_uniform_csv(spark, str(tmp_path)).collect()
+
+
 def test_a_folder_of_files_is_named_by_file(spark, tmp_path):
     (tmp_path / "first.csv").write_bytes(codecs.BOM_UTF8 + b'original_abstract\r\n"a\r\nb"\r\n')
     (tmp_path / "second.csv").write_bytes(b"paper_id,original_abstract\n3,c")

@@ -20,28 +20,35 @@ from textlens.session import observing_session
 from textlens.sources.corpus import read_corpus, write_corpus
 from textlens.sources.paths import replacing_own_output
 from textlens.sources.tables import SCHEMAS
-from textlens.sources.wide_csv import parse_csv_files, read_csv_files, read_staged_csv
+from textlens.sources.wide_csv import (
+    parse_csv_files,
+    read_csv_files,
+    read_staged_csv,
+    read_uniform_csv,
+)
 
 logger = logging.getLogger(__name__)
 
 
 class RawLayout(Enum):
-    """How the raw CSV lies at its path."""
+    """How the raw CSV lies at its path.
+
+    Attributes:
+        STAGED: A folder written by `stage_csv`.
+        UNIFORM: A folder of files of any size that share one header.
+        FILES: A folder of files with any headers, each small enough to be read as one value.
+        TABLE: A Parquet table that holds one such file per row.
+    """
 
     STAGED = "staged"
+    UNIFORM = "uniform"
     FILES = "files"
     TABLE = "table"
 
 
 @dataclass(frozen=True)
 class PrepareConfig:
-    """Where the preparation job reads and writes.
-
-    Attributes:
-        raw_path: A folder written by `stage_csv`, a folder of CSV files with any headers, or a
-            Parquet table of whole files, as `layout` says.
-        corpus_path: The Parquet table to overwrite with the processed corpus.
-    """
+    """The raw CSV to read, the Parquet corpus to overwrite, and the rules to clean by."""
 
     raw_path: str
     corpus_path: str
@@ -60,12 +67,16 @@ class PreparedCorpus:
     n_reloaded: int
 
 
-def _scan(spark: SparkSession, config: PrepareConfig) -> DataFrame:
-    if config.layout is RawLayout.STAGED:
-        return read_staged_csv(spark, config.raw_path)
-    if config.layout is RawLayout.FILES:
-        return read_csv_files(spark, config.raw_path)
-    return spark.read.schema(SCHEMAS["csv_exports"]).parquet(config.raw_path)
+def _read_file_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["csv_exports"]).parquet(path)
+
+
+_READERS = {
+    RawLayout.STAGED: read_staged_csv,
+    RawLayout.UNIFORM: read_uniform_csv,
+    RawLayout.FILES: read_csv_files,
+    RawLayout.TABLE: _read_file_table,
+}
 
 
 def _load_texts(spark: SparkSession, config: PrepareConfig) -> DataFrame:
@@ -74,8 +85,9 @@ def _load_texts(spark: SparkSession, config: PrepareConfig) -> DataFrame:
     A multi-line CSV file is read by one task, however large it is. Dealing its texts out keeps that
     task from also doing the far costlier cleaning. Sorted, they get the same ids on a rerun.
     """
-    scan = _scan(spark, config)
-    records = scan if config.layout is RawLayout.STAGED else parse_csv_files(spread(scan))
+    scan = _READERS[config.layout](spark, config.raw_path)
+    holds_whole_files = config.layout in (RawLayout.FILES, RawLayout.TABLE)
+    records = parse_csv_files(spread(scan)) if holds_whole_files else scan
     n_parts = max(scan.rdd.getNumPartitions(), core_count(spark))
     texts = melt(records, config.generated_columns)
     return texts.repartition(n_parts).sortWithinPartitions(*texts.columns)

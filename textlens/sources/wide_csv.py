@@ -1,8 +1,8 @@
 """Wide CSV files: one record per paper, with a human abstract and its generated versions.
 
-Staged files all have the header that this module writes, so Spark's CSV reader streams them at any
-size. Files from elsewhere each have a header of their own. Spark's reader would apply one header to
-all of them, so they are split with regular expressions instead, file by file.
+Files that share a header, as staged ones do, are streamed by Spark's CSV reader at any size. That
+reader applies one header to all files, so files with headers of their own are split with regular
+expressions instead, each as one value.
 """
 
 from __future__ import annotations
@@ -17,17 +17,17 @@ from textlens.sources.tables import SCHEMAS
 BYTE_ORDER_MARK = "\ufeff"
 STAGED_COLUMNS = ("paper_id", "source", *ABSTRACT_COLUMNS)
 
-# A fixed line separator keeps Spark from rewriting the line breaks inside cells. Left at its
-# default, `charToEscapeQuoteEscaping` would swallow a NUL character that stands before a quote.
+# Left at its default, `charToEscapeQuoteEscaping` swallows a NUL character before a quote.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A fixed line separator keeps Spark from rewriting the line breaks inside cells.
+_STAGED_DIALECT = {**_DIALECT, "lineSep": "\n"}
 
 # Possessive groups never backtrack, so a cell of any length takes linear time and no stack.
 _CELL = r'(?:"(?:[^"]+|"")*+")?+(?:[^,\r\n]+|\r(?!\n))*+'
@@ -47,20 +47,43 @@ def stage_csv(wide: DataFrame, folder: str) -> None:
         first, *others = STAGED_COLUMNS
         # Spark has no option for the mark, but every file starts with the first column's name.
         marked = wide.select(F.col(first).alias(BYTE_ORDER_MARK + first), *others)
-        marked.write.mode("append").options(**_DIALECT).csv(folder)
+        marked.write.mode("append").options(**_STAGED_DIALECT).csv(folder)
 
 
 def read_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read what `stage_csv` wrote. Cells come back exactly, except that empty ones are null."""
     reader = spark.read.schema(SCHEMAS["paper_abstracts"])
-    return reader.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder)
+    return reader.options(**_STAGED_DIALECT, multiLine=True, mode="FAILFAST").csv(folder)
+
+
+def _file_as_source() -> Column:
+    return F.regexp_replace("_metadata.file_name", r"\.csv$", "").alias("source")
+
+
+def _paper_id(cell: Column) -> Column:
+    return F.when(cell.rlike(r"\A[+-]?\d+\z"), cell.try_cast("long"))
+
+
+def read_uniform_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Read files of any size that all have the same header. A file's name is its source.
+
+    Columns are found by name, and a file with another header fails the job. In a file whose records
+    end in CRLF, a CRLF inside a cell is read as LF, which changes no token or style measure.
+    """
+    cells = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(folder)
+
+    def cell(name: str) -> Column:
+        return F.col(name) if name in cells.columns else F.lit(None).cast("string").alias(name)
+
+    paper_id = _paper_id(cell("paper_id")).alias("paper_id")
+    return cells.select(paper_id, _file_as_source(), *map(cell, ABSTRACT_COLUMNS))
 
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file in a folder, for `parse_csv_files`. A file's name is its source."""
     return spark.read.text(folder, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.regexp_replace("_metadata.file_name", r"\.csv$", "").alias("source"),
+        _file_as_source(),
         F.col("value").alias("csv_text"),
     )
 
@@ -94,10 +117,9 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
         )
         .filter(F.col("n") > 0)
     )
-    paper_id = F.col("paper_id")
     return (
         records.withColumn("cells", _raw_cells(F.col("record")))
         .withColumns({n: F.get("cells", (F.col("positions")[n] - 1).cast("int")) for n in names})
         .select("file_id", "source", *(_cell_value(F.col(name)).alias(name) for name in names))
-        .withColumn("paper_id", F.when(paper_id.rlike(r"\A[+-]?\d+\z"), paper_id.try_cast("long")))
+        .withColumn("paper_id", _paper_id(F.col("paper_id")))
     )
