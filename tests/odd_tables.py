@@ -132,7 +132,7 @@ class _Maker:
             (self.pick(1, 2, start), self.pick("big", ' a,"b" '), *cells[start : start + 5])
             for start in range(0, len(cells) - 4, 3)
         ]
-        return [*rows, rows[0], (9, "empty", None, None, None, None, None)]
+        return [*rows, rows[0], (8, "", *[STOCK_REPLY] * 5), (9, "no texts", *[None] * 5)]
 
     def csv_exports(self):
         buffer = io.StringIO()

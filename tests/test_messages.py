@@ -5,6 +5,8 @@ import json
 from tests.odd_tables import ODD_MESSAGES
 from tests.support import assert_rows, rows_of
 from textlens.operators.messages import decode, encode
+from textlens.operators.text import add_tokens
+from textlens.rules import TextRules
 from textlens.sources.small import small_table
 
 PREDICTIONS = "text string, label int, prediction double"
@@ -45,6 +47,20 @@ def test_messages_cut_off_or_damaged_at_any_byte(spark):
     assert_decoded_like_python(spark, [v for v in values if not has_trailing_content(v)])
 
 
+def test_hostile_messages_never_fail_the_job(spark):
+    values = [
+        b'{"text": "aa \xff\xc3 bb", "label": "x"}',
+        b'{"text": "\\ud800 alone", "text": 1, "label": []}',
+        b'{"label": 1e999999999, "text": ' + b"9" * 5000 + b"}",
+        b'{"label": ' + b"[" * 900 + b"]" * 900 + b"}",
+        b'{"text": ' + b"[" * 100_000,
+        '{"text": "aa"}'.encode("utf-16"),
+        b"{'text': 'aa'} trailing",
+    ]
+    messages = small_table(spark, [(value,) for value in values], "msg_value binary")
+    assert len(add_tokens(decode(messages), TextRules()).collect()) == len(values)
+
+
 def has_trailing_content(value):
     try:
         json.loads(value)

@@ -67,12 +67,17 @@ class PreparedCorpus:
     n_reloaded: int
 
 
+def _read_staged(spark: SparkSession, path: str) -> DataFrame:
+    # An empty source is valid, but comes back from CSV as a null.
+    return read_staged_csv(spark, path).fillna("", ["source"])
+
+
 def _read_file_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["csv_exports"]).parquet(path)
 
 
 _READERS = {
-    RawLayout.STAGED: read_staged_csv,
+    RawLayout.STAGED: _read_staged,
     RawLayout.UNIFORM: read_uniform_csv,
     RawLayout.FILES: read_csv_files,
     RawLayout.TABLE: _read_file_table,
