@@ -183,7 +183,7 @@ def writer_confusion(raw: DataFrame, rules: TextRules) -> DataFrame:
     score = F.first("log_prior") + F.sum(F.col("value") * F.col("log_weight"))
     best = F.min(F.struct(-F.col("score"), "candidate"))["candidate"]
     return (
-        state.nonzero_cells(raw.filter(~is_train), "doc_id", "model")
+        state.cells(raw.filter(~is_train), "doc_id", "model")
         .join(broadcast_if_small(parameters.withColumnRenamed("model", "candidate")), "slot")
         .groupBy("doc_id", "model", "candidate")
         .agg(score.alias("score"))

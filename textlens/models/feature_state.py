@@ -102,11 +102,14 @@ class FeatureState:
         )
         return scaler.transform(assembler.transform(raw)).drop("unscaled")
 
-    def nonzero_cells(self, raw: DataFrame, *keep: str) -> DataFrame:
-        """The same features in long form: one row per text and `slot` with a non-zero `value`."""
+    def cells(self, raw: DataFrame, *keep: str) -> DataFrame:
+        """The same features in long form, as `slot` and `value`. Every text has some rows."""
         value = F.col("value") * double_array(self.factors)[F.col("slot")]
-        cells = raw_cells(raw, self.rules, *keep).withColumn("value", value)
-        return cells.filter(F.col("value") != 0)
+        return raw_cells(raw, self.rules, *keep).withColumn("value", value)
+
+    def nonzero_cells(self, raw: DataFrame, *keep: str) -> DataFrame:
+        """The `cells` whose value is not zero."""
+        return self.cells(raw, *keep).filter(F.col("value") != 0)
 
     def to_document(self) -> dict[str, Any]:
         """The state as plain values."""
