@@ -40,6 +40,7 @@ _PREDICTION_COLUMNS = ("record_id", "text", "label", "prediction", "p_human", "p
 
 
 def _deliver(records: DataFrame, workspace: Workspace) -> None:
+    """Drop stored records into the watched folder as several JSON-lines files."""
     delivery = spread(records.select("record_id", "text", "label"))
     predictions.append_json_lines(delivery, workspace.incoming)
 
@@ -56,6 +57,7 @@ def _score_in_runs(inputs: Inputs, *runs: tuple[DataFrame | None, str]) -> DataF
 
 
 def _earlier_output(inputs: Inputs) -> str:
+    """Restore the archived predictions to a JSON folder like the one their stream left."""
     folder = f"{scratch_folder(inputs.spark)}/predictions"
     predictions.append_json_lines(inputs.table("sink_predictions"), folder)
     return folder
