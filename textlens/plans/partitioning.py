@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.sources.paths import resolve
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -30,20 +34,44 @@ def task_count(spark: SparkSession, n_rows: int, rows_per_task: tuple[int, int])
     return max(1, min(core_count(spark), n_rows // fewest), math.ceil(n_rows / most))
 
 
+def _row_groups(spark: SparkSession, file: str) -> int:
+    _, path = resolve(spark, unquote(file))
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
+
+
+def _busy_tasks(scan: DataFrame, enough: int) -> int:
+    """How many of a scan's tasks get rows, counted no further than `enough`.
+
+    Spark cuts a Parquet file by bytes, but only a piece in which a row group starts has any rows.
+    """
+    files = scan.inputFiles()
+    n_tasks = min(scan.rdd.getNumPartitions(), enough)
+    if 0 < len(files) < n_tasks and all(file.endswith(".parquet") for file in files):
+        return min(n_tasks, sum(_row_groups(scan.sparkSession, file) for file in files))
+    return n_tasks
+
+
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a small scan out over all cores by its first column. A large one is left unshuffled.
+    """Deal a scan that would leave half the cores idle out over all of them, by its first column.
 
-    Spark sizes its tasks by bytes, but tokenizing a megabyte takes far longer than reading it. A
-    stream has no size of its own, and goes by that of the table it is `sized_like`.
+    Tokenizing a megabyte takes far longer than reading it. A table with enough files or row groups
+    is left unshuffled. A stream has no size of its own, and goes by the table it is `sized_like`.
     """
     n_cores = core_count(rows.sparkSession)
-    n_tasks = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
+    n_tasks = _busy_tasks(rows if sized_like is None else sized_like, n_cores)
     return rows if 2 * n_tasks > n_cores else rows.repartition(n_cores, rows.columns[0])
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for a broadcast join if its row count allows; a larger one shuffles."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+def broadcast_if_small(stored: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Mark a stored table for a broadcast join if its row count allows; a larger one shuffles.
+
+    A row that is wide, or that holds an array, counts as `weight` rows.
+    """
+    size = stored.agg(F.sum(F.lit(weight))).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_ROWS else stored
 
 
 def merge_group() -> Column:
