@@ -86,19 +86,23 @@ def find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return found, places[found]
 
 
-def sorted_groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Group equal rows: one row of each group, in sorted order, and every row's group number.
+def sort_key(key: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """One integer per row that sorts as columns of integers from 0 up do.
 
-    Several columns must not be negative. They are packed into one integer as far as they fit, which
-    takes far fewer sorts than one per column.
+    Columns are packed together as far as they fit, which takes far fewer sorts than one for each.
     """
-    key = columns[0]
-    for column in columns[1:]:
+    for column in columns:
         if _span(key) * _span(column) >= 2**63:
             key = sorted_groups(key)[1]
         if _span(key) * _span(column) >= 2**63:
             column = sorted_groups(column)[1]
         key = key.astype(np.int64, copy=False) * _span(column) + column.astype(np.int64, copy=False)
+    return key
+
+
+def sorted_groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Group equal rows: one row of each group, in sorted order, and every row's group number."""
+    key = sort_key(*columns)
     order = np.argsort(key)
     opens = changes(key[order])
     numbers = np.empty(len(key), np.int64)
@@ -106,5 +110,10 @@ def sorted_groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[opens], numbers
 
 
+def group_sums(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The sum of the integers in each group that `sorted_groups` numbered."""
+    return np.bincount(groups, values).astype(np.int64)
+
+
 def _span(values: np.ndarray) -> int:
     return int(values.max(initial=0)) + 1

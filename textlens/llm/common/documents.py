@@ -14,6 +14,7 @@ from textlens.llm.common.texts import byte_lengths, slices
 
 # Small enough for a slice's working arrays to stay in the processor's cache.
 SLICE_BYTES = 512 * 1024
+KEY_FIELDS = ("no_id", "id", "text_hash")
 
 TextFunction = Callable[[pa.Array], tuple]
 

@@ -66,6 +66,17 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
+def byte_window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every `width` neighbouring bytes, built by doubling the width."""
+    covered, multiplier = min(width, 8), np.array([GOLDEN])
+    hashes = mix(eight_bytes_at(data) & LEADING_BYTES[covered])
+    while covered < width:
+        step, multiplier = min(covered, width - covered), mix(multiplier) | 1
+        hashes = hashes[:-step] * multiplier + hashes[step:]
+        covered += step
+    return hashes[: max(len(data) - width + 1, 0)]
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, with A-Z in lower case.

@@ -54,12 +54,12 @@ class Workspace:
             df.write.options(**TABLE_OPTIONS).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def store_bucketed(self, df: DataFrame, key: str) -> DataFrame:
-        """Like `store`, for large rows: a later join on `key` shuffles only its other side."""
+    def store_bucketed(self, df: DataFrame, key: str, **options: object) -> DataFrame:
+        """Like `store`, but a later join on `key` shuffles only its other side."""
         name = f"textlens_{uuid.uuid4().hex}"
         limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
         n_buckets = min(int(self.spark.conf.get(setting)) for setting in limits)
-        writer = df.write.options(**TABLE_OPTIONS, **LARGE_ROW_OPTIONS).bucketBy(n_buckets, key)
+        writer = df.write.options(**TABLE_OPTIONS, **options).bucketBy(n_buckets, key)
         with temporary_setting(self.spark, SHUFFLE_CLEANUP, "true"):
             writer.saveAsTable(name, format="parquet", path=f"{self._folder}/{name}")
         # The scan remembers the bucketing, so the catalog entry can go. The files stay.

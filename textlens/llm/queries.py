@@ -6,14 +6,21 @@ returns whole texts or lists; call the operator itself for those.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.llm.bpe import Tokenizer, decode, encode
+from textlens.llm.decontamination import find_contamination
 from textlens.llm.language_id import identify_languages, train_identifier
+from textlens.llm.language_model import score_documents, train_model
 from textlens.llm.line_dedup import dedup_lines
 from textlens.llm.minhash import near_duplicate_groups
 from textlens.llm.quality import judge_quality
 from textlens.llm.sharding import Ring, assign_shards
+from textlens.llm.substring_dedup import remove_repeated_passages
+from textlens.llm.toxicity import score_severity, train_severity
 from textlens.plans.partitioning import spread
 from textlens.sources.tables import table_path
 
@@ -24,6 +31,7 @@ SCHEMAS = {
 }
 N_FOLDS = 5
 N_SHARDS = 8
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +39,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def load_tokenizer(folder: str | None = None) -> Tokenizer:
+    """The multilingual tokenizer in a folder, by default the one that `TOKENIZER_DIR` names."""
+    return Tokenizer.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+
 def _documents(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *further))
 
@@ -40,6 +53,10 @@ def _in_fold(fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(fold)
 
 
+def _sha256_of_list(values: Column) -> Column:
+    return F.sha2(F.array_join(values, ","), 256)
+
+
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that an earlier line equals or nearly equals."""
     return dedup_lines(_documents(spark, data_dir))
@@ -66,6 +83,17 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir))
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when 50-byte strings of earlier documents are cut out."""
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's length and repetition measures, and whether the quality rules keep it."""
     return judge_quality(_documents(spark, data_dir)).drop("text")
@@ -76,3 +104,56 @@ def ppm_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir, "lang").withColumn("held_out", _in_fold(0))
     identifier = train_identifier(docs.filter("NOT held_out"))
     return identify_languages(docs, identifier).drop("text", "lang")
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity, by a model of the labelled documents.
+
+    The labels give three grades: 0 is not toxic, 1 is toxic, and 2 is toxic and of low quality too.
+    """
+    grade = F.col("toxic") * F.when(F.col("quality") == 0, 2).otherwise(1)
+    grades = read_table(spark, data_dir, "labels").withColumn("grade", grade)
+    docs = _documents(spark, data_dir)
+    return score_severity(docs, train_severity(docs, grades)).drop("text")
+
+
+def ngram_lm_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of all but the held-out fifth."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(1)
+    model = train_model(docs.filter(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's token count, and digests of its ids and of the bytes that they decode to."""
+    tokenizer, ids = load_tokenizer(tokenizer_dir), F.col("token_ids")
+    return encode(_documents(spark, data_dir), tokenizer).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        _sha256_of_list(ids.cast("array<string>")).alias("ids_sha256"),
+        F.sha2(decode(ids, tokenizer), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of benchmark items, and of which."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    items = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return find_contamination(_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        _sha256_of_list(items).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
