@@ -33,8 +33,8 @@ class Training:
     Attributes:
         max_examples: The most graded documents to learn from, drawn by a hash of their id.
         max_features: The most features in the model, those with the strongest evidence.
-        min_evidence: The least G statistic between a feature and a grade above the lowest. Chance
-            alone reaches 15 about once in 10,000 features.
+        min_evidence: The least G statistic between a feature and a threshold between grades.
+            Chance alone reaches 15 about once in 10,000 features.
         penalty: The strength of the L2 penalty.
     """
 
@@ -101,15 +101,19 @@ def _log_likelihood(n_raised: Column, n_all: Column) -> Column:
 
 
 def _telling_features(examples: DataFrame, counts: dict[int, int], training: Training) -> DataFrame:
-    """The features whose presence says most about whether a grade is above the lowest."""
-    lowest, n_all = min(counts), sum(counts.values())
-    n_raised = n_all - counts[lowest]
-    raised, present = F.count_if(F.col("grade") > lowest), F.count("*")
-    evidence = 2 * (
-        _log_likelihood(raised, present)
-        + _log_likelihood(n_raised - raised, n_all - present)
-        - _log_likelihood(F.lit(n_raised), F.lit(n_all))
-    )
+    """The features whose presence says most about which side of any threshold a grade is on."""
+    n_all, present = sum(counts.values()), F.count("*")
+
+    def g_statistic(grade: int) -> Column:
+        n_raised = sum(count for other, count in counts.items() if other > grade)
+        raised = F.count_if(F.col("grade") > grade)
+        return 2 * (
+            _log_likelihood(raised, present)
+            + _log_likelihood(n_raised - raised, n_all - present)
+            - _log_likelihood(F.lit(n_raised), F.lit(n_all))
+        )
+
+    evidence = F.array_max(F.array(*map(g_statistic, sorted(counts)[:-1])))
     return (
         examples.select("grade", F.explode("features").alias("feature"))
         .groupBy("feature")
