@@ -50,7 +50,8 @@ class Winnowing:
         gram = min(self.gram_words, width)
         counts = np.maximum(np.diff(offsets) - width + 1, 0)
         starts = ranges(offsets[:-1], counts)
-        least = sliding_minimum(window_hashes(hashes, gram).view(np.int64), width - gram + 1)[starts]
+        grams = window_hashes(hashes, gram).view(np.int64)
+        least = sliding_minimum(grams, width - gram + 1)[starts]
         opens = changes(least)
         opens[offsets_of(counts)[:-1][counts > 0]] = True
         first = np.flatnonzero(opens)
@@ -103,7 +104,7 @@ def _windows(text: str) -> Column:
 
 
 def _bit_filter(prints: DataFrame) -> np.ndarray:
-    """A bit set of bounded size that holds every fingerprint, and few others while there is room."""
+    """A bounded bit set that holds every fingerprint, and few others while there is room."""
     n_bytes = min(1 << (FILTER_BYTES_PER_PRINT * prints.count()).bit_length(), MAX_FILTER_BYTES)
     cells = np.zeros(max(n_bytes // 8, 1), np.int64)
     filled = (
@@ -134,16 +135,15 @@ def _leaks(keyed: DataFrame, benchmark: DataFrame, scheme: Winnowing) -> DataFra
 
         own = _fingerprints(scheme, widths, _bit_filter(test_prints)).alias("own")
         winnowed = workspace.store(keyed.select("key", own).select("key", "own.*"))
+        extended = F.posexplode(_windows("passage")).alias("at", "window")
+        span = F.expr("sequence(start + at, start + at + width - 1)")
         hits = (
             winnowed.select("key", F.inline("prints"))
             .join(broadcast_if_small(test_prints), "fingerprint", "left_semi")
-            .select("key", "start", "width", F.posexplode(_windows("passage")).alias("at", "window"))
+            .select("key", "start", "width", extended)
             .join(broadcast_if_small(test_windows, F.length("window") / 16 + 1), "window")
             .groupBy("key")
-            .agg(
-                F.collect_set(F.expr("sequence(start + at, start + at + width - 1)")).alias("spans"),
-                F.collect_set("item_id").alias("item_ids"),
-            )
+            .agg(F.collect_set(span).alias("spans"), F.collect_set("item_id").alias("item_ids"))
         )
         hit_words = F.array_distinct(F.flatten("spans"))
         return store(

@@ -99,7 +99,8 @@ def _full_sets(keyed: DataFrame, suspects: DataFrame, scheme: TensoredMinHash) -
 
     wanted = broadcast_if_small(suspects.select("key", "node"), WIDE_ROW)
     texts = keyed.join(wanted, "key").groupBy("node").agg(F.first("text").alias("text"))
-    return texts.select("node", per_text(as_lists, "hashes array<long>")["hashes"].alias("shingles"))
+    shingles = per_text(as_lists, "hashes array<long>")["hashes"]
+    return texts.select("node", shingles.alias("shingles"))
 
 
 def _table_members(suspects: DataFrame, contents: DataFrame, scheme: TensoredMinHash) -> DataFrame:

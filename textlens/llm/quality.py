@@ -122,7 +122,7 @@ DEFAULT_RULES: Mapping[str, Rule] = {**BASE_RULES, **STYLE_RULES}
 
 @dataclass(frozen=True)
 class Step:
-    """A rule's place in a cascade: its seconds on the sample, and the rows it is first to reject."""
+    """A rule in a cascade, its seconds on the sample, and the rows it is the first to reject."""
 
     name: str
     seconds: float
@@ -216,6 +216,5 @@ def judge_quality(
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | _is_repetitive(F.col("n_repeat_words"), n_words)
     kept = ~base_failed & first_rejection(_text(), rules, steps).isNull()
-    return with_results(
-        measured, {**{name: F.col(name) for name in measures}, "base_failed": base_failed, "kept": kept}
-    )
+    results = {name: F.col(name) for name in measures}
+    return with_results(measured, {**results, "base_failed": base_failed, "kept": kept})

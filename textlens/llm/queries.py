@@ -146,7 +146,7 @@ def bpe_round_trip(
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of benchmark items, and of which."""
+    """How many of each document's words lie in ten-word windows of which benchmark items."""
     benchmark = read_table(spark, data_dir, "benchmark")
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return find_contamination(_documents(spark, data_dir), benchmark).select(

@@ -84,7 +84,7 @@ def _describe(texts: pa.Array) -> tuple:
 
 
 def _examples(docs: DataFrame, graded: DataFrame) -> DataFrame:
-    """One `example` per family and grade, so that the rare words of a much-copied text count once."""
+    """One `example` per family and grade, so that a much-copied text counts once."""
     described = docs.select("doc_id", "text").join(broadcast_if_small(graded), "doc_id").select(
         "grade", per_text(_describe, "family long, features array<int>").alias("own")
     )
