@@ -9,8 +9,10 @@ most frequent word has just one row per block.
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,21 @@ from pyspark.sql import functions as F
 from textlens.llm.common.arrays import offsets_of
 from textlens.llm.common.blocks import Block, Blocks
 from textlens.llm.common.documents import keyed_texts
-from textlens.llm.common.texts import binary_column, bytes_and_offsets, list_column, slices
+from textlens.llm.common.texts import (
+    binary_column,
+    bytes_and_offsets,
+    distinct_values,
+    list_column,
+    slices,
+)
 from textlens.llm.common.workspace import Workspace, store
 from textlens.llm.pretokens import character_classes, split_pretokens
 
 BLOCK_BYTES = 32_000_000
 TOKENS_PER_SLICE = 500_000
+# Ids are joined back to this many parts of the corpus in turn, to save shuffle space.
+JOIN_PASSES = 2
+WORD_FIELDS = "block long, slot int, word binary"
 
 
 @dataclass(frozen=True)
@@ -43,10 +54,11 @@ class Tokenizer:
             pairs = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
 
-    def token_table(self) -> pa.Array:
-        """Each token's bytes in the row of its id; null where an id is unused."""
-        tokens = {rank: token for token, rank in self.ranks.items()}
-        return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+    def token_table(self) -> Column:
+        """A constant array with each token's bytes at the place of its id; null if unused."""
+        tokens = {rank: base64.b64encode(token).decode() for token, rank in self.ranks.items()}
+        as_json = json.dumps([tokens.get(rank) for rank in range(max(tokens) + 1)])
+        return F.from_json(F.lit(as_json), "array<binary>")
 
 
 def _word_ids(word: str, tokenizer: Tokenizer) -> Column:
@@ -69,13 +81,16 @@ def _word_blocks(docs: DataFrame, block_bytes: int) -> Blocks:
 
     def build(rows: pa.Table) -> Block:
         words, lengths = zip(*(split_pretokens(texts, classes) for texts in rows["text"].chunks))
-        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        spellings, offsets = bytes_and_offsets(coded.dictionary)
+        distinct, slots = distinct_values(pa.chunked_array(words))
+        # With the frequent words first and the rest alphabetical, slots and words compress best.
+        listed = pa.table({"rarity": -np.bincount(slots), "word": distinct})
+        order = pc.sort_indices(listed, [(name, "ascending") for name in listed.column_names])
+        spellings, offsets = bytes_and_offsets(distinct.take(order))
         return {
             "no_id": rows["no_id"].to_numpy(),
             "id": rows["id"].to_numpy(),
             "lengths": np.concatenate(lengths),
-            "slots": coded.indices.to_numpy(),
+            "slots": np.argsort(order).astype(np.int32)[slots],
             "spellings": spellings,
             "word_lengths": np.diff(offsets),
         }
@@ -106,35 +121,25 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = BLOCK_BYTES
     encoded one by one, so ids may be null or repeat. `block_bytes` only bounds a task's memory.
     """
     blocks = _word_blocks(docs, block_bytes)
-    words = blocks.rows(_explode_words, "block long, slot int, word binary")
+    words = blocks.rows(_explode_words, WORD_FIELDS).select("word").distinct()
     with Workspace(docs.sparkSession) as workspace:
-        lexicon = words.select("word").distinct().withColumn("ids", _word_ids("word", tokenizer))
-        encoded = store(words.join(workspace.store_bucketed(lexicon, "word"), "word").drop("word"))
+        lexicon = words.withColumn("ids", _word_ids("word", tokenizer))
+        lexicon = workspace.store_bucketed(lexicon, "word")
+        parts = [
+            store(part.rows(_explode_words, WORD_FIELDS).join(lexicon, "word").drop("word"))
+            for part in blocks.parts(JOIN_PASSES)
+        ]
+    encoded = reduce(DataFrame.union, parts)
     return blocks.meet(encoded, _reassemble, "doc_id long, token_ids array<int>")
 
 
 def decode(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
-    """The bytes that lists of ids stand for; none for a null list. An unknown id fails the job.
+    """The bytes that lists of ids stand for; null for a null list. An unknown id fails the job.
 
-    The ids are joined with the token-byte table where they lie. That table has a fixed size, so it
-    goes to every task, and ids are its row numbers, so the join keeps their order.
+    This is a map-side join with the token-byte table. That table has a fixed size, so every task
+    gets it, and it is indexed by id, so the tokens stay in order and nothing is shuffled.
     """
-    table = tokenizer.token_table()
-
-    def join_slice(lists: pa.Array) -> pa.Array:
-        pieces = table.take(lists.flatten())
-        if pieces.null_count:
-            raise ValueError("A token id is null or not in the tokenizer")
-        data, offsets = bytes_and_offsets(pieces)
-        return binary_column(data, offsets[offsets_of(_list_lengths(lists))])
-
-    @F.arrow_udf("binary")
-    def join(lists: pa.Array) -> pa.Array:
-        parts = slices(_list_lengths(lists), TOKENS_PER_SLICE)
-        return pa.concat_arrays([join_slice(lists[part]) for part in parts])
-
-    return join(token_ids)
-
-
-def _list_lengths(lists: pa.Array) -> np.ndarray:
-    return pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+    table = tokenizer.token_table().cast("array<string>")
+    unknown = F.raise_error("A token id is null or not in the tokenizer")
+    pieces = F.transform(token_ids, lambda token_id: F.coalesce(F.get(table, token_id), unknown))
+    return F.array_join(pieces, "").cast("binary")

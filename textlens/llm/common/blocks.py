@@ -8,7 +8,7 @@ that occurs all over the corpus thus costs its shard one entry per block.
 
 from __future__ import annotations
 
-import io
+import copy
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -28,7 +28,11 @@ from textlens.plans.partitioning import core_count
 Block = dict[str, np.ndarray]
 Columns = Sequence[np.ndarray]
 
-BLOCK_FIELDS = "block long, size long, arrays binary"
+MAX_SLICE = 1_000_000
+BLOCK_FIELDS = (
+    "block long, size long, "
+    "arrays array<struct<name string, dtype string, length long, planes binary>>"
+)
 PARCEL_FIELDS = "block long, shard long, size long, columns array<binary>"
 
 
@@ -36,59 +40,69 @@ def _arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, or each reused worker would stay as large as its largest task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _byte_planes(values: np.ndarray) -> np.ndarray:
     """All first bytes, then all second bytes and so on, which compress far better that way."""
     return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
 
 
-def _block_row(number: int, block: Block) -> list[list]:
-    stream = io.BytesIO()
-    np.save(stream, [(name, values.dtype.str) for name, values in block.items()])
-    for values in block.values():
-        np.save(stream, np.ascontiguousarray(_byte_planes(values)))
-    return [[number], [max(map(len, block.values()))], [stream.getvalue()]]
+def _pack(planes: np.ndarray, codec: pa.Codec) -> bytes:
+    return codec.compress(planes.tobytes(), asbytes=True)
 
 
-def _open_block(cell: pa.Scalar) -> Block:
-    stream, block = io.BytesIO(cell.as_py()), {}
-    for name, dtype in np.load(stream).tolist():
-        planes = np.load(stream)
-        block[name] = np.empty(planes.shape[1], dtype)
-        for target, plane in zip(_byte_planes(block[name]), planes):
-            target[:] = plane
-    return block
+def _unpack_into(planes: Sequence[np.ndarray], packed: bytes, codec: pa.Codec) -> None:
+    shape = len(planes), max(map(len, planes), default=0)
+    unpacked = np.frombuffer(codec.decompress(packed, math.prod(shape)), np.uint8).reshape(shape)
+    for plane, values in zip(planes, unpacked):
+        plane[:] = values
 
 
-def _pack_column(values: np.ndarray, codec: pa.Codec) -> bytes:
-    """Integers as one byte that says which byte planes are not all zero, and those planes."""
-    values = values.astype(np.int64, copy=False)
-    used = _byte_planes(np.bitwise_or.reduce(values, keepdims=True))[:, 0] > 0
-    planes = b"".join(plane.tobytes() for plane, keep in zip(_byte_planes(values), used) if keep)
-    return np.packbits(used).tobytes() + codec.compress(planes, asbytes=True)
+def _block_row(number: int, block: Block) -> list[list]:
+    _release_memory()
+    codec = pa.Codec("zstd", 1)
+    arrays = [
+        (name, values.dtype.str, len(values), _pack(_byte_planes(values), codec))
+        for name, values in block.items()
+    ]
+    return [[number], [max(map(len, block.values()))], [arrays]]
 
 
-def _unpack_column(packed: bytes, target: np.ndarray, codec: pa.Codec) -> None:
-    used = np.flatnonzero(np.unpackbits(np.uint8(packed[0])))
-    planes = np.frombuffer(codec.decompress(packed[1:], len(used) * len(target)), np.uint8)
-    for number, plane in zip(used, planes.reshape(len(used), len(target))):
-        _byte_planes(target)[number] = plane
+def _open_block(cell: pa.Scalar) -> Block:
+    _release_memory()
+    codec, block = pa.Codec("zstd"), {}
+    for array in cell.as_py():
+        block[array["name"]] = values = np.empty(array["length"], array["dtype"])
+        _unpack_into(_byte_planes(values), array["planes"], codec)
+    return block
 
 
 def _pack_parcels(columns: Columns, sizes: np.ndarray) -> list[list[bytes]]:
+    """Cut columns into parcels. In each, a column's first byte says which planes are not zero."""
     codec, bounds = pa.Codec("zstd", 1), offsets_of(sizes).tolist()
-    return [
-        [_pack_column(column[start:end], codec) for column in columns]
-        for start, end in zip(bounds, bounds[1:])
-    ]
+    parcels: list[list[bytes]] = [[] for _ in sizes]
+    for column in columns:
+        values = column.astype(np.int64, copy=False)
+        used = _byte_planes(np.bitwise_or.reduce(values, keepdims=True))[:, 0] > 0
+        header, planes = np.packbits(used).tobytes(), _byte_planes(values)[used]
+        for parcel, start, end in zip(parcels, bounds, bounds[1:]):
+            parcel.append(header + _pack(planes[:, start:end], codec))
+    return parcels
 
 
 def unpack(parcels: pa.Table) -> Columns:
     """The 64-bit integer columns of one or more parcels, one parcel after another."""
     codec, bounds = pa.Codec("zstd"), offsets_of(parcels["size"].to_numpy()).tolist()
     columns = np.zeros((len(parcels["columns"][0]), bounds[-1]), np.int64)
+    all_planes = list(map(_byte_planes, columns))
     for cell, start, end in zip(parcels["columns"], bounds, bounds[1:]):
-        for packed, column in zip(cell.as_py(), columns):
-            _unpack_column(packed, column[start:end], codec)
+        for packed, planes in zip(cell.as_py(), all_planes):
+            used = [planes[number, start:end] for number in range(8) if packed[0] << number & 128]
+            _unpack_into(used, packed[1:], codec)
     return columns
 
 
@@ -111,7 +125,7 @@ def regroup(
     held, total = [], 0
     for batch in filter(len, batches):
         own = sizes(batch)
-        for part in slices(own, limit // 8 + 1):
+        for part in slices(own, min(limit // 8 + 1, MAX_SLICE)):
             held.append(batch[part])
             total += (own[part] + 1).sum()
             if total >= limit:
@@ -133,6 +147,7 @@ def per_shard(
     def run(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
+        _release_memory()
         loads = regroup(batches, lambda batch: batch["size"].to_numpy(), max_entries)
         for columns in work(key[0].as_py(), loads):
             yield from pa.table(list(columns), schema=schema).to_batches()
@@ -184,6 +199,13 @@ class Blocks:
         """Enough shards for every core, and for none to get more than `per_shard` entries."""
         return max(core_count(self._table.sparkSession), math.ceil(self.size() / per_shard))
 
+    def parts(self, count: int) -> Iterator[Blocks]:
+        """Views that divide the blocks. Handled in turn, they need less shuffle space."""
+        for number in range(count):
+            part = copy.copy(self)
+            part._table = self._table.filter(F.pmod(F.xxhash64("block"), count) == number)
+            yield part
+
     def rows(self, make: Callable[[int, Block], Sequence], fields: str) -> DataFrame:
         """The columns that `make` derives from each block's number and arrays."""
         schema = _arrow_schema(fields)

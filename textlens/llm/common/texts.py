@@ -38,6 +38,15 @@ def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def distinct_values(values: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values in order of first appearance, and each value's place among them."""
+    # Arrow's own allocator would hold on to the hash table's memory, where NumPy cannot reuse it.
+    coded = pc.dictionary_encode(values, memory_pool=pa.system_memory_pool())
+    parts = coded.chunks if isinstance(coded, pa.ChunkedArray) else [coded]
+    places = np.concatenate([np.zeros(0, np.int32), *(part.indices.to_numpy() for part in parts)])
+    return parts[-1].dictionary if parts else pa.array([], values.type), places
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs whose sizes add up to about `limit`. A larger row stays whole."""
     cuts = np.flatnonzero(np.diff(offsets_of(sizes + 1)[:-1] // limit)) + 1
@@ -72,7 +81,8 @@ def byte_window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     hashes = mix(eight_bytes_at(data) & LEADING_BYTES[covered])
     while covered < width:
         step, multiplier = min(covered, width - covered), mix(multiplier) | 1
-        hashes = hashes[:-step] * multiplier + hashes[step:]
+        hashes[step:] += hashes[:-step] * multiplier
+        hashes = hashes[step:]
         covered += step
     return hashes[: max(len(data) - width + 1, 0)]
 

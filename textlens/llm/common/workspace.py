@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +12,17 @@ from textlens.plans.scratch import ROW_GROUP_BYTES, scratch_folder
 from textlens.session import temporary_setting
 from textlens.sources.paths import resolve
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
+# On its way to Python a batch is held several times over, outside the executor's heap.
+SHORT_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 TABLE_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": 1,
     "parquet.block.size": ROW_GROUP_BYTES,
 }
-# Rows of many megabytes are flushed one by one, and need neither dictionaries nor statistics.
+# Packed rows of many megabytes are flushed one by one, as they are.
 LARGE_ROW_OPTIONS = {
+    "compression": "none",
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
     "parquet.enable.dictionary": False,
@@ -47,10 +52,16 @@ class Workspace:
         file_system, path = resolve(self.spark, self._folder)
         file_system.delete(path, True)
 
+    @contextmanager
+    def _thrifty(self) -> Iterator[None]:
+        with temporary_setting(self.spark, *SHUFFLE_CLEANUP):
+            with temporary_setting(self.spark, *SHORT_BATCHES):
+                yield
+
     def store(self, df: DataFrame) -> DataFrame:
         """Compute a table once, and return a scan of it."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        with temporary_setting(self.spark, SHUFFLE_CLEANUP, "true"):
+        with self._thrifty():
             df.write.options(**TABLE_OPTIONS).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -59,8 +70,8 @@ class Workspace:
         name = f"textlens_{uuid.uuid4().hex}"
         limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
         n_buckets = min(int(self.spark.conf.get(setting)) for setting in limits)
-        writer = df.write.options(**TABLE_OPTIONS, **options).bucketBy(n_buckets, key)
-        with temporary_setting(self.spark, SHUFFLE_CLEANUP, "true"):
+        writer = df.write.options(**TABLE_OPTIONS | options).bucketBy(n_buckets, key)
+        with self._thrifty():
             writer.saveAsTable(name, format="parquet", path=f"{self._folder}/{name}")
         # The scan remembers the bucketing, so the catalog entry can go. The files stay.
         table = self.spark.table(name)
