@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.labels import GENERATED, HUMAN, LABELS, TRAIN
-from textlens.models.training_data import ROWS_PER_TRAIN_PARTITION, TrainingData
-from textlens.plans.partitioning import task_count
+from textlens.models.training_data import TrainingData
 from textlens.sources.small import small_table
 
 logger = logging.getLogger(__name__)
@@ -33,9 +32,6 @@ NAIVE_BAYES = "NaiveBayes"
 RANDOM_FOREST = "RandomForest"
 
 _MLLIB_OUTPUTS = ("rawPrediction", "probability", "prediction")
-
-# Below the first number, a task that sums gradients takes longer to schedule than to run.
-ROWS_PER_GRADIENT_TASK = (25_000, 250_000)
 ABSENT_LABEL_WEIGHT = 1e-12
 
 
@@ -45,16 +41,12 @@ class UnknownClassifierError(ValueError):
 
 @dataclass(frozen=True)
 class ClassifierKind:
-    """An MLlib estimator, its model class and its default parameters.
-
-    `rows_per_task` is the task size that suits an estimator of many passes. One that reads the rows
-    only once has none, and takes them as they lie.
-    """
+    """An MLlib estimator, its model class, its default parameters and how it takes its rows."""
 
     estimator: type[Estimator]
     model: type[Model]
     defaults: Mapping[str, Any]
-    rows_per_task: tuple[int, int] | None = None
+    train_rows: Callable[[TrainingData], DataFrame]
 
 
 CLASSIFIERS = {
@@ -62,15 +54,17 @@ CLASSIFIERS = {
         LogisticRegression,
         LogisticRegressionModel,
         {"maxIter": 30, "regParam": 0.01},
-        ROWS_PER_GRADIENT_TASK,
+        TrainingData.gradient_rows,
+    ),
+    NAIVE_BAYES: ClassifierKind(
+        NaiveBayes, NaiveBayesModel, {"smoothing": 1.0}, lambda data: data.vectors(TRAIN)
     ),
-    NAIVE_BAYES: ClassifierKind(NaiveBayes, NaiveBayesModel, {"smoothing": 1.0}),
     RANDOM_FOREST: ClassifierKind(
         RandomForestClassifier,
         RandomForestClassificationModel,
         # Cached node ids give the same trees without sending them to every task at every level.
         {"numTrees": 60, "maxDepth": 10, "seed": 42, "cacheNodeIds": True},
-        ROWS_PER_TRAIN_PARTITION,
+        TrainingData.forest_rows,
     ),
 }
 
@@ -142,14 +136,11 @@ def fit_classifier(
     kind = classifier_kind(name)
     estimator = kind.estimator(**{**kind.defaults, **(params or {})})
     started = time.perf_counter()
-    if not all(data.counts[TRAIN, label] for label in LABELS):
+    if data.has_both_labels:
+        model = estimator.fit(kind.train_rows(data))
+    else:
         logger.warning("The train rows lack a label, so %s will score all texts alike", name)
         model = _fit_label_shares(estimator, data)
-    elif kind.rows_per_task is None:
-        model = estimator.fit(data.vectors(TRAIN))
-    else:
-        n_tasks = task_count(data.spark, data.size(TRAIN), kind.rows_per_task)
-        model = estimator.fit(data.train_rows().coalesce(n_tasks))
     seconds = time.perf_counter() - started
     _drop_training_summary(model, data.spark)
     logger.info("Fitted %s on %d rows in %.2f s", name, data.size(TRAIN), seconds)

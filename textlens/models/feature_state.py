@@ -45,11 +45,12 @@ def fit_slot_factors(raw: DataFrame, rules: TextRules) -> DataFrame:
     """One row for every `slot`, used or not, with the `n_docs` that hold it and its `factor`."""
     every_slot = raw.sparkSession.range(rules.n_features, numPartitions=1)
     every_slot = every_slot.select(F.col("id").cast("int").alias("slot"))
+    style_value = F.when(F.col("slot") >= rules.hash_slots, F.col("value"))
     statistics = (
         raw_cells(raw, rules)
         .unionByName(every_slot, allowMissingColumns=True)
         .groupBy("slot")
-        .agg(F.count("value").alias("n_docs"), deviation(F.col("value")).alias("spread"))
+        .agg(F.count("value").alias("n_docs"), deviation(style_value).alias("spread"))
     )
     # This window spans one row per slot, whatever the size of the corpus.
     n_texts = text_count(F.col("n_docs"), rules).over(Window.partitionBy())
@@ -72,7 +73,10 @@ class FeatureState:
     def fit(cls, raw: DataFrame, rules: TextRules) -> FeatureState:
         """Fit the factors on a table of raw features."""
         rows = fit_slot_factors(raw, rules).select("slot", "factor").collect()
-        return cls(rules, tuple(factor for _, factor in sorted(rows)))
+        factors = [factor for _, factor in sorted(rows)]
+        # A deviation's last digits depend on the order of summing, and could tip a forest's split.
+        style = (float(f"{factor:.12g}") for factor in factors[rules.hash_slots :])
+        return cls(rules, (*factors[: rules.hash_slots], *style))
 
     @classmethod
     def from_pipeline(cls, pipeline: PipelineModel, rules: TextRules) -> FeatureState:

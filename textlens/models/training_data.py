@@ -16,7 +16,9 @@ from textlens.plans.scratch import pin
 from textlens.rules import TextRules
 
 # MLlib holds a forest's rows densely, at four bytes per slot, so partitions must stay short.
-ROWS_PER_TRAIN_PARTITION = (500, 20_000)
+ROWS_PER_FOREST_PARTITION = (500, 20_000)
+# Below the first number, a task that sums gradients takes longer to schedule than to run.
+ROWS_PER_GRADIENT_TASK = (25_000, 250_000)
 
 
 class TrainingData:
@@ -25,24 +27,41 @@ class TrainingData:
     `counts` holds the number of rows by split and label.
     """
 
-    def __init__(self, raw: DataFrame, state: FeatureState, counts: Counter[tuple[str, int]]):
+    def __init__(
+        self,
+        raw: DataFrame,
+        state: FeatureState,
+        counts: Counter[tuple[str, int]],
+        max_train_rows: int | None = None,
+    ):
         self.raw = raw
         self.state = state
         self.counts = counts
-        self._train_rows: DataFrame | None = None
-        self._train_rows_lock = Lock()
+        self.max_train_rows = max_train_rows
+        self._forest_rows: DataFrame | None = None
+        self._forest_rows_lock = Lock()
 
     @classmethod
-    def build(cls, corpus: DataFrame, rules: TextRules, fit_on_all: bool = False) -> TrainingData:
+    def build(
+        cls,
+        corpus: DataFrame,
+        rules: TextRules,
+        fit_on_all: bool = False,
+        max_train_rows: int | None = None,
+    ) -> TrainingData:
         """Featurize a clean corpus that has a `split` column.
 
         The factors are fitted on the train rows. With `fit_on_all` they are fitted on every row,
         which lets held-out texts, though not their labels, influence the features.
+
+        A forest holds about 16 KB per row. With `max_train_rows` it learns from about that many,
+        drawn by a hash of their id. The other classifiers always learn from all.
         """
         raw = store_raw_features(corpus, rules, "doc_id", "split", "label")
         state = FeatureState.fit(raw if fit_on_all else raw.filter(F.col("split") == TRAIN), rules)
         sizes = raw.groupBy("split", "label").count().collect()
-        return cls(raw, state, Counter({(split, label): n for split, label, n in sizes}))
+        counts = Counter({(split, label): n for split, label, n in sizes})
+        return cls(raw, state, counts, max_train_rows)
 
     @property
     def spark(self) -> SparkSession:
@@ -53,6 +72,11 @@ class TrainingData:
         """The number of rows in a split."""
         return sum(self.counts[split, label] for label in LABELS)
 
+    @property
+    def has_both_labels(self) -> bool:
+        """Whether the train rows hold human and generated texts. If not, a fit learns nothing."""
+        return all(self.counts[TRAIN, label] for label in LABELS)
+
     def raw_rows(self, *splits: str) -> DataFrame:
         """The raw features of the given splits."""
         return self.raw.filter(F.col("split").isin(*splits))
@@ -62,20 +86,27 @@ class TrainingData:
         scaled = self.state.add_vectors(self.raw_rows(*splits))
         return scaled.select("doc_id", "split", "label", "features")
 
-    def train_rows(self) -> DataFrame:
+    def forest_rows(self) -> DataFrame:
         """The train vectors, built once however many fits ask for them at the same time.
 
         A forest's bootstrap draws follow row positions. Laid out by id and checkpointed, the rows
         keep their positions across reruns and when a lost partition is read again.
         """
-        with self._train_rows_lock:
-            if self._train_rows is None:
-                n_tasks = task_count(self.spark, self.size(TRAIN), ROWS_PER_TRAIN_PARTITION)
-                raw = self.raw_rows(TRAIN).repartition(n_tasks, "doc_id")
+        with self._forest_rows_lock:
+            if self._forest_rows is None:
+                raw, n_rows = self.raw_rows(TRAIN), self.size(TRAIN)
+                if self.max_train_rows is not None and n_rows > self.max_train_rows:
+                    raw = raw.filter(F.pmod(F.xxhash64("doc_id"), n_rows) < self.max_train_rows)
+                    n_rows = self.max_train_rows
+                raw = raw.repartition(task_count(n_rows, ROWS_PER_FOREST_PARTITION), "doc_id")
                 vectors = self.state.add_vectors(raw.sortWithinPartitions("doc_id"))
-                self._train_rows = pin(vectors.select("label", "features"))
-            return self._train_rows
+                self._forest_rows = pin(vectors.select("label", "features"))
+            return self._forest_rows
+
+    def gradient_rows(self) -> DataFrame:
+        """The train vectors where they lie, in tasks that are worth scheduling for every pass."""
+        return self.vectors(TRAIN).coalesce(task_count(self.size(TRAIN), ROWS_PER_GRADIENT_TASK))
 
     def with_state(self, state: FeatureState) -> TrainingData:
         """The same rows, scaled by another state."""
-        return TrainingData(self.raw, state, self.counts)
+        return TrainingData(self.raw, state, self.counts, self.max_train_rows)

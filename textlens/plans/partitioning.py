@@ -19,6 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_BROADCAST_ROWS = 1_000_000
+PREFERRED_TASKS = 8
 TASKS_PER_MERGE = 1024
 MAX_CONCURRENT_JOBS = 4
 
@@ -28,10 +29,13 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def task_count(spark: SparkSession, n_rows: int, rows_per_task: tuple[int, int]) -> int:
-    """One task per core, unless that would put a task's rows outside the given range."""
+def task_count(n_rows: int, rows_per_task: tuple[int, int]) -> int:
+    """`PREFERRED_TASKS`, unless that would put a task's rows outside the given range.
+
+    The size of the cluster plays no part, so work that follows this layout is the same anywhere.
+    """
     fewest, most = rows_per_task
-    return max(1, min(core_count(spark), n_rows // fewest), math.ceil(n_rows / most))
+    return max(1, min(PREFERRED_TASKS, n_rows // fewest), math.ceil(n_rows / most))
 
 
 def _row_groups(spark: SparkSession, file: str) -> int:
