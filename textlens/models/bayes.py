@@ -5,25 +5,31 @@ those sums are known for each group of texts, the fit that leaves any one group
 a table of one row per group and slot. Five folds, or fifty writers, then cost one pass to fit and
 one to score, where refitting would cost three passes each.
 
-The weights stay a table and are joined to the texts' features. They are broadcast for up to about
-240 groups and joined by shuffle beyond that, so the number of groups needs no limit.
+Texts are scored where they lie, against weights that are built into the plan. A pass takes a
+bounded number of models, so groups need no limit, and no feature is ever joined or shuffled.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from textlens.functions.metrics import accuracy, n_labelled, outcome_counts, rounded, weighted_f1
 from textlens.functions.moments import deviation_from_sums
-from textlens.functions.vectors import double_array
+from textlens.functions.vectors import array_sum, double_array
 from textlens.labels import GENERATED, HUMAN, TRAIN
 from textlens.models.feature_state import FeatureState, slot_factor, text_count
-from textlens.operators.features import raw_cells
-from textlens.plans.partitioning import broadcast_if_small
+from textlens.operators.features import raw_cells, raw_entries
 from textlens.plans.scratch import materialize
 from textlens.rules import TextRules
 
+# About a megabyte of weights.
+MODELS_PER_PASS = 32
+
 
 def _slot_sums(cells: DataFrame, groups: DataFrame, rules: TextRules, **sums: Column) -> DataFrame:
     """Aggregate cells for each of the groups and every slot, with nulls where there are none."""
@@ -117,24 +123,50 @@ def fit_leaving_each_out(raw: DataFrame, groups: DataFrame, rules: TextRules) ->
     )
 
 
-def _outcomes_per_fit(cells: DataFrame, fits: DataFrame, is_tested: Column) -> DataFrame:
+def _model_passes(weights: DataFrame, *keys: str) -> Iterator[Column]:
+    """Linear models as constants, about `MODELS_PER_PASS` at a time.
+
+    `weights` has a `bias` and a `weight` for every key and `slot`. Each constant is an array of
+    structs with the keys, the bias and the `weights` in slot order.
+    """
+    in_slot_order = F.sort_array(F.collect_list(F.struct("slot", "weight")))["weight"]
+    models = weights.groupBy(*keys).agg(F.min("bias").alias("bias"), in_slot_order.alias("weights"))
+    n_passes = max(math.ceil(weights.filter(F.col("slot") == 0).count() / MODELS_PER_PASS), 1)
+    for number in range(n_passes):
+        own = models.filter(F.pmod(F.xxhash64(*keys), n_passes) == number)
+        listed = own.agg(F.collect_list(F.struct(*models.columns)).alias("models"))
+        (as_json,) = listed.select(F.to_json("models")).first()
+        yield F.from_json(F.lit(as_json), listed.schema["models"].dataType)
+
+
+def _score(model: Column, rules: TextRules) -> Column:
+    terms = F.transform(raw_entries(rules), lambda at: at["value"] * model["weights"][at["slot"]])
+    return model["bias"] + array_sum(terms)
+
+
+def _outcomes_per_fit(
+    raw: DataFrame, fits: DataFrame, rules: TextRules, is_tested: Callable[[Column], Column]
+) -> DataFrame:
     """Predict each text with the fits that `is_tested` pairs it with, and count the outcomes."""
-    log_odds = F.first("bias") + F.sum(F.col("value") * F.col("weight"))
-    return (
-        cells.join(broadcast_if_small(fits), "slot")
-        .filter(is_tested)
-        .groupBy("left_out", "n_train", "doc_id", "label")
-        .agg((log_odds > 0).cast("int").alias("prediction"))
-        .groupBy("left_out", "n_train")
+
+    def predict(fit: Column) -> Column:
+        prediction = (_score(fit, rules) > 0).cast("int").alias("prediction")
+        return F.struct(*(fit[key].alias(key) for key in keys), prediction)
+
+    keys = ("left_out", "n_train")
+    outcomes = (
+        raw.select("label", F.inline(F.transform(F.filter(models, is_tested), predict)))
+        .groupBy(*keys)
         .agg(*outcome_counts())
+        for models in _model_passes(fits, *keys)
     )
+    return reduce(DataFrame.union, map(materialize, outcomes))
 
 
 def cross_validate(raw: DataFrame, rules: TextRules) -> DataFrame:
     """Accuracy and F1 on each `fold`, with factors and model fitted on the other folds alone."""
     fits = fit_leaving_each_out(raw, raw.select("fold"), rules)
-    cells = raw_cells(raw, rules, "doc_id", "fold", "label")
-    return _outcomes_per_fit(cells, fits, F.col("fold") == F.col("left_out")).select(
+    return _outcomes_per_fit(raw, fits, rules, lambda fit: fit["left_out"] == F.col("fold")).select(
         F.col("left_out").alias("fold"),
         "n_train",
         n_labelled().alias("n_rows"),
@@ -150,10 +182,11 @@ def recall_on_unseen_writers(raw: DataFrame, rules: TextRules) -> DataFrame:
     """
     is_train = F.col("split") == TRAIN
     fits = fit_leaving_each_out(raw.filter(is_train), raw.select("model"), rules)
-    cells = raw_cells(raw.filter(~is_train), rules, "doc_id", "model", "label")
-    is_tested = (F.col("label") == HUMAN) | (F.col("model") == F.col("left_out"))
-    outcomes = _outcomes_per_fit(cells, fits, is_tested)
 
+    def is_tested(fit: Column) -> Column:
+        return (F.col("label") == HUMAN) | (F.col("model") == fit["left_out"])
+
+    outcomes = _outcomes_per_fit(raw.filter(~is_train), fits, rules, is_tested)
     generators = raw.filter(F.col("label") == GENERATED).select(F.col("model").alias("left_out"))
     n_unseen = F.col("n_caught") + F.col("n_missed")
     n_human = F.col("n_false_alarms") + F.col("n_cleared")
@@ -178,18 +211,25 @@ def writer_confusion(raw: DataFrame, rules: TextRules) -> DataFrame:
     """
     is_train = F.col("split") == TRAIN
     state = FeatureState.fit(raw.filter(is_train), rules)
-    parameters = materialize(fit_parameters(raw.filter(is_train), state, "model"))
+    weights = fit_parameters(raw.filter(is_train), state, "model").select(
+        F.col("model").alias("candidate"),
+        F.col("log_prior").alias("bias"),
+        "slot",
+        (F.col("log_weight") * double_array(state.factors)[F.col("slot")]).alias("weight"),
+    )
+
+    def rank(writer: Column) -> Column:
+        return F.struct((-_score(writer, rules)).alias("cost"), writer["candidate"].alias("name"))
 
-    score = F.first("log_prior") + F.sum(F.col("value") * F.col("log_weight"))
-    best = F.min(F.struct(-F.col("score"), "candidate"))["candidate"]
+    texts = raw.filter(~is_train)
+    for number, writers in enumerate(_model_passes(materialize(weights), "candidate")):
+        best = F.array_min(F.transform(writers, rank))
+        if number > 0:
+            texts, best = materialize(texts), F.least("best", best)
+        texts = texts.withColumn("best", best)
     return (
-        state.cells(raw.filter(~is_train), "doc_id", "model")
-        .join(broadcast_if_small(parameters.withColumnRenamed("model", "candidate")), "slot")
-        .groupBy("doc_id", "model", "candidate")
-        .agg(score.alias("score"))
-        .groupBy("doc_id", "model")
-        .agg(best.alias("predicted_model"))
-        .groupBy("model", "predicted_model")
+        texts.groupBy("model", F.col("best.name").alias("predicted_model"))
         .agg(F.count("*").alias("n_docs"))
+        .dropna(subset="predicted_model")
         .withColumn("share", F.col("n_docs") / F.sum("n_docs").over(Window.partitionBy("model")))
     )
