@@ -3,16 +3,21 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, rows_of, sql_for
-from textlens.plans import partitioning
+from textlens.models import bayes
+from textlens.operators import profile
+from textlens.plans import ordering, partitioning
 from textlens.plans.ordering import running_totals, with_value_range
 from textlens.plans.partitioning import spread, task_count
 from textlens.plans.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from textlens.queries import catalog
+from textlens.sources.tables import SCHEMAS, table_path
 
 QUERIES = catalog()
 
@@ -38,6 +43,15 @@ def as_if_large(spark):
     return session_with(spark, settings)
 
 
+@pytest.fixture(scope="module")
+def split_dir(sample_dir, tmp_path_factory):
+    """The sample tables in many row groups, as large tables are."""
+    folder = tmp_path_factory.mktemp("split")
+    for name in SCHEMAS:
+        pq.write_table(pq.read_table(table_path(sample_dir, name)), table_path(folder, name), 100)
+    return str(folder)
+
+
 @pytest.mark.parametrize(
     ("name", "n_shuffles"),
     [
@@ -58,8 +72,8 @@ def as_if_large(spark):
         ("approx_frequent_bigrams", 2),
     ],
 )
-def test_texts_are_tokenized_once_where_they_are_read(as_if_large, sample_dir, name, n_shuffles):
-    plan = plan_of(QUERIES[name](as_if_large, sample_dir))
+def test_texts_are_tokenized_once_where_they_are_read(as_if_large, split_dir, name, n_shuffles):
+    plan = plan_of(QUERIES[name](as_if_large, split_dir))
     assert (plan.count("translate("), plan.count("regexp_extract_all(")) == (1, 1)
     assert plan.count("Exchange") == n_shuffles
     assert "Exchange" not in plan[plan.index("regexp_extract_all(") :]
@@ -88,9 +102,37 @@ def test_joins_give_the_same_rows_without_broadcasts(as_if_large, odd_dir, monke
     assert_matches_sql(result.toArrow(), sql_for(QUERIES[name]), odd_dir)
 
 
-def test_small_weights_are_broadcast_so_that_features_stay_put(as_if_large, odd_dir):
-    plan = plan_of(QUERIES["attribute_generator"](as_if_large, odd_dir))
-    assert "BroadcastHashJoin" in plan and "hashpartitioning(slot" not in plan
+@pytest.fixture
+def stored_tables(monkeypatch):
+    """Every table that a query stores on its way."""
+    stored = []
+    for module in (bayes, ordering, profile):
+        monkeypatch.setattr(module, "materialize", lambda df: stored.append(df) or materialize(df))
+    return stored
+
+
+@pytest.mark.parametrize(
+    "name", ["cross_validate_naive_bayes", "unseen_generator_recall", "attribute_generator"]
+)
+def test_naive_bayes_scores_texts_where_they_lie(as_if_large, odd_dir, stored_tables, name):
+    result = QUERIES[name](as_if_large, odd_dir)
+    plan = plan_of(result if name == "attribute_generator" else stored_tables[-1])
+    assert "term_counts" in plan
+    assert not re.search(r"Join|hashpartitioning\([^)]*(slot|doc_id)", plan)
+
+
+def test_drift_stores_only_aggregates(spark, odd_dir, stored_tables):
+    QUERIES["incoming_style_drift"](spark, odd_dir)
+    assert [("count" in df.columns, "tokens" in df.columns) for df in stored_tables] == [
+        (True, False)
+    ] * 2
+
+
+def test_quartiles_count_texts_in_a_plain_hash_table(spark, odd_dir, stored_tables):
+    result = QUERIES["approx_style_quantiles"](spark, odd_dir)
+    (counts,) = stored_tables
+    assert not re.search("Sort|ObjectHashAggregate", plan_of(counts))
+    assert "regexp_extract_all" not in plan_of(result)
 
 
 def test_value_ranges_are_even_however_the_values_crowd(spark):
@@ -114,7 +156,17 @@ def test_only_small_scans_are_spread(spark):
     large = spark.range(100, numPartitions=n_cores)
     assert spread(large) is large
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == n_cores
-    assert [task_count(spark, n, (10, 1000)) for n in (0, 25, 1000, 10**6)] == [1, 2, n_cores, 1000]
+    assert [task_count(n, (10, 1000)) for n in (0, 25, 1000, 10**6)] == [1, 2, 8, 1000]
+
+
+@pytest.mark.parametrize(("row_group_size", "is_shuffled"), [(60_000, True), (5_000, False)])
+def test_a_large_file_uses_every_core(spark, tmp_path, row_group_size, is_shuffled):
+    table = pa.table({"id": range(60_000), "text": [f"{n:0300}" for n in range(60_000)]})
+    path = f"{tmp_path}/large table.parquet"
+    pq.write_table(table, path, row_group_size, compression="none", use_dictionary=False)
+    rows = spread(spark.read.parquet(path))
+    n_busy = rows.select(F.spark_partition_id()).distinct().count()
+    assert (n_busy, "Exchange" in plan_of(rows)) == (partitioning.core_count(spark), is_shuffled)
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import pairwise_auc, run_sql
 from textlens.operators import sketches
+from textlens.operators.distributions import nearest_rank_quartiles
 from textlens.operators.text import explode_tokens
 from textlens.plans import partitioning
 from textlens.queries import evaluation, profile, profile_sql, text, text_sql
@@ -83,12 +84,10 @@ def test_style_quartiles(spark, data_dir):
             assert estimate in values[max(first, 1) - 1 : last]
 
 
-def test_quartiles_of_a_group_that_overfills_its_sketches(spark, monkeypatch):
-    monkeypatch.setattr(partitioning, "TASKS_PER_MERGE", 2)
+def test_quartiles_of_one_large_group(spark):
     values = spark.range(400_000, numPartitions=7).withColumn("source", F.lit("hot"))
-    row = sketches.estimate_quartiles(values, ["source"], ["id"]).first()
-    assert (row.n_docs, row.min_value, row.max_value) == (400_000, 0, 399_999)
-    assert (row.q25, row.q50, row.q75) == pytest.approx((100_000, 200_000, 300_000), abs=4_000)
+    row = nearest_rank_quartiles(values, ["source"], ["id"]).first()
+    assert row[2:] == (400_000, 0, 99_999, 199_999, 299_999, 399_999)
 
 
 def test_auc(spark, data_dir):

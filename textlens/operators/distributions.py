@@ -98,3 +98,29 @@ def describe(df: DataFrame, measures: Sequence[str], group: str = "label") -> Da
             highest.alias("max_value"),
         )
     )
+
+
+def nearest_rank_quartiles(
+    df: DataFrame, keys: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Each group's count, extremes and quartiles of the measures, all values that occur.
+
+    However many groups there are, the rows are only counted in a hash table, and never sorted.
+    """
+    groups = [*keys, "measure"]
+    counts = count_docs(measure_values(df, keys, measures), *groups, "value")
+
+    def quantile(share: float) -> Column:
+        is_reached = F.col("n_docs_so_far") >= share * F.col("n_docs_total")
+        return F.min(F.when(is_reached, F.col("value")))
+
+    return (
+        running_totals(counts, groups, "value", ["n_docs"])
+        .groupBy(*groups)
+        .agg(
+            F.sum("n_docs").alias("n_docs"),
+            F.min("value").alias("min_value"),
+            *(quantile(share).alias(name) for name, share in QUARTILES.items()),
+            F.max("value").alias("max_value"),
+        )
+    )

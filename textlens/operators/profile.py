@@ -109,6 +109,19 @@ def _utc_date(timestamp: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / MICROSECONDS_PER_DAY))
 
 
+def _token_census(texts: DataFrame, *keys: str) -> DataFrame:
+    """Store, from one pass, each token's `count` by the keys.
+
+    Every text also holds one null token, whose row so counts the texts. That row has the mean and
+    the deviation of each style measure.
+    """
+    token = F.explode(F.array_append("tokens", F.lit(None).cast("string"))).alias("token")
+    once = {name: F.when(F.isnull("token"), F.col(name)) for name in STYLE_FEATURES}
+    moments = (F.array(F.avg(value), deviation(value)).alias(name) for name, value in once.items())
+    tokens = texts.select(*keys, *STYLE_FEATURES, token)
+    return materialize(tokens.groupBy(*keys, "token").agg(F.count("*").alias("count"), *moments))
+
+
 def daily_drift(incoming: DataFrame, corpus: DataFrame) -> DataFrame:
     """How far each UTC day's incoming texts stray from a corpus. Both come tokenized and measured.
 
@@ -116,30 +129,24 @@ def daily_drift(incoming: DataFrame, corpus: DataFrame) -> DataFrame:
     the share of the day's tokens that the corpus never uses. A rise in either suggests a new kind
     of writer, and that the detector is due for retraining.
     """
-    corpus = materialize(corpus.select("tokens", *STYLE_FEATURES))
-    sent_on = _utc_date(F.col("sent_at")).alias("sent_on")
-    incoming = materialize(incoming.select(sent_on, "tokens", *STYLE_FEATURES))
-
-    moments = (F.array(F.avg(name), deviation(F.col(name))).alias(name) for name in STYLE_FEATURES)
-    norms = corpus.agg(*moments).first()
+    usual = _token_census(corpus)
+    daily = _token_census(incoming.withColumn("sent_on", _utc_date(F.col("sent_at"))), "sent_on")
+    norms = usual.filter(F.isnull("token")).first() or dict.fromkeys(STYLE_FEATURES, (0.0, 0.0))
 
     def shift(measure: str) -> Column:
-        mean, spread = (F.lit(value).cast("double") for value in norms[measure])
-        return F.try_divide(F.avg(measure) - mean, spread).alias(_SHIFT_NAMES[measure])
+        mean, spread = map(F.lit, norms[measure])
+        return F.try_divide(F.col(measure)[0] - mean, spread).alias(_SHIFT_NAMES[measure])
 
-    days = incoming.groupBy("sent_on").agg(
-        F.count("*").alias("n_records"), *(shift(measure) for measure in STYLE_FEATURES)
+    days = daily.filter(F.isnull("token")).select(
+        "sent_on", F.col("count").alias("n_records"), *map(shift, STYLE_FEATURES)
     )
 
     # Counting before the join leaves a token one row per day, however common it is.
-    known = corpus.select(F.explode("tokens").alias("token"), F.lit(True).alias("known")).distinct()
     n_unseen = F.sum(F.when(F.col("known"), 0).otherwise(F.col("count")))
     novelty = (
-        incoming.select(F.col("sent_on").alias("day"), F.explode("tokens").alias("token"))
-        .groupBy("day", "token")
-        .count()
-        .join(known, "token", "left")
-        .groupBy("day")
+        daily.filter(F.isnotnull("token"))
+        .join(usual.select("token", F.lit(True).alias("known")), "token", "left")
+        .groupBy(F.col("sent_on").alias("day"))
         .agg((n_unseen / F.sum("count")).alias("unseen_share"))
     )
     return days.join(novelty, F.col("sent_on").eqNullSafe(F.col("day")), "left").drop("day")

@@ -98,19 +98,23 @@ def cautious_thresholds(scores: DataFrame, max_false_alarm_rate: float) -> DataF
     """Each classifier's lowest threshold that flags at most the given share of human texts.
 
     A text is flagged at or above the threshold, which is one of the validation scores. A classifier
-    with no such score has no row. The test columns show whether the promise holds on fresh texts.
+    with no such score must flag nothing: its threshold is null, and its recall and rate are 0. The
+    test columns show whether the promise holds on fresh texts.
     """
+
+    def allowed(column: str) -> Column:
+        return F.when(F.col("fpr") <= max_false_alarm_rate, F.col(column))
+
     chosen = materialize(
         roc_points(scores.filter(F.col("split") == VALIDATION), ["classifier"])
-        .filter(F.col("fpr") <= max_false_alarm_rate)
         .groupBy("classifier")
         .agg(
-            F.min("threshold").alias("threshold"),
-            F.max("tpr").alias("validation_recall"),
-            F.max("fpr").alias("validation_false_alarm_rate"),
+            F.min(allowed("threshold")).alias("threshold"),
+            F.zeroifnull(F.max(allowed("tpr"))).alias("validation_recall"),
+            F.zeroifnull(F.max(allowed("fpr"))).alias("validation_false_alarm_rate"),
         )
     )
-    is_flagged = (F.col("p_generated") >= F.col("threshold")).cast("int")
+    is_flagged = F.when(F.col("p_generated") >= F.col("threshold"), 1).otherwise(0)
     tested = (
         scores.filter(F.col("split") == TEST)
         .join(broadcast_if_small(chosen), "classifier")

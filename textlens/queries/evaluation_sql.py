@@ -106,13 +106,17 @@ QUALIFY row_number() OVER (PARTITION BY classifier ORDER BY chosen.f1 DESC, abs(
 """
 
 LIMIT_FALSE_ALARMS_SQL = f"""
-WITH chosen AS (
-    SELECT classifier, threshold, tpr AS validation_recall, fpr AS validation_false_alarm_rate
+WITH allowed AS (
     FROM ({ROC_CURVE_SQL}) WHERE split = 'validation' AND fpr <= 0.05
     QUALIFY row_number() OVER (PARTITION BY classifier ORDER BY threshold) = 1
+), chosen AS (
+    SELECT classifier, threshold, coalesce(tpr, 0) AS validation_recall,
+        coalesce(fpr, 0) AS validation_false_alarm_rate
+    FROM (SELECT DISTINCT classifier FROM heldout_scores WHERE split = 'validation')
+    LEFT JOIN allowed USING (classifier)
 )
-SELECT chosen.*, avg((p_generated >= threshold)::INT) FILTER (label = 1) AS test_recall,
-    avg((p_generated >= threshold)::INT) FILTER (label = 0) AS test_false_alarm_rate
+SELECT chosen.*, avg(if(p_generated >= threshold, 1, 0)) FILTER (label = 1) AS test_recall,
+    avg(if(p_generated >= threshold, 1, 0)) FILTER (label = 0) AS test_false_alarm_rate
 FROM chosen LEFT JOIN (SELECT * FROM heldout_scores WHERE split = 'test') USING (classifier)
 GROUP BY ALL
 """

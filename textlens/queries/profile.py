@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textlens.operators import distributions, profile, sketches
+from textlens.operators import distributions, profile
 from textlens.operators.corpus import valid_rows
 from textlens.operators.text import add_stylometry, clean_texts
 from textlens.queries.inputs import Inputs
@@ -59,9 +59,9 @@ def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_style_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles of the style measures for every journal and class."""
+    """Quartiles of the style measures for every journal and class, without sorting the texts."""
     corpus = Inputs(spark, data_dir).corpus()
-    return sketches.estimate_quartiles(corpus, ["source", "label"], STYLE_FEATURES)
+    return distributions.nearest_rank_quartiles(corpus, ["source", "label"], STYLE_FEATURES)
 
 
 def paired_style_gap(spark: SparkSession, data_dir: str) -> DataFrame:
