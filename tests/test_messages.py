@@ -47,6 +47,12 @@ def test_messages_cut_off_or_damaged_at_any_byte(spark):
     assert_decoded_like_python(spark, [v for v in values if not has_trailing_content(v)])
 
 
+def test_numbers_that_json_does_not_have_spoil_the_message(spark):
+    values = [b'{"text":"a","label":1,"x":NaN}', b'{"text":NaN,"label":1}', b'{"text":-Infinity}']
+    messages = small_table(spark, [(value,) for value in values], "msg_value binary")
+    assert rows_of(decode(messages), "text", "label") == [(None, None)] * 3
+
+
 def test_hostile_messages_never_fail_the_job(spark):
     values = [
         b'{"text": "aa \xff\xc3 bb", "label": "x"}',

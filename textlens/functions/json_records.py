@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 # Given these options and this field, Spark keeps the raw text of a record that it could not fit.
 RAW_FIELD = "unfitted_json"
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_FIELD}
+PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": RAW_FIELD,
+    "allowNonNumericNumbers": "false",
+}
 
 
 def with_raw_field(schema: str) -> str:
