@@ -9,7 +9,7 @@ from tests.odd_tables import ODD_TEXTS
 from tests.support import assert_rows, rows_of
 from textlens.functions.text import WHITESPACE, normalize
 from textlens.operators.text import add_bigrams, add_stylometry, add_tokens, clean_texts
-from textlens.rules import TextRules
+from textlens.rules import BARE_HAMZA_FOLDS, TextRules
 from textlens.sources import tables
 from textlens.sources.small import small_table
 
@@ -100,8 +100,26 @@ def test_extra_letters_stay_in_words(spark):
     assert (row.clean_text, row.tokens) == ("caf\xe9 ]", ["caf\xe9"])
 
 
-def test_the_size_of_a_stop_list_is_checked(spark, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_STOP_WORDS", 2)
-    assert set(tables.collect_stop_words(texts_table(spark, *"aaaab", None))) == {"a", "b"}
+def test_the_size_of_a_stop_list_is_checked(spark):
+    words = tables.collect_stop_words(texts_table(spark, *"aaaab", None), max_words=2)
+    assert set(words) == {"a", "b"}
     with pytest.raises(ValueError, match="at most 2"):
-        tables.collect_stop_words(texts_table(spark, *"abc"))
+        tables.collect_stop_words(texts_table(spark, *"abc"), max_words=2)
+
+
+def tokens_of(spark, text, rules):
+    return add_tokens(small_table(spark, [(text,)], "text string"), rules).first().tokens
+
+
+def test_hamza_can_be_folded_to_its_bare_form(spark):
+    text = "\u0623\u0628 \u0622\u0628 \u0633\u0624\u0644 \ufefb"
+    bare = ["\u0621\u0628", "\u0621\u0621\u0628", "\u0633\u0621\u0644", "\u0644\u0627"]
+    assert tokens_of(spark, text, TextRules(folds=BARE_HAMZA_FOLDS)) == bare
+    with pytest.raises(ValueError, match="contradict"):
+        TextRules(folds=("hamza", "bare_hamza"))
+
+
+def test_a_token_pattern_applies_to_the_normalized_text(spark):
+    rules = TextRules(stop_words=("bb", "etc."), token_pattern=r"\S+")
+    assert tokens_of(spark, "aa,x bb c .. dd(ee etc.", rules) == ["aa,x", "..", "dd", "ee"]
+    assert tokens_of(spark, None, rules) == []

@@ -67,8 +67,12 @@ def word_runs(folded: Column, rules: TextRules, min_length: int = 2) -> Column:
     """The runs of letters and digits in a folded text, in order; empty for a null text.
 
     Foreign letters separate runs, just as the spaces that `tidy` puts in their place would. A job
-    that needs only tokens can therefore skip `tidy`.
+    that needs only tokens can therefore skip `tidy`, unless the rules bring their own pattern.
     """
+    if rules.token_pattern:
+        clean = tidy(F.coalesce(folded, F.lit("")), rules)
+        matches = F.regexp_extract_all(clean, F.lit(rules.token_pattern), 0)
+        return F.filter(matches, lambda match: F.length(match) >= min_length)
     alphabet = rf"{_ARABIC_BLOCK}\p{{ASCII}}{_escaped(rules.extra_letters)}"
     pattern = rf"[\p{{javaLetterOrDigit}}&&[{alphabet}]]{{{min_length},}}"
     return F.regexp_extract_all(F.coalesce(folded, F.lit("")), F.lit(pattern), 0)
@@ -76,12 +80,15 @@ def word_runs(folded: Column, rules: TextRules, min_length: int = 2) -> Column:
 
 def without_stop_words(words: Column, rules: TextRules) -> Column:
     """The words that are not stop words, with their order and repeats."""
-    # Only letters and digits can equal a run, so nothing here needs escaping. As SQL text, the
-    # list reaches the JVM in one call rather than in one per word.
-    listed = ", ".join(f"'{word}'" for word in rules.stop_words if word.isalnum())
-    if not listed:
-        return words
-    return F.call_function("filter", words, F.expr(f"word -> word NOT IN ({listed})"))
+    # As SQL text, the plain words reach the JVM in one call rather than in one per word. Any other
+    # would need escaping, and can equal a token only under a pattern of the user's.
+    plain = ", ".join(f"'{word}'" for word in rules.stop_words if word.isalnum())
+    others = [word for word in rules.stop_words if not word.isalnum()]
+    if plain:
+        words = F.call_function("filter", words, F.expr(f"word -> word NOT IN ({plain})"))
+    if others and rules.token_pattern:
+        words = F.filter(words, lambda word: ~word.isin(others))
+    return words
 
 
 def tokenize(folded: Column, rules: TextRules) -> Column:

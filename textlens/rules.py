@@ -11,7 +11,12 @@ LETTER_FOLDS = {
     "hamza": ("\u0621\u0622\u0623\u0625", "\u0627"),
     "alef": ("\u0649\u0670\u0671", "\u0627"),
     "ligatures": ("\ufef5\ufef7\ufef9\ufefb", "\u0644\u0627"),
+    "bare_hamza": ("\u0623\u0624\u0625\u0626\u0654\u0655", "\u0621"),
+    "bare_madda": ("\u0622", "\u0621\u0621"),
 }
+# The two conventions for hamza: written as a plain alef, or as a bare hamza without its seat.
+ALEF_FOLDS = ("diacritics", "elongation", "hamza", "alef", "ligatures")
+BARE_HAMZA_FOLDS = ("diacritics", "elongation", "bare_hamza", "bare_madda", "alef", "ligatures")
 
 # The style measures that follow the hashed token counts in a feature vector, in slot order.
 STYLE_FEATURES = ("long_word_ratio", "n_lines", "n_tokens")
@@ -26,21 +31,26 @@ class TextRules:
         min_tokens: Texts with fewer tokens are neither trained on nor scored.
         long_word_length: A token is long when it has more code points than this.
         hash_slots: The number of slots that tokens are hashed into.
-        folds: The names of the `LETTER_FOLDS` to apply.
+        folds: The names of the `LETTER_FOLDS` to apply. No two may fold the same character.
         extra_letters: Letters to keep besides Arabic and ASCII ones, such as accented Latin.
+        token_pattern: A Java regular expression for the tokens of a normalized text. By default
+            they are its runs of letters and digits.
     """
 
     stop_words: tuple[str, ...] = ()
     min_tokens: int = 5
     long_word_length: int = 6
     hash_slots: int = 4096
-    folds: tuple[str, ...] = tuple(LETTER_FOLDS)
+    folds: tuple[str, ...] = ALEF_FOLDS
     extra_letters: str = ""
+    token_pattern: str | None = None
 
     def __post_init__(self) -> None:
         unknown = sorted(set(self.folds) - set(LETTER_FOLDS))
         if unknown:
             raise ValueError(f"Unknown folds {unknown}; the known ones are {list(LETTER_FOLDS)}")
+        if len(self.replacements) < sum(len(LETTER_FOLDS[name][0]) for name in self.folds):
+            raise ValueError(f"The folds {list(self.folds)} contradict each other")
         object.__setattr__(self, "folds", tuple(self.folds))
         object.__setattr__(self, "stop_words", tuple(sorted(set(self.stop_words))))
 

@@ -45,16 +45,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def collect_stop_words(words: DataFrame) -> tuple[str, ...]:
+def collect_stop_words(words: DataFrame, max_words: int = MAX_STOP_WORDS) -> tuple[str, ...]:
     """Fetch a one-column stop list, which travels with every task as part of the tokenizer.
 
     Raises:
-        ValueError: If it holds more than `MAX_STOP_WORDS` different words.
+        ValueError: If it holds more than `max_words` different words. None is ever dropped.
     """
     listed = words.dropna()
-    rows = listed.take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        rows = listed.distinct().take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"A stop list may hold at most {MAX_STOP_WORDS:,} different words")
+    rows = listed.take(max_words + 1)
+    if len(rows) > max_words:
+        rows = listed.distinct().take(max_words + 1)
+    if len(rows) > max_words:
+        raise ValueError(f"A stop list may hold at most {max_words:,} different words")
     return tuple(row[0] for row in rows)
