@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -36,6 +38,12 @@ def odd_dir(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def dirty_dir(data_root):
+    """The sample tables with nulls, repeated rows and repeated keys, or else the smallest ones."""
+    return str(data_root / ("odd" if (data_root / "odd").is_dir() else "sf0.001"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     """Saved detectors, and no other rows at all."""

@@ -31,7 +31,7 @@ def test_from_csv_files_to_an_audited_stream(spark, odd_dir, tmp_path, capsys):
     streamed = read_predictions(spark, *at("out")).select("record_id", "p_generated")
     assert_rows(streamed, rows_of(spark.read.parquet(*at("scored")), *streamed.columns))
     printed = capsys.readouterr().out
-    assert all(word in printed for word in ("unigram", "is_best", "Batch 0", "labelled_accuracy"))
+    assert all(word in printed for word in ("unigram", "fit_seconds", "Batch 0", "labelled_acc"))
 
 
 def test_a_query_by_name(spark, odd_dir, tmp_path):
@@ -39,3 +39,10 @@ def test_a_query_by_name(spark, odd_dir, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "label") == [(0,), (1,)]
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", odd_dir])
+
+
+def test_a_query_saves_its_state_where_it_is_asked_to(spark, odd_dir, tmp_path):
+    main(["query", "prepare_feature_table", odd_dir, "--save-to", str(tmp_path)])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["corpus", "features", "state"]
+    with pytest.raises(SystemExit, match="saves nothing"):
+        main(["query", "class_balance", odd_dir, "--save-to", str(tmp_path)])

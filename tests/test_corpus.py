@@ -8,15 +8,17 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
-from textlens.jobs.prepare import PrepareConfig, RawLayout, prepare, prepare_features
+from textlens.jobs import prepare as preparing
+from textlens.jobs.prepare import PrepareConfig, RawLayout, load_texts, prepare, prepare_features
 from textlens.models.feature_state import FeatureState
 from textlens.operators.corpus import REQUIRED_FIELDS, invalid_rows, melt, stack_corpora, valid_rows
-from textlens.operators.sampling import capped_sample, sample, split_name, split_papers
+from textlens.operators.sampling import capped_sample, sample, split_name, split_papers, split_rows
 from textlens.queries.inputs import Inputs
 from textlens.rules import TextRules
 from textlens.sources.corpus import read_corpus, read_corpus_rules, write_corpus
 from textlens.sources.small import small_table
-from textlens.sources.tables import read_table
+from textlens.sources.tables import SCHEMAS, read_table
+from textlens.sources.wide_csv import stage_csv
 
 LABELED = "text string, label int, model string, source string"
 
@@ -122,6 +124,50 @@ def test_the_texts_of_one_large_file_are_cleaned_on_all_cores(spark, config, tmp
     assert [n for _, n in rows_of(written)] == pytest.approx([4000 / n_cores] * n_cores, abs=3)
 
 
+@pytest.mark.parametrize("layout", [RawLayout.FILES, RawLayout.UNIFORM])
+def test_evenly_sized_files_are_neither_shuffled_nor_sorted(spark, config, tmp_path, layout):
+    for name in ("journal", *range(11)):
+        (tmp_path / "raw" / f"{name}.csv").write_text("original_abstract\n" + "aa bb cc\n" * 50)
+    texts = load_texts(spark, replace(config, layout=layout))
+    plan = texts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
+    assert texts.count() == 600
+
+
+@pytest.mark.parametrize("layout", [RawLayout.FILES, RawLayout.UNIFORM])
+def test_ids_and_splits_do_not_depend_on_the_cores(spark, config, tmp_path, monkeypatch, layout):
+    lines = "".join(f"aa bb w{number}\n" for number in range(1200))
+    (tmp_path / "raw" / "journal.csv").write_text("original_abstract\n" + lines)
+    runs = []
+    for n_cores in (1, 3, 8):
+        monkeypatch.setattr(preparing, "core_count", lambda _: n_cores)
+        corpus = split_papers(prepare(spark, replace(config, layout=layout)).corpus)
+        runs.append(rows_of(corpus, "doc_id", "text", "split"))
+    assert runs[0] == runs[1] == runs[2] and len({row[0] for row in runs[0]}) == 1200
+
+
+def test_copies_of_a_stock_reply_fall_into_all_splits(spark, config, tmp_path):
+    rows = [(n, "s", f"aa bb w{n % 3 and n}", None, None, None, None) for n in range(3000)]
+    stage_csv(small_table(spark, rows, SCHEMAS["paper_abstracts"]), f"{tmp_path}/staged")
+    config = replace(config, raw_path=f"{tmp_path}/staged", layout=RawLayout.STAGED)
+    sizes = dict(rows_of(split_rows(prepare(spark, config).corpus).groupBy("split").count()))
+    assert sizes == pytest.approx({"train": 2100, "validation": 450, "test": 450}, abs=75)
+
+
+def test_a_failed_run_leaves_the_last_corpus_and_the_next_run_succeeds(spark, config, tmp_path):
+    good_rows = rows_of(prepare(spark, config).corpus, "doc_id", "text")
+    sourceless = [(1, None, "original_abstract\naa bb cc")]
+    small_table(spark, sourceless, SCHEMAS["csv_exports"]).write.parquet(f"{tmp_path}/bad")
+    with pytest.raises(Exception, match="null source"):
+        prepare(spark, replace(config, raw_path=f"{tmp_path}/bad", layout=RawLayout.TABLE))
+    assert rows_of(read_corpus(spark, config.corpus_path), "doc_id", "text") == good_rows
+    assert not list(tmp_path.glob("corpus.*"))
+
+    assert prepare(spark, config).n_reloaded == 2
+    (earlier,) = tmp_path.glob("corpus.replaced-*")
+    assert rows_of(read_corpus(spark, str(earlier)), "doc_id", "text") == good_rows
+
+
 def test_preparing_never_overwrites_what_it_did_not_write(spark, config, tmp_path):
     for mistyped in (config.raw_path, f"{config.raw_path}/journal.csv"):
         with pytest.raises(FileExistsError, match="left alone"):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tests.support import assert_rows, pairwise_auc, rows_of
+from textlens.cli import build_parser
 from textlens.jobs.streams import (
     REPLY_SCHEMA,
     FolderStreamConfig,
@@ -35,6 +36,7 @@ from textlens.streaming.sources import watch_parquet
 TEXT = "aa bb cc dd ee"
 # A made-up address. The Kafka tests stop short of Spark's connector and reach no broker.
 SERVERS = "broker.example:9092"
+SECURITY = {"kafka.security.protocol": "SSL"}
 
 
 @pytest.fixture(scope="module")
@@ -64,8 +66,8 @@ def deliver(inbox, record_ids):
         (inbox / f"{record_id}.json").write_text(json.dumps(record))
 
 
-def batch_sizes(query):
-    return [progress.numInputRows for progress in query.recentProgress if progress.numInputRows]
+def batch_sizes(run):
+    return [batch.numInputRows for batch in run.query.recentProgress if batch.numInputRows]
 
 
 def test_restarts_score_only_new_files(spark, detector, inbox, config):
@@ -104,15 +106,34 @@ def test_malformed_lines_emit_nothing(spark, detector, inbox, config):
 
 
 def test_a_timed_stream_runs_until_its_limit(spark, detector, inbox, config):
-    assert Schedule() == Schedule(trigger_seconds=3, time_limit_seconds=20)
     deliver(inbox, range(3))
     started = time.monotonic()
-    query = score_folder(spark, detector, replace(config, schedule=Schedule(0.5, 3)))
-    assert time.monotonic() - started >= 3 and not query.isActive
+    run = score_folder(spark, detector, replace(config, schedule=Schedule(0.5, 3)))
+    assert time.monotonic() - started >= 3 and not run.query.isActive
     score_folder(spark, detector, config)
     assert read_predictions(spark, config.output_path).count() == 3
 
 
+def test_a_batch_that_outlasts_the_limit_commits_and_the_rest_is_reported(
+    spark, detector, inbox, config
+):
+    deliver(inbox, range(12))
+    hurried = replace(config, schedule=Schedule(trigger_seconds=3600, time_limit_seconds=0.01))
+    for n_scored in (5, 10):
+        assert not score_folder(spark, detector, hurried).caught_up
+        assert read_predictions(spark, config.output_path).count() == n_scored
+    assert score_folder(spark, detector, config).caught_up
+    assert score_folder(spark, detector, hurried).caught_up
+
+
+def test_only_the_folder_stream_has_a_time_limit_by_default():
+    assert FolderStreamConfig("in", "out", "checkpoint").schedule == Schedule(3, 20)
+    assert MessageStreamConfig("in", "out", "checkpoint").schedule == Schedule(3, None)
+    commands = ("stream a b c d", "kafka a b c d e", "console a b c", "run a b")
+    limits = [build_parser().parse_args(command.split()).time_limit for command in commands]
+    assert limits == [20, None, None, None]
+
+
 def test_the_audit_skips_uncommitted_files(spark, detector, inbox, config, tmp_path):
     missing = audit_output(spark, config.output_path)
     assert (missing.n_files, rows_of(missing.summary)) == (0, [(0, 0, 0, 0.0, None)])
@@ -150,7 +171,8 @@ def test_running_figures_reach_the_batch_result(inputs, detector, tmp_path, tabl
         delivery.write.mode("append").parquet(f"{tmp_path}/in")
         stream = watch_parquet(inputs.spark, f"{tmp_path}/in", SCHEMAS[table], bytes_per_core=1)
         figures = keep_figures(summarize(stream, detector), keys, f"{tmp_path}/figures", DRAIN)
-    assert len(list((tmp_path / "figures" / "updates").glob("batch_id=*"))) == 4
+    assert (tmp_path / "figures" / "checkpoint" / "commits" / "3").exists()
+    assert {file.split("/")[-2] for file in figures.inputFiles()} == {"snapshot-0", "snapshot-1"}
     assert_rows(figures, rows_of(summarize(inputs.table(table), detector)))
 
 
@@ -182,7 +204,7 @@ def test_kafka_subscription_options_and_columns(spark, monkeypatch):
         return small_table(spark, [(b"k", b"v", "a", 3, 9, None)], schema)
 
     monkeypatch.setattr(DataStreamReader, "load", load)
-    messages = KafkaBroker(SERVERS).subscribe(spark, "a, b")
+    messages = KafkaBroker(SERVERS, "earliest", 500, SECURITY).subscribe(spark, "a, b")
     assert messages.dtypes == small_table(spark, [], SCHEMAS["topic_messages"]).dtypes
     assert rows_of(messages) == [(9, "a", 3, None, b"k", b"v")]
     assert calls == [
@@ -190,7 +212,9 @@ def test_kafka_subscription_options_and_columns(spark, monkeypatch):
             "format": "kafka",
             "kafka.bootstrap.servers": SERVERS,
             "subscribe": "a,b",
-            "startingOffsets": "latest",
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": "500",
+            **SECURITY,
         }
     ]
 
@@ -200,8 +224,8 @@ def test_kafka_publishes_values_without_keys(inputs, monkeypatch):
     monkeypatch.setattr(DataStreamWriter, "format", lambda w, name: seen.update(format=name) or w)
     monkeypatch.setattr(DataStreamWriter, "options", lambda w, **given: seen.update(given) or w)
     outgoing = encode(inputs.stream("sink_predictions"))
-    writer = KafkaBroker(SERVERS).publisher(outgoing, "t")
-    assert seen == {"format": "kafka", "kafka.bootstrap.servers": SERVERS, "topic": "t"}
+    writer = KafkaBroker(SERVERS, options=SECURITY).publisher(outgoing, "t")
+    assert seen == {"format": "kafka", "kafka.bootstrap.servers": SERVERS, "topic": "t", **SECURITY}
     assert writer._df.columns == ["value"]
 
 

@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import IDF, HashingTF, StandardScaler, VectorAssembler
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, pairwise_auc, rows_of, run_sql
+from textlens.cli import main
 from textlens.jobs.train import fit_all, train_and_choose
 from textlens.labels import TEST, TRAIN, VALIDATION
 from textlens.models import bayes, experiments, inspection
@@ -13,9 +16,13 @@ from textlens.models.classifiers import CLASSIFIERS, UnknownClassifierError, fit
 from textlens.models.detectors import LinearDetector, TrainedDetector
 from textlens.models.training_data import TrainingData
 from textlens.operators.sampling import split_rows
+from textlens.operators.text import add_stylometry, clean_texts
+from textlens.plans import partitioning
 from textlens.queries import preparation_sql, scoring_sql, training, training_sql
 from textlens.queries.evaluation_sql import class_scores
 from textlens.queries.inputs import Inputs
+from textlens.rules import STYLE_FEATURES, TextRules
+from textlens.stop_words import ARABIC_STOP_WORDS
 
 
 @pytest.fixture(scope="module")
@@ -229,7 +236,69 @@ def test_one_label_gives_finite_models_and_a_tie_goes_to_the_first(inputs, corpu
     ]
     assert np.isfinite(report.winner.classifier.model.intercept)
     assert report.test.n_cleared + report.test.n_caught == report.split_sizes[TEST]
-    assert min(report.fit_seconds.values()) > 0
+    assert min(report.fit_seconds.values()) > 0 and report.is_constant
+
+
+def test_a_one_label_fit_is_deployed_only_if_asked(spark, inputs, corpus, detectors, tmp_path):
+    folder = f"{tmp_path}/detector"
+    detectors["NaiveBayes"].save(spark, folder)
+    data = TrainingData.build(corpus.filter(F.col("label") == 1), inputs.rules)
+    with pytest.raises(ValueError, match="lack a label"):
+        train_and_choose(data, folder)
+    assert TrainedDetector.load(spark, folder).name == "NaiveBayes"
+    train_and_choose(data, folder, allow_constant=True)
+    assert TrainedDetector.load(spark, folder).name == "LogisticRegression"
+
+
+def test_a_failed_save_leaves_the_last_detector(spark, detectors, tmp_path, monkeypatch):
+    def outage(*_):
+        raise OSError("made-up outage")
+
+    detectors["NaiveBayes"].save(spark, f"{tmp_path}/detector")
+    monkeypatch.setattr("textlens.models.detectors.write_document", outage)
+    with pytest.raises(OSError, match="made-up outage"):
+        detectors["LogisticRegression"].save(spark, f"{tmp_path}/detector")
+    assert TrainedDetector.load(spark, f"{tmp_path}/detector").name == "NaiveBayes"
+
+
+def test_the_forest_does_not_depend_on_the_cores(spark, sample_dir, monkeypatch):
+    runs = []
+    for n_cores in (1, 3, 8):
+        monkeypatch.setattr(partitioning, "core_count", lambda _: n_cores)
+        inputs = Inputs(spark, sample_dir)
+        data = TrainingData.build(split_rows(inputs.corpus()), inputs.rules)
+        forest = fit_classifier("RandomForest", data, {"numTrees": 5, "maxDepth": 5})
+        runs.append(rows_of(forest.predict(data.vectors(TEST)), "doc_id", "p_generated"))
+    assert data.size(TRAIN) > 1000 and runs[0] == runs[1] == runs[2]
+
+
+def test_the_forest_can_be_bounded_to_a_draw_of_the_train_rows(inputs, corpus, data):
+    half = data.size(TRAIN) // 2
+    bounded = TrainingData.build(corpus, inputs.rules, max_train_rows=half)
+    assert bounded.forest_rows().count() == pytest.approx(half, rel=0.3)
+    assert bounded.gradient_rows().count() == data.forest_rows().count() == data.size(TRAIN)
+
+
+def test_an_adopted_mllib_model_scores_as_mllib_does(spark, inputs, tmp_path):
+    rules = TextRules(ARABIC_STOP_WORDS)
+    labeled = inputs.corpus().select("doc_id", "text", "label")
+    texts = add_stylometry(clean_texts(labeled, rules), rules)
+    stages = [
+        HashingTF(numFeatures=256, inputCol="tokens", outputCol="counts"),
+        IDF(inputCol="counts", outputCol="weighted"),
+        VectorAssembler(inputCols=list(STYLE_FEATURES), outputCol="style"),
+        StandardScaler(inputCol="style", outputCol="scaled"),
+        VectorAssembler(inputCols=["weighted", "scaled"], outputCol="features"),
+    ]
+    pipeline = Pipeline(stages=stages).fit(texts)
+    model = CLASSIFIERS["LogisticRegression"].estimator(maxIter=3).fit(pipeline.transform(texts))
+    pipeline.save(f"{tmp_path}/pipeline")
+    model.save(f"{tmp_path}/model")
+
+    main(["adopt", f"{tmp_path}/pipeline", f"{tmp_path}/model", f"{tmp_path}/detector"])
+    scored = TrainedDetector.load(spark, f"{tmp_path}/detector").score(labeled)
+    plain = model.transform(pipeline.transform(texts)).select("doc_id", "probability").collect()
+    assert_rows(scored.select("doc_id", "p_generated"), [(i, float(p[1])) for i, p in plain])
 
 
 def test_scoring_works_in_a_session_that_has_observed_metrics(spark, odd_dir):

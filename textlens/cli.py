@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from textlens.jobs.end_to_end import Workspace, run_flow
 from textlens.jobs.prepare import PrepareConfig, RawLayout, prepare
 from textlens.jobs.streams import (
+    FOLDER_SCHEDULE,
     FolderStreamConfig,
     MessageStreamConfig,
     audit_output,
@@ -25,12 +27,12 @@ from textlens.operators.evaluation import METRICS
 from textlens.operators.profile import corpus_report
 from textlens.operators.sampling import split_papers
 from textlens.queries import catalog
-from textlens.rules import TextRules
+from textlens.rules import ALEF_FOLDS, BARE_HAMZA_FOLDS, TextRules
 from textlens.session import build_session
 from textlens.sources.corpus import read_corpus, read_corpus_rules
-from textlens.sources.tables import collect_stop_words
+from textlens.sources.tables import MAX_STOP_WORDS, collect_stop_words
 from textlens.stop_words import ARABIC_STOP_WORDS
-from textlens.streaming.brokers import KafkaBroker
+from textlens.streaming.brokers import MESSAGES_PER_TRIGGER, KafkaBroker
 from textlens.streaming.runner import DRAIN, Schedule
 from textlens.streaming.sources import FILES_PER_TRIGGER
 
@@ -44,8 +46,14 @@ def _show(df: DataFrame) -> None:
 def _rules(spark: SparkSession, args: Namespace) -> TextRules:
     stop_words = ARABIC_STOP_WORDS
     if args.stop_words:
-        stop_words = collect_stop_words(spark.read.text(args.stop_words))
-    rules = TextRules(stop_words, args.min_tokens, extra_letters=args.extra_letters)
+        stop_words = collect_stop_words(spark.read.text(args.stop_words), args.max_stop_words)
+    rules = TextRules(
+        stop_words,
+        args.min_tokens,
+        folds=BARE_HAMZA_FOLDS if args.bare_hamza else ALEF_FOLDS,
+        extra_letters=args.extra_letters,
+        token_pattern=args.token_pattern,
+    )
     return rules.with_folded_stop_words() if args.fold_stop_words else rules
 
 
@@ -67,8 +75,16 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train all classifiers on a stored corpus, split by paper, and save the best."""
     corpus = split_papers(read_corpus(spark, args.corpus))
-    data = TrainingData.build(corpus, read_corpus_rules(spark, args.corpus))
-    _show(train_and_choose(data, args.detector, args.metric).summary(spark))
+    rules = read_corpus_rules(spark, args.corpus)
+    data = TrainingData.build(corpus, rules, max_train_rows=args.max_train_rows)
+    report = train_and_choose(data, args.detector, args.metric, args.allow_constant)
+    _show(report.timed_summary(spark))
+
+
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """Save a plain MLlib feature pipeline and classifier as a detector."""
+    detector = TrainedDetector.from_mllib(spark, args.pipeline, args.model, _rules(spark, args))
+    detector.save(spark, args.detector)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -95,7 +111,7 @@ def _console(spark: SparkSession, args: Namespace) -> None:
 
 def _kafka(spark: SparkSession, args: Namespace) -> None:
     """Score the messages of comma-separated Kafka topics, publishing predictions to another."""
-    broker = KafkaBroker(args.servers, args.offsets)
+    broker = KafkaBroker(args.servers, args.offsets, args.batch_size or None, dict(args.option))
     config = MessageStreamConfig(args.topics, args.output_topic, args.checkpoint, _schedule(args))
     score_messages(spark, TrainedDetector.load(spark, args.detector), broker, config)
 
@@ -108,12 +124,17 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Train from a wide Parquet table and score the JSON records in BASE/incoming."""
     wide, workspace = spark.read.parquet(args.wide), Workspace.under(args.base)
-    _show(run_flow(wide, workspace, _rules(spark, args), _schedule(args)).training.summary(spark))
+    rules, schedule = _rules(spark, args), _schedule(args) if args.time_limit else DRAIN
+    report = run_flow(wide, workspace, rules, schedule, args.files_per_trigger, args.allow_constant)
+    _show(report.training.timed_summary(spark))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    result = catalog()[args.name](spark, args.data_dir)
+    query, options = catalog()[args.name], {"save_to": args.save_to} if args.save_to else {}
+    if not options.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} saves nothing, so it takes no --save-to")
+    result = query(spark, args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -125,13 +146,14 @@ def _add_rule_options(parser: ArgumentParser) -> None:
     parser.add_argument("--fold-stop-words", action="store_true", help="normalize the list too")
     parser.add_argument("--min-tokens", type=int, default=TextRules.min_tokens)
     parser.add_argument("--extra-letters", default="", help="further letters to keep in texts")
+    parser.add_argument("--bare-hamza", action="store_true", help="fold to hamza, not to alef")
+    parser.add_argument("--token-pattern", help="a Java regular expression for tokens")
+    parser.add_argument("--max-stop-words", type=int, default=MAX_STOP_WORDS)
 
 
 def _add_schedule_options(parser: ArgumentParser) -> None:
     parser.add_argument("--trigger-seconds", type=float, default=Schedule.trigger_seconds)
-    parser.add_argument(
-        "--time-limit", type=float, default=Schedule.time_limit_seconds, help="seconds; 0 for none"
-    )
+    parser.add_argument("--time-limit", type=float, help="seconds; 0 for none")
     parser.add_argument("--drain", action="store_true", help="handle all waiting input, then stop")
 
 
@@ -152,23 +174,32 @@ def build_parser() -> ArgumentParser:
     command("profile", _profile, "corpus")
     training = command("train", _train, "corpus", "detector")
     training.add_argument("--metric", choices=METRICS, default="f1")
+    training.add_argument("--max-train-rows", type=int, help="grow the forest on about so many")
+    adopting = command("adopt", _adopt, "pipeline", "model", "detector")
     command("score", _score, "detector", "input", "output")
     stream = command("stream", _stream, "detector", "input", "output", "checkpoint")
-    stream.add_argument("--files-per-trigger", type=int, default=FILES_PER_TRIGGER)
     console = command("console", _console, "detector", "input", "checkpoint")
     kafka = command("kafka", _kafka, "detector", "servers", "topics", "output_topic", "checkpoint")
     kafka.add_argument("--offsets", choices=["latest", "earliest"], default="latest")
+    kafka.add_argument("--batch-size", type=int, default=MESSAGES_PER_TRIGGER, help="0 for any")
+    kafka.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     command("audit", _audit, "predictions")
     whole_flow = command("run", _run, "wide", "base")
     query = command("query", _query)
     query.add_argument("name", choices=list(catalog()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the whole result to this new Parquet table")
+    query.add_argument("--save-to", help="keep the corpus, features or detector in this folder")
 
-    for reads_text in (preparing, whole_flow):
+    for reads_text in (preparing, adopting, whole_flow):
         _add_rule_options(reads_text)
     for streams in (stream, console, kafka, whole_flow):
         _add_schedule_options(streams)
+    stream.set_defaults(time_limit=FOLDER_SCHEDULE.time_limit_seconds)
+    for watches in (stream, whole_flow):
+        watches.add_argument("--files-per-trigger", type=int, default=FILES_PER_TRIGGER)
+    for trains in (training, whole_flow):
+        trains.add_argument("--allow-constant", action="store_true", help="deploy a one-label fit")
     return parser
 
 

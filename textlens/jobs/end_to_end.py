@@ -5,20 +5,20 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 
 from textlens.jobs.prepare import PrepareConfig, RawLayout, prepare
 from textlens.jobs.streams import FolderStreamConfig, audit_output, score_folder
 from textlens.jobs.train import TrainingReport, train_and_choose
 from textlens.models.detectors import TrainedDetector
 from textlens.models.training_data import TrainingData
-from textlens.operators.sampling import split_texts
+from textlens.operators.sampling import split_rows
 from textlens.rules import TextRules
 from textlens.sources.paths import make_folder
 from textlens.sources.predictions import read_predictions
 from textlens.sources.wide_csv import stage_csv
 from textlens.streaming.runner import DRAIN, Schedule
-from textlens.streaming.sources import backlog_files_per_trigger
+from textlens.streaming.sources import FILES_PER_TRIGGER
 
 logger = logging.getLogger(__name__)
 
@@ -39,25 +39,33 @@ class Workspace:
         """Put each folder, by its own name, under one base path."""
         return cls(**{field.name: f"{base_path}/{field.name}" for field in fields(cls)})
 
-    def stream_config(self, spark: SparkSession, schedule: Schedule = DRAIN) -> FolderStreamConfig:
-        """A stream from `incoming` to `predictions`, with batches sized to the cluster."""
-        batch_size = backlog_files_per_trigger(spark)
+    def stream_config(self, schedule: Schedule, files_per_trigger: int) -> FolderStreamConfig:
+        """A stream from `incoming` to `predictions`."""
         return FolderStreamConfig(
-            self.incoming, self.predictions, self.checkpoint, schedule, batch_size
+            self.incoming, self.predictions, self.checkpoint, schedule, files_per_trigger
         )
 
 
 @dataclass(frozen=True)
 class FlowReport:
-    """The training outcome, all predictions written so far, and their audit."""
+    """The training outcome, all predictions written so far, and their audit.
+
+    Unless the stream has `caught_up`, the predictions and the audit cover only part of its input.
+    """
 
     training: TrainingReport
     predictions: DataFrame
     audit: Row
+    caught_up: bool
 
 
 def run_flow(
-    wide: DataFrame, workspace: Workspace, rules: TextRules, schedule: Schedule = DRAIN
+    wide: DataFrame,
+    workspace: Workspace,
+    rules: TextRules,
+    schedule: Schedule = DRAIN,
+    files_per_trigger: int = FILES_PER_TRIGGER,
+    allow_constant: bool = False,
 ) -> FlowReport:
     """Train a detector from a wide table and score the JSON files in the `incoming` folder.
 
@@ -67,12 +75,13 @@ def run_flow(
     spark = wide.sparkSession
     stage_csv(wide, workspace.raw)
     config = PrepareConfig(workspace.raw, workspace.corpus, RawLayout.STAGED, rules)
-    data = TrainingData.build(split_texts(prepare(spark, config).corpus), rules, fit_on_all=True)
-    training = train_and_choose(data, workspace.detector)
+    data = TrainingData.build(split_rows(prepare(spark, config).corpus), rules, fit_on_all=True)
+    training = train_and_choose(data, workspace.detector, allow_constant=allow_constant)
 
     detector = TrainedDetector.load(spark, workspace.detector)
     make_folder(spark, workspace.incoming)
-    score_folder(spark, detector, workspace.stream_config(spark, schedule))
+    run = score_folder(spark, detector, workspace.stream_config(schedule, files_per_trigger))
     audit = audit_output(spark, workspace.predictions).summary.first()
     logger.info("Stream output: %s", audit.asDict())
-    return FlowReport(training, read_predictions(spark, workspace.predictions), audit)
+    predictions = read_predictions(spark, workspace.predictions)
+    return FlowReport(training, predictions, audit, run.caught_up)

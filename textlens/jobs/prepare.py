@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
 
@@ -16,19 +17,22 @@ from textlens.operators.features import store_raw_features
 from textlens.operators.text import add_stylometry
 from textlens.plans.partitioning import core_count, spread
 from textlens.rules import TextRules
-from textlens.session import observing_session
+from textlens.session import session_copy
 from textlens.sources.corpus import read_corpus, write_corpus
 from textlens.sources.paths import replacing_own_output
 from textlens.sources.tables import SCHEMAS
 from textlens.sources.wide_csv import (
-    parse_csv_files,
+    parse_records,
     read_csv_files,
     read_staged_csv,
     read_uniform_csv,
+    split_records,
 )
 
 logger = logging.getLogger(__name__)
 
+BYTES_PER_TASK = 64 * 1024 * 1024
+
 
 class RawLayout(Enum):
     """How the raw CSV lies at its path.
@@ -48,7 +52,7 @@ class RawLayout(Enum):
 
 @dataclass(frozen=True)
 class PrepareConfig:
-    """The raw CSV to read, the Parquet corpus to overwrite, and the rules to clean by."""
+    """The raw CSV to read, the Parquet corpus to replace, and the rules to clean by."""
 
     raw_path: str
     corpus_path: str
@@ -73,7 +77,7 @@ def _read_staged(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_file_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["csv_exports"]).parquet(path)
+    return spread(spark.read.schema(SCHEMAS["csv_exports"]).parquet(path))
 
 
 _READERS = {
@@ -84,31 +88,60 @@ _READERS = {
 }
 
 
-def _load_texts(spark: SparkSession, config: PrepareConfig) -> DataFrame:
-    """Parse and reshape the raw files into evenly sized partitions.
+def _balanced(
+    scan: DataFrame, config: PrepareConfig, to_records: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The records of all files, where only those of oversized files are dealt out anew.
 
-    A multi-line CSV file is read by one task, however large it is. Dealing its texts out keeps that
-    task from also doing the far costlier cleaning. Sorted, they get the same ids on a rerun.
+    A multi-line CSV file is read by one task, however large it is. Dealing its records out keeps
+    that task from also doing the far costlier splitting and cleaning of their cells.
+    """
+    spark = scan.sparkSession
+    if config.layout is RawLayout.TABLE:
+        file_bytes = F.zeroifnull(F.octet_length("csv_text"))
+        sizes = scan.select(file_bytes.alias("length"))
+    else:
+        file_bytes = F.col("_metadata.file_size")
+        sizes = spark.read.format("binaryFile").load(config.raw_path)
+    total, largest = (size or 0 for size in sizes.agg(F.sum("length"), F.max("length")).first())
+    n_tasks = max(core_count(spark), total // BYTES_PER_TASK)
+    limit = 2 * total // n_tasks
+    if largest <= limit:
+        return to_records(scan)
+    oversized = to_records(scan.filter(file_bytes > limit)).repartition(n_tasks)
+    return to_records(scan.filter(file_bytes <= limit)).unionByName(oversized)
+
+
+def load_texts(spark: SparkSession, config: PrepareConfig) -> DataFrame:
+    """Parse and reshape the raw files, and give each text a `doc_id` that every run agrees on.
+
+    The id is a hash of the text's column and record. A record goes by its file and number, or, in
+    the layouts that do not number records, by its content. Exact repeats then share their ids.
     """
     scan = _READERS[config.layout](spark, config.raw_path)
-    holds_whole_files = config.layout in (RawLayout.FILES, RawLayout.TABLE)
-    records = parse_csv_files(spread(scan)) if holds_whole_files else scan
-    n_parts = max(scan.rdd.getNumPartitions(), core_count(spark))
-    texts = melt(records, config.generated_columns)
-    return texts.repartition(n_parts).sortWithinPartitions(*texts.columns)
+    if config.layout in (RawLayout.FILES, RawLayout.TABLE):
+        records = parse_records(_balanced(scan, config, split_records), "record_number")
+        record_key = F.xxhash64("file_id", "record_number")
+    else:
+        records = _balanced(scan, config, lambda rows: rows)
+        record_key = F.xxhash64(*records.columns)
+    records = records.withColumn("record_key", record_key)
+    texts = melt(records, config.generated_columns, keep=("record_key", "paper_id", "source"))
+    return texts.withColumn("doc_id", F.xxhash64("record_key", "model")).drop("record_key")
 
 
 def prepare(spark: SparkSession, config: PrepareConfig) -> PreparedCorpus:
     """Read, reshape, check, clean and store the corpus in one pass, then reload it.
 
-    A null text, label, model or source after reshaping fails the job. Each stored text gets a
-    `doc_id` that is unique within the table.
+    A null text, label, model or source after reshaping fails the job, and leaves any earlier corpus
+    in place.
     """
     loaded, cleaned, row_count = Observation(), Observation(), F.count("*").alias("n")
-    texts = _load_texts(observing_session(spark), config).observe(loaded, row_count)
+    # In Spark 4.1, a session that has used an `Observation` can no longer score with freshly fitted
+    # MLlib models that keep a training summary. The caller's session is spared that.
+    texts = load_texts(session_copy(spark), config).observe(loaded, row_count)
     corpus = clean(texts, config.rules, strict=True).observe(cleaned, row_count)
-    numbered = corpus.withColumn("doc_id", F.monotonically_increasing_id())
-    write_corpus(numbered, config.rules, config.corpus_path)
+    write_corpus(corpus, config.rules, config.corpus_path)
 
     stored = read_corpus(spark, config.corpus_path)
     counts = loaded.get["n"], cleaned.get["n"], stored.count()
@@ -125,6 +158,6 @@ def prepare_features(
     state = FeatureState.fit(raw, config.rules)
     state.save(spark, state_path)
     table = state.add_vectors(raw).select(*keep, "features")
-    with replacing_own_output(spark, table_path):
-        table.write.mode("overwrite").parquet(table_path)
+    with replacing_own_output(spark, table_path) as staging:
+        table.write.parquet(staging)
     return spark.read.schema(table.schema).parquet(table_path), state

@@ -3,27 +3,21 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from textlens.models.detectors import Detector
 from textlens.operators.evaluation import audit
 from textlens.operators.messages import decode, encode
-from textlens.session import temporary_setting
+from textlens.session import session_copy
 from textlens.sources.predictions import as_prediction_records, read_predictions
 from textlens.streaming.brokers import Broker
-from textlens.streaming.runner import Schedule, finish_stream, run_stream, start_stream
-from textlens.streaming.sinks import (
-    console_sink,
-    file_sink,
-    latest_figures,
-    read_batches,
-    update_sink,
-)
+from textlens.streaming.runner import DRAIN, Schedule, StreamRun, run_stream
+from textlens.streaming.sinks import console_sink, file_sink, read_figures, snapshot_sink
 from textlens.streaming.sources import FILES_PER_TRIGGER, watch_json
 
 logger = logging.getLogger(__name__)
@@ -31,6 +25,7 @@ logger = logging.getLogger(__name__)
 # Every state partition commits files in every batch. Running figures are a few counts per feed or
 # hour, already combined within each task, so a handful of partitions serves input of any size.
 STATE_PARTITIONS = 4
+FOLDER_SCHEDULE = Schedule(time_limit_seconds=20)
 
 SHOWN_COLUMNS = ("record_id", "text", "label", "prediction", "p_generated")
 REPLY_SCHEMA = (
@@ -45,7 +40,7 @@ class FolderStreamConfig:
     input_path: str
     output_path: str
     checkpoint_path: str
-    schedule: Schedule = Schedule()
+    schedule: Schedule = FOLDER_SCHEDULE
     files_per_trigger: int = FILES_PER_TRIGGER
 
 
@@ -69,7 +64,7 @@ class OutputAudit:
 
 def score_folder(
     spark: SparkSession, detector: Detector, config: FolderStreamConfig
-) -> StreamingQuery:
+) -> StreamRun:
     """Score the records that reach the input folder and append predictions to the output folder.
 
     A later run with the same checkpoint scores only the files that this one did not finish. The
@@ -87,7 +82,7 @@ def print_folder(
     input_path: str,
     checkpoint_path: str,
     schedule: Schedule = Schedule(),
-) -> StreamingQuery:
+) -> StreamRun:
     """Score the records that reach a folder and show each batch on the console, for debugging."""
     shown = detector.score(watch_json(spark, input_path)).select(*SHOWN_COLUMNS)
     return run_stream(console_sink(shown), checkpoint_path, schedule)
@@ -95,7 +90,7 @@ def print_folder(
 
 def score_messages(
     spark: SparkSession, detector: Detector, broker: Broker, config: MessageStreamConfig
-) -> StreamingQuery:
+) -> StreamRun:
     """Answer each scorable message on the subscribed topics with one prediction message."""
     scored = detector.score(decode(broker.subscribe(spark, config.topics)))
     replies = encode(scored).select(*StructType.fromDDL(REPLY_SCHEMA).names)
@@ -103,22 +98,31 @@ def score_messages(
     return run_stream(sink, config.checkpoint_path, config.schedule)
 
 
+def _in_own_session(figures: DataFrame, state_partitions: int) -> DataFrame:
+    """The same aggregation with its own number of partitions, which no other query takes on."""
+    session, view = session_copy(figures.sparkSession), f"textlens_{uuid.uuid4().hex}"
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    figures.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def keep_figures(
     figures: DataFrame,
     keys: Sequence[str],
     folder: str,
-    schedule: Schedule = Schedule(),
+    schedule: Schedule = DRAIN,
     state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Update a streaming aggregation batch by batch, and return its figures as they then stand.
 
-    Changed rows and the checkpoint are kept under `folder`, from where a later run carries on.
+    The figures and the checkpoint are kept under `folder`, from where a later run carries on.
     """
-    spark, updates_path = figures.sparkSession, f"{folder}/updates"
-    with temporary_setting(spark, "spark.sql.shuffle.partitions", state_partitions):
-        query = start_stream(update_sink(figures, updates_path), f"{folder}/checkpoint", schedule)
-    finish_stream(query, schedule)
-    return latest_figures(read_batches(spark, updates_path, figures.schema), keys)
+    sink = snapshot_sink(_in_own_session(figures, state_partitions), keys, folder)
+    run_stream(sink, f"{folder}/checkpoint", schedule)
+    return read_figures(figures.sparkSession, folder, figures.schema, keys)
 
 
 def audit_output(spark: SparkSession, output_path: str) -> OutputAudit:

@@ -15,13 +15,14 @@ from textlens.models.experiments import fit_detector, measure
 from textlens.models.training_data import TrainingData
 from textlens.operators.evaluation import METRICS
 from textlens.plans.partitioning import in_parallel
+from textlens.sources.paths import is_vacant
 from textlens.sources.small import small_table
 
 logger = logging.getLogger(__name__)
 
 _SUMMARY_SCHEMA = (
     "classifier string, split string, n_rows bigint, accuracy double, f1 double, auc double, "
-    "is_best boolean"
+    "is_best boolean, fit_seconds double"
 )
 
 
@@ -35,6 +36,7 @@ class TrainingReport:
         fit_seconds: Each classifier's fitting time. The fits overlap, so these don't add up.
         validation: Each classifier's row of `evaluate`, best first.
         test: The winner's row on the test split, with its confusion matrix.
+        is_constant: Whether the train rows lacked a label, so that all texts score alike.
     """
 
     winner: TrainedDetector
@@ -42,13 +44,18 @@ class TrainingReport:
     fit_seconds: dict[str, float]
     validation: list[Row]
     test: Row
+    is_constant: bool
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        """All validation metrics and the test metrics, with `is_best` on the winner's rows."""
+        """The `timed_summary` without its times, which differ from run to run."""
+        return self.timed_summary(spark).drop("fit_seconds")
+
+    def timed_summary(self, spark: SparkSession) -> DataFrame:
+        """All validation metrics, the test metrics and fit times, with `is_best` on the winner."""
 
         def line(split: str, row: Row) -> tuple:
-            is_best = row.classifier == self.winner.name
-            return row.classifier, split, row.n_rows, row.accuracy, row.f1, row.auc, is_best
+            name, metrics = row.classifier, (row.n_rows, row.accuracy, row.f1, row.auc)
+            return name, split, *metrics, name == self.winner.name, self.fit_seconds[name]
 
         lines = [*(line(VALIDATION, row) for row in self.validation), line(TEST, self.test)]
         return small_table(spark, lines, _SUMMARY_SCHEMA)
@@ -63,14 +70,22 @@ def _log_metrics(split: str, row: Row) -> None:
     logger.info("%s on %s: %s", row.classifier, split, {name: row[name] for name in METRICS})
 
 
-def train_and_choose(data: TrainingData, detector_path: str, metric: str = "f1") -> TrainingReport:
+def train_and_choose(
+    data: TrainingData, detector_path: str, metric: str = "f1", allow_constant: bool = False
+) -> TrainingReport:
     """Fit all classifiers and keep the one with the highest rounded `metric` on validation.
 
     Ties go to the one listed first in `CLASSIFIERS`. Only the winner sees the test rows, and it is
     saved as fitted, replacing any earlier detector at `detector_path`.
+
+    Raises:
+        ValueError: If the train rows lack a label and a detector is already there, unless
+            `allow_constant` says that it may give way to one that scores all texts alike.
     """
     if metric not in METRICS:
         raise ValueError(f"There is no metric {metric!r}; the known ones are {METRICS}")
+    if not (data.has_both_labels or allow_constant or is_vacant(data.spark, detector_path)):
+        raise ValueError(f"The train rows lack a label, so {detector_path} is not replaced")
     split_sizes = {split: data.size(split) for split in SPLITS}
     logger.info("Split sizes: %s", split_sizes)
 
@@ -89,4 +104,5 @@ def train_and_choose(data: TrainingData, detector_path: str, metric: str = "f1")
 
     winner.save(data.spark, detector_path)
     fit_seconds = {name: detector.classifier.fit_seconds for name, detector in detectors.items()}
-    return TrainingReport(winner, split_sizes, fit_seconds, validation, test)
+    is_constant = not data.has_both_labels
+    return TrainingReport(winner, split_sizes, fit_seconds, validation, test, is_constant)

@@ -10,11 +10,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.functions.vectors import sigmoid, sparse_dot
-from textlens.models.classifiers import Classifier, classifier_kind
+from textlens.models.classifiers import CLASSIFIERS, Classifier, classifier_kind
 from textlens.models.feature_state import FeatureState
 from textlens.operators.features import add_raw_features
 from textlens.operators.text import clean_texts
@@ -110,23 +111,23 @@ class TrainedDetector(Detector):
         return self.classifier.predict(self.state.add_vectors(raw))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save the detector under `folder`, replacing an earlier one."""
-        with replacing_own_output(spark, f"{folder}/classifier"):
-            self.classifier.model.write().overwrite().save(f"{folder}/classifier")
+        """Save the detector under `folder`. An earlier one stays until the new one is whole."""
         manifest = {
             "classifier": self.name,
             "model_uid": self.classifier.model.uid,
             "fit_seconds": self.classifier.fit_seconds,
             "features": self.state.to_document(),
         }
-        write_document(spark, manifest, f"{folder}/manifest")
+        with replacing_own_output(spark, folder) as staging:
+            self.classifier.model.save(f"{staging}/classifier")
+            write_document(spark, manifest, f"{staging}/manifest")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrainedDetector:
         """Load a detector of any kind from its saved files alone.
 
         Raises:
-            ValueError: If a save was cut short and left a classifier beside another's features.
+            ValueError: If the folder holds one detector's classifier beside another's features.
         """
         manifest = read_document(spark, f"{folder}/manifest")
         name = manifest["classifier"]
@@ -136,6 +137,23 @@ class TrainedDetector(Detector):
         classifier = Classifier(name, model, manifest["fit_seconds"])
         return cls(FeatureState.from_document(manifest["features"]), classifier)
 
+    @classmethod
+    def from_mllib(
+        cls, spark: SparkSession, pipeline_folder: str, classifier_folder: str, rules: TextRules
+    ) -> TrainedDetector:
+        """Load a feature pipeline and a classifier that were saved by MLlib itself.
+
+        `rules` say how their training texts were tokenized. See `FeatureState.from_pipeline`.
+
+        Raises:
+            UnknownClassifierError: If the classifier is of none of the supported kinds.
+        """
+        saved = read_document(spark, f"{classifier_folder}/metadata")["class"].rpartition(".")[2]
+        name = {kind.model.__name__: name for name, kind in CLASSIFIERS.items()}.get(saved, saved)
+        classifier = Classifier(name, classifier_kind(name).model.load(classifier_folder))
+        state = FeatureState.from_pipeline(PipelineModel.load(pipeline_folder), rules)
+        return cls(state, classifier)
+
 
 def score_side_by_side(texts: DataFrame, detectors: Mapping[str, Detector]) -> DataFrame:
     """Score texts with several detectors, tokenizing them once.

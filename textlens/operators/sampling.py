@@ -56,11 +56,6 @@ def split_papers(corpus: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return corpus.withColumn("split", split_name(paper_group(), seed=seed))
 
 
-def split_texts(corpus: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    """Add `split`, drawn from the text itself, for rows that have no lasting id."""
-    return corpus.withColumn("split", split_name(F.col("text"), seed=seed))
-
-
 def fold_papers(corpus: DataFrame, n_folds: int, seed: int = SPLIT_SEED) -> DataFrame:
     """Add `fold`, from 0, keeping all versions of a paper in one fold."""
     return corpus.withColumn("fold", (bucket(paper_group(), seed) % n_folds).cast("int"))

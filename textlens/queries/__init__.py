@@ -1,5 +1,8 @@
 """Ready-made queries over a data folder. Each takes `(spark, data_dir)` and returns a DataFrame.
 
+Those that save a corpus, features or a detector take a folder `save_to` as well. Without one, what
+they save is gone when the application ends.
+
 Beside each module, a `_sql` module states the same results in DuckDB's SQL where that is possible.
 The tests compare the two.
 """

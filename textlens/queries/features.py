@@ -42,12 +42,12 @@ def scaled_stylometry(spark: SparkSession, data_dir: str) -> DataFrame:
     return scale_stylometry(Inputs(spark, data_dir).corpus(), "doc_id")
 
 
-def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_vectors(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Fit and save the features on the clean corpus, and list each text's non-zero values."""
     inputs = Inputs(spark, data_dir)
     raw = store_raw_features(inputs.corpus(), inputs.rules, "doc_id", "label")
     state = FeatureState.fit(raw, inputs.rules)
-    state.save(spark, f"{scratch_folder(spark)}/state")
+    state.save(spark, f"{save_to or scratch_folder(spark)}/state")
     return state.nonzero_cells(raw, "doc_id", "label").select("doc_id", "slot", "label", "value")
 
 

@@ -35,10 +35,10 @@ def read_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_csv_files(Inputs(spark, data_dir).texts("csv_exports"))
 
 
-def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_corpus(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Turn the exported CSV files into a stored, clean corpus, and list its texts and style."""
-    corpus = prepare(spark, _export_config(spark, data_dir, scratch_folder(spark))).corpus
-    return corpus.select(
+    config = _export_config(spark, data_dir, save_to or scratch_folder(spark))
+    return prepare(spark, config).corpus.select(
         "paper_id",
         "source",
         "model",
@@ -50,9 +50,11 @@ def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prepare_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_feature_table(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
     """Turn the exported CSV files into a stored training table, and sum up each text's vector."""
-    folder = scratch_folder(spark)
+    folder = save_to or scratch_folder(spark)
     config = _export_config(spark, data_dir, folder)
     table, state = prepare_features(spark, config, f"{folder}/features", f"{folder}/state")
     return summarize_vectors(table, state.rules, "paper_id", "model", "label")

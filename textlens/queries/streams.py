@@ -31,6 +31,7 @@ from textlens.sources.tables import table_path
 from textlens.streaming.brokers import TableBroker
 from textlens.streaming.runner import DRAIN, run_stream
 from textlens.streaming.sinks import console_sink, file_sink, read_batches
+from textlens.streaming.sources import backlog_files_per_trigger
 
 SUBSCRIBED_TOPICS = "abstracts,submissions"
 OUTPUT_TOPIC = "predictions"
@@ -49,10 +50,11 @@ def _score_in_runs(inputs: Inputs, *runs: tuple[DataFrame | None, str]) -> DataF
     """For each run, deliver its records, load its detector and drain the one shared stream."""
     spark = inputs.spark
     workspace = Workspace.under(scratch_folder(spark))
+    config = workspace.stream_config(DRAIN, backlog_files_per_trigger(spark))
     for records, detector_name in runs:
         if records is not None:
             _deliver(records, workspace)
-        score_folder(spark, inputs.detector(detector_name), workspace.stream_config(spark))
+        score_folder(spark, inputs.detector(detector_name), config)
     return predictions.read_predictions(spark, workspace.predictions)
 
 
@@ -179,9 +181,9 @@ def stream_hourly_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_figures(figures, ["hour_start"], scratch_folder(spark), DRAIN)
 
 
-def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_end_to_end(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Train a detector from the wide table, save and reload it, and score the incoming stream."""
-    inputs, workspace = Inputs(spark, data_dir), Workspace.under(scratch_folder(spark))
+    inputs, workspace = Inputs(spark, data_dir), Workspace.under(save_to or scratch_folder(spark))
     _deliver(inputs.table("incoming_texts"), workspace)
     report = run_flow(inputs.table("paper_abstracts"), workspace, inputs.rules)
     classifier = F.col("detector").alias("classifier")

@@ -46,7 +46,7 @@ def _by_paper(inputs: Inputs) -> TrainingData:
 
 def _writers_by_paper(inputs: Inputs) -> DataFrame:
     corpus = split_papers(inputs.corpus())
-    return store_raw_features(corpus, inputs.rules, "doc_id", "split", "label", "model")
+    return store_raw_features(corpus, inputs.rules, "split", "label", "model")
 
 
 def _score_held_out(inputs: Inputs, name: str, *raw_scores: Column | str) -> DataFrame:
@@ -94,21 +94,25 @@ def train_classifier_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.validate_requests(_by_row(Inputs(spark, data_dir)), CLASSIFIER_REQUESTS)
 
 
-def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_detector(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Train three classifiers by row, choose on validation, and test and save the winner."""
     data = _by_row(Inputs(spark, data_dir))
-    return train_and_choose(data, f"{scratch_folder(spark)}/detector").summary(spark)
+    return train_and_choose(data, f"{save_to or scratch_folder(spark)}/detector").summary(spark)
 
 
-def train_detector_by_paper(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_detector_by_paper(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
     """Train, choose, test and save a detector by paper, for a test result free of leakage."""
     data = _by_paper(Inputs(spark, data_dir))
-    return train_and_choose(data, f"{scratch_folder(spark)}/detector").summary(spark)
+    return train_and_choose(data, f"{save_to or scratch_folder(spark)}/detector").summary(spark)
 
 
-def save_reload_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_reload_detector(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
     """Score the incoming records with each kind of detector, before saving and after reloading."""
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
+    inputs, folder = Inputs(spark, data_dir), save_to or scratch_folder(spark)
     trained = fit_all(_by_row(inputs))
 
     def round_trip(name: str) -> TrainedDetector:
@@ -158,7 +162,7 @@ def cross_validate_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validation of naive Bayes, with each paper in a single fold."""
     inputs = Inputs(spark, data_dir)
     corpus = fold_papers(inputs.corpus(), n_folds=5)
-    raw = store_raw_features(corpus, inputs.rules, "doc_id", "fold", "label")
+    raw = store_raw_features(corpus, inputs.rules, "fold", "label")
     return bayes.cross_validate(raw, inputs.rules)
 
 

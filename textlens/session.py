@@ -38,12 +38,8 @@ def local_session(cores: int | str, memory: str) -> SparkSession:
     return session
 
 
-def observing_session(spark: SparkSession) -> SparkSession:
-    """A session with the same settings, in which to use an `Observation`.
-
-    In Spark 4.1, a session that has used one can no longer score with freshly fitted MLlib models
-    that keep a training summary. The caller's session is spared that.
-    """
+def session_copy(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which can be changed without affecting anyone else."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
         if session.conf.isModifiable(name) or not name.startswith("spark."):

@@ -31,8 +31,8 @@ def read_corpus_rules(spark: SparkSession, path: str) -> TextRules:
 def write_corpus(
     corpus: DataFrame, rules: TextRules, path: str, partition_by: Sequence[str] = ()
 ) -> None:
-    """Overwrite the corpus at `path`, recording the rules in its schema."""
+    """Replace the corpus at `path`, once the new one is whole. Its schema records the rules."""
     table = corpus.select(*StructType.fromDDL(CORPUS_SCHEMA).names)
     table = table.withMetadata("tokens", {"rules": json.dumps(asdict(rules))})
-    with replacing_own_output(corpus.sparkSession, path):
-        table.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    with replacing_own_output(corpus.sparkSession, path) as staging:
+        table.write.partitionBy(*partition_by).parquet(staging)

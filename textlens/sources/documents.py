@@ -14,8 +14,8 @@ from textlens.sources.paths import replacing_own_output
 def write_document(spark: SparkSession, document: dict[str, Any], folder: str) -> None:
     """Save a document, replacing an earlier one."""
     line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(document)).alias("value"))
-    with replacing_own_output(spark, folder):
-        line.write.mode("overwrite").text(folder)
+    with replacing_own_output(spark, folder) as staging:
+        line.write.text(staging)
 
 
 def read_document(spark: SparkSession, folder: str) -> dict[str, Any]:

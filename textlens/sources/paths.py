@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import time
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from textlens.sources.small import small_table
 
+logger = logging.getLogger(__name__)
+
 OUTPUT_MARKER = "_TEXTLENS"
 # The subfolder in which Spark keeps the files of a write until it commits them.
 UNFINISHED_WRITE = "_temporary"
@@ -53,19 +58,46 @@ def is_vacant(spark: SparkSession, location: str) -> bool:
     return not any(_names_in(spark, location))
 
 
+def _is_replaceable(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is an earlier output, or holds nothing but those and unfinished writes."""
+    return exists(spark, f"{folder}/{OUTPUT_MARKER}") or all(
+        name == UNFINISHED_WRITE or exists(spark, f"{folder}/{name}/{OUTPUT_MARKER}")
+        for name in _names_in(spark, folder)
+    )
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = resolve(spark, source)
+    if not file_system.rename(path, resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 @contextmanager
-def replacing_own_output(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Guard an overwrite, so that a mistyped path cannot wipe out anything else.
+def replacing_own_output(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a new path to write to, which takes the place of `folder` only if the write succeeds.
+
+    The earlier output is never deleted. It stays beside the new one as `<folder>.replaced-<time>`,
+    for rolling back, until its owner removes it.
 
     Raises:
-        FileExistsError: If the folder holds finished files that were not written under this guard.
+        FileExistsError: If the folder holds finished files that were not written this way.
     """
-    file_system, marker = resolve(spark, f"{folder}/{OUTPUT_MARKER}")
-    has_content = any(name != UNFINISHED_WRITE for name in _names_in(spark, folder))
-    if has_content and not file_system.exists(marker):
+    folder = folder.rstrip("/")
+    if not _is_replaceable(spark, folder):
         raise FileExistsError(f"{folder} is not an earlier textlens output, so it is left alone")
-    yield
-    file_system.create(marker).close()
+    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    staging, retired = f"{folder}.unfinished-{stamp}", f"{folder}.replaced-{stamp}"
+    file_system, staging_path = resolve(spark, staging)
+    try:
+        yield staging
+        file_system.create(resolve(spark, f"{staging}/{OUTPUT_MARKER}")[1]).close()
+    except BaseException:
+        file_system.delete(staging_path, True)
+        raise
+    if exists(spark, folder):
+        _rename(spark, folder, retired)
+        logger.info("The earlier output is kept as %s", retired)
+    _rename(spark, staging, folder)
 
 
 def read_output(

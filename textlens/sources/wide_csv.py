@@ -16,6 +16,7 @@ from textlens.sources.tables import SCHEMAS
 
 BYTE_ORDER_MARK = "\ufeff"
 STAGED_COLUMNS = ("paper_id", "source", *ABSTRACT_COLUMNS)
+_FILE_COLUMNS = ("paper_id", *ABSTRACT_COLUMNS)
 
 # Left at its default, `charToEscapeQuoteEscaping` swallows a NUL character before a quote.
 _DIALECT = {
@@ -82,7 +83,7 @@ def read_uniform_csv(spark: SparkSession, folder: str) -> DataFrame:
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file in a folder, for `parse_csv_files`. A file's name is its source."""
     return spark.read.text(folder, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.xxhash64("_metadata.file_name").alias("file_id"),
         _file_as_source(),
         F.col("value").alias("csv_text"),
     )
@@ -97,29 +98,37 @@ def _cell_value(cell: Column) -> Column:
     return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), unquoted).otherwise(cell)
 
 
-def parse_csv_files(files: DataFrame) -> DataFrame:
-    """Turn rows of `file_id`, `source` and `csv_text` into one typed row per record.
+def split_records(files: DataFrame) -> DataFrame:
+    """Cut rows of `file_id`, `source` and `csv_text` into raw records, for `parse_records`.
 
-    Columns are found by name in each file's own header. Absent columns and empty cells are null,
-    as is a `paper_id` that is not an integer. Other columns and empty lines are ignored.
+    Each has its `record_number` in the file, and the positions of the columns in its header.
     """
-    names = ("paper_id", *ABSTRACT_COLUMNS)
     header = F.transform(_raw_cells(F.regexp_extract("csv_text", _RECORD, 1)), _cell_value)
-    positions = F.struct(*(F.array_position("header", name).alias(name) for name in names))
-    records = (
+    positions = F.struct(*(F.array_position("header", name).alias(name) for name in _FILE_COLUMNS))
+    records = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1))
+    return (
         files.withColumn("header", header)
         .withColumn("positions", positions)
-        .select(
-            "file_id",
-            "source",
-            "positions",
-            F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1)).alias("n", "record"),
-        )
-        .filter(F.col("n") > 0)
+        .select("file_id", "source", "positions", records.alias("record_number", "record"))
+        .filter(F.col("record_number") > 0)
     )
+
+
+def parse_records(records: DataFrame, *keep: str) -> DataFrame:
+    """Split raw records into typed cells, after `file_id`, `source` and the `keep` columns."""
+    cells = {n: F.get("cells", (F.col("positions")[n] - 1).cast("int")) for n in _FILE_COLUMNS}
     return (
         records.withColumn("cells", _raw_cells(F.col("record")))
-        .withColumns({n: F.get("cells", (F.col("positions")[n] - 1).cast("int")) for n in names})
-        .select("file_id", "source", *(_cell_value(F.col(name)).alias(name) for name in names))
+        .withColumns(cells)
+        .select("file_id", "source", *keep, *(_cell_value(F.col(n)).alias(n) for n in cells))
         .withColumn("paper_id", _paper_id(F.col("paper_id")))
     )
+
+
+def parse_csv_files(files: DataFrame) -> DataFrame:
+    """Turn rows of `file_id`, `source` and `csv_text` into one typed row per record.
+
+    Columns are found by name in each file's own header. Absent columns and empty cells are null,
+    as is a `paper_id` that is not an integer. Other columns and empty lines are ignored.
+    """
+    return parse_records(split_records(files))

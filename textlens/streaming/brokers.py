@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from textlens.sources.tables import SCHEMAS
 from textlens.streaming.sinks import file_sink
 from textlens.streaming.sources import watch_parquet
 
+MESSAGES_PER_TRIGGER = 1_000_000
+
 
 def parse_topics(topics: str) -> list[str]:
     """The names in a comma-separated list of topics."""
@@ -36,20 +39,33 @@ class Broker(Protocol):
 class KafkaBroker:
     """A Kafka cluster. Spark needs its `spark-sql-kafka-0-10` package to reach one.
 
-    `starting_offsets` is 'latest' or 'earliest', and matters only until a checkpoint exists.
     Publishing is at least once: a batch that is repeated after a failure is sent again.
+
+    Attributes:
+        servers: The bootstrap servers.
+        starting_offsets: 'latest' or 'earliest'. It matters only until a checkpoint exists.
+        max_offsets_per_trigger: The most messages in a batch, so that a backlog is worked off in
+            steps that each commit. None takes all that are waiting.
+        options: Further connector options for reading and writing, such as `kafka.ssl.*`.
     """
 
     servers: str
     starting_offsets: str = "latest"
+    max_offsets_per_trigger: int | None = MESSAGES_PER_TRIGGER
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def _connection(self) -> dict[str, str]:
+        return {**self.options, "kafka.bootstrap.servers": self.servers}
 
     def subscribe(self, spark: SparkSession, topics: str) -> DataFrame:
         """Stream comma-separated topics, with the columns of the `topic_messages` table."""
         options = {
-            "kafka.bootstrap.servers": self.servers,
+            **self._connection(),
             "subscribe": ",".join(parse_topics(topics)),
             "startingOffsets": self.starting_offsets,
         }
+        if self.max_offsets_per_trigger is not None:
+            options["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
         return spark.readStream.load(format="kafka", **options).select(
             F.col("offset").alias("msg_offset"),
             "topic",
@@ -62,7 +78,7 @@ class KafkaBroker:
     def publisher(self, messages: DataFrame, topic: str) -> DataStreamWriter:
         """A writer that sends each row's `out_value` to a topic, without a key."""
         writer = messages.select(F.col("out_value").alias("value")).writeStream.format("kafka")
-        return writer.options(**{"kafka.bootstrap.servers": self.servers, "topic": topic})
+        return writer.options(**{**self._connection(), "topic": topic})
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 logger = logging.getLogger(__name__)
 
+POLL_SECONDS = 0.05
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -17,40 +19,54 @@ class Schedule:
     Attributes:
         trigger_seconds: The time between batches. With None, the stream works through the input
             that is there at its start, batch after batch, and then ends.
-        time_limit_seconds: How long the stream may run, or None for no limit. A batch that the
-            limit cuts short is not committed, and the next run repeats it.
+        time_limit_seconds: When to stop, or None for no limit. The batch that is running by then
+            still commits, so every run makes progress.
     """
 
     trigger_seconds: float | None = 3
-    time_limit_seconds: float | None = 20
+    time_limit_seconds: float | None = None
+
+
+DRAIN = Schedule(trigger_seconds=None)
+
+
+@dataclass(frozen=True)
+class StreamRun:
+    """A stopped stream. It has `caught_up` if its last look for input found nothing new."""
+
+    query: StreamingQuery
+    caught_up: bool
 
 
-DRAIN = Schedule(trigger_seconds=None, time_limit_seconds=None)
+def _await_running_batch(query: StreamingQuery) -> None:
+    def last_report() -> str | None:
+        progress = query.lastProgress
+        return progress and progress.timestamp
 
+    def is_busy() -> bool:
+        status = query.status
+        return status["isTriggerActive"] or status["message"].startswith("Initializing")
 
-def start_stream(
-    writer: DataStreamWriter, checkpoint_path: str, schedule: Schedule
-) -> StreamingQuery:
-    """Start a stream from its checkpoint, with the schedule's trigger."""
+    report = last_report()
+    while not query.awaitTermination(POLL_SECONDS) and is_busy() and last_report() == report:
+        continue
+
+
+def run_stream(writer: DataStreamWriter, checkpoint_path: str, schedule: Schedule) -> StreamRun:
+    """Run a stream from its checkpoint until it ends, fails or reaches its time limit."""
     if schedule.trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{schedule.trigger_seconds} seconds")
-    return writer.option("checkpointLocation", checkpoint_path).start()
-
-
-def finish_stream(query: StreamingQuery, schedule: Schedule) -> StreamingQuery:
-    """Wait until the stream ends, fails or reaches its time limit, and return it stopped."""
+    query = writer.option("checkpointLocation", checkpoint_path).start()
     try:
-        query.awaitTermination(schedule.time_limit_seconds)
+        if not query.awaitTermination(schedule.time_limit_seconds):
+            _await_running_batch(query)
+        caught_up = query.awaitTermination(POLL_SECONDS) or not query.status["isDataAvailable"]
     finally:
         query.stop()
-    logger.info("Stopped stream %s", query.id)
-    return query
-
-
-def run_stream(
-    writer: DataStreamWriter, checkpoint_path: str, schedule: Schedule
-) -> StreamingQuery:
-    """Run a stream from its checkpoint until the schedule ends."""
-    return finish_stream(start_stream(writer, checkpoint_path, schedule), schedule)
+    if caught_up:
+        logger.info("Stopped stream %s, which has handled all its input", query.id)
+    else:
+        logger.warning("Stream %s reached its time limit; input may be left over", query.id)
+    return StreamRun(query, caught_up)

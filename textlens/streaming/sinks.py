@@ -28,7 +28,7 @@ def _store_batch(batch: DataFrame, batch_id: int, folder: str) -> str:
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read the rows that `console_sink` or `update_sink` stored, each with its `batch_id`."""
+    """Read the rows that `console_sink` stored, each with its `batch_id`."""
     stored = StructType([*schema, StructField("batch_id", LongType())])
     return read_output(spark, folder, "parquet", stored)
 
@@ -50,13 +50,34 @@ def console_sink(rows: DataFrame, keep_in: str | None = None) -> DataStreamWrite
     return rows.writeStream.foreachBatch(show)
 
 
-def update_sink(figures: DataFrame, folder: str) -> DataStreamWriter:
-    """Store the rows of a streaming aggregation that each batch changes."""
-    writer = figures.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda batch, batch_id: _store_batch(batch, batch_id, folder))
+def _read_snapshot(spark: SparkSession, folder: str, turn: int, schema: StructType) -> DataFrame:
+    return read_batches(spark, f"{folder}/snapshot-{turn % 2}", schema)
 
 
-def latest_figures(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's newest row among the batches that `update_sink` stored."""
-    figures = [name for name in updates.columns if name not in (*keys, "batch_id")]
-    return updates.groupBy(*keys).agg(*(F.max_by(n, "batch_id").alias(n) for n in figures))
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in others))
+
+
+def snapshot_sink(figures: DataFrame, keys: Sequence[str], folder: str) -> DataStreamWriter:
+    """Merge the rows of a streaming aggregation that each batch changes into a snapshot.
+
+    Two snapshots take turns, so a batch that fails or is repeated still finds the one before it.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if batch_id > 0:
+            earlier = _read_snapshot(batch.sparkSession, folder, batch_id - 1, batch.schema)
+            rows = _newest(rows.unionByName(earlier), keys)
+        rows.write.mode("overwrite").parquet(f"{folder}/snapshot-{batch_id % 2}")
+
+    return figures.writeStream.outputMode("update").foreachBatch(merge)
+
+
+def read_figures(
+    spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]
+) -> DataFrame:
+    """The figures that `snapshot_sink` last stored. The cost does not grow with the batches run."""
+    even, odd = (_read_snapshot(spark, folder, turn, schema) for turn in (0, 1))
+    return _newest(even.unionByName(odd), keys).drop("batch_id")
