@@ -8,6 +8,9 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import regex
+import tiktoken
+
+from textlens.llm.pretokens import SPLIT_PATTERN
 
 END = object()
 
@@ -134,7 +137,7 @@ def ngram_scores(training_texts, texts, order, smoothing):
             for start in reversed(range(max(at - order + 1, 0), at)):
                 if seen := as_context[tuple(tokens[start:at])]:
                     variety = smoothing.strength * seen**smoothing.growth
-                    chance = (counts[tuple(tokens[start : at + 1])] + variety * chance)
+                    chance = counts[tuple(tokens[start : at + 1])] + variety * chance
                     chance /= seen + variety
             score += math.log10(chance)
         n_known = sum((token,) in counts for token in tokens[1:])
@@ -142,6 +145,10 @@ def ngram_scores(training_texts, texts, order, smoothing):
     return results
 
 
+def encoder(ranks):
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def contamination(docs, items, width=10):
     """`(doc_id, n_words, hit positions, item ids)`, by looking up every window."""
 
