@@ -1,6 +1,6 @@
 """The corpus operators as ready-made queries. Each takes `(spark, data_dir)`.
 
-The data folder holds the Parquet tables of `SCHEMAS`. Queries report digests where an operator
+The data folder holds the Parquet tables of `TABLES`. Queries report digests where an operator
 returns whole texts or lists; call the operator itself for those.
 """
 
@@ -24,10 +24,11 @@ from textlens.llm.toxicity import score_severity, train_severity
 from textlens.plans.partitioning import spread
 from textlens.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "benchmark": "item_id bigint, text string",
-    "labels": "doc_id bigint, quality int, toxic int",
+# Tables come from many writers, so their columns are cast. An item's id may be of any type.
+TABLES = {
+    "documents": ["bigint(doc_id)", "string(text)", "string(lang)", "source", "n_chars"],
+    "benchmark": ["item_id", "string(text)"],
+    "labels": ["bigint(doc_id)", "int(quality)", "int(toxic)"],
 }
 N_FOLDS = 5
 N_SHARDS = 8
@@ -35,8 +36,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in `SCHEMAS`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One of the tables in `TABLES`."""
+    return spark.read.parquet(table_path(data_dir, name)).selectExpr(*TABLES[name])
 
 
 def load_tokenizer(folder: str | None = None) -> Tokenizer:

@@ -113,8 +113,8 @@ def _arrivals(rows: DataFrame, key: str, ring: Ring, workspace: Workspace) -> Da
 def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame:
     """Add each row's `shard`, and its `slot` there, counted from 0 without gaps.
 
-    In each round the waiting rows queue at the next shard that has room, and those that do not fit
-    move on. A round fills about half of the open shards, and only the first handles all rows. The
+    In each pass the waiting rows queue at the next shard that has room, and those that do not fit
+    move on. A pass fills about half of the open shards, and only the first handles all rows. The
     result does not depend on partitioning. A null key is a key like any other, and rows that share
     a key overflow one by one. All columns are shuffled, so pass wide rows as ids and join back.
     """
