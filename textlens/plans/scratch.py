@@ -11,13 +11,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textlens.sources.paths import resolve
+from textlens.sources.paths import make_folder, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Short row groups let many tasks share the reading of a file that one task wrote.
 ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
+def _delete_on_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = resolve(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -25,16 +30,17 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="textlens-"))
+    own_folder = tempfile.mkdtemp(prefix="textlens-")
+    _delete_on_exit(spark, own_folder)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder in the shared checkpoint folder. It lasts until the JVM exits."""
     folder = f"{_shared_root(spark).rstrip('/')}/textlens-{uuid.uuid4().hex}"
-    file_system, path = resolve(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    make_folder(spark, folder)
+    _delete_on_exit(spark, folder)
     return folder
 
 
