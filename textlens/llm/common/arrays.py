@@ -103,7 +103,23 @@ def sort_key(key: np.ndarray, *columns: np.ndarray) -> np.ndarray:
 def sorted_groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Group equal rows: one row of each group, in sorted order, and every row's group number."""
     key = sort_key(*columns)
-    order = np.argsort(key)
+    return _groups_in_order(key, np.argsort(key))
+
+
+def hash_groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `sorted_groups` for unsigned hashes, but faster. Rarely, a group comes out as several.
+
+    Each row's number replaces the low bits of its hash, so that a plain sort yields the order.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~low_bits
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= low_bits
+    return _groups_in_order(hashes, keys.view(np.int64))
+
+
+def _groups_in_order(key: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     opens = changes(key[order])
     numbers = np.empty(len(key), np.int64)
     numbers[order] = np.cumsum(opens) - 1

@@ -1,8 +1,8 @@
 """Cut out every passage that an earlier document already has (Lee et al., 2022).
 
-A distributed suffix array decides which bytes go. It is built only over the passages that can hold
-a repeat: equal strings have the same least-hashed part, their anchor, so a string whose anchor
-occurs once in the corpus is certainly unique. No repeat is lost that way.
+A distributed suffix array decides which bytes go. Copies of a whole text enter it once, and it is
+built only over the passages that can hold a repeat: equal strings have the same least-hashed part,
+their anchor, so a string whose anchor occurs once is certainly unique. No repeat is lost that way.
 """
 
 from __future__ import annotations
@@ -25,17 +25,15 @@ from textlens.llm.common.arrays import (
     sorted_groups,
 )
 from textlens.llm.common.blocks import Block, Blocks, Columns, answer, in_asked_order
-from textlens.llm.common.documents import KEY_FIELDS, bound, keyed_texts, with_results
-from textlens.llm.common.graph import WIDE_ROW
+from textlens.llm.common.documents import bound, id_of, keyed_texts, with_results
 from textlens.llm.common.texts import binary_column, byte_window_hashes, bytes_and_offsets, slices
 from textlens.llm.common.workspace import Workspace, store
 from textlens.llm.suffix_array import find_repeats
-from textlens.plans.partitioning import broadcast_if_small
 
 ANCHOR_BYTES = 32
 SLICE_BYTES = 64 * 1024
 PASSAGE_FIELDS = "id long, text_hash long, start long, anchor long, text binary"
-SPAN_FIELDS = "id long, text_hash long, start long, end long"
+SPAN_FIELDS = "text_hash long, start long, end long"
 
 
 @dataclass(frozen=True)
@@ -48,7 +46,7 @@ class TaskSizes:
     """
 
     scan_bytes: int = 8_000_000
-    sort_bytes: int = 2_000_000
+    sort_bytes: int = 1_500_000
 
 
 def _text_block(rows: pa.Table) -> Block:
@@ -112,11 +110,11 @@ def _suspect_passages(blocks: Blocks, min_bytes: int, n_shards: int) -> DataFram
     return blocks.meet(answer(blocks.send(ask), respond), cut, PASSAGE_FIELDS)
 
 
-def _passage_blocks(keyed: DataFrame, min_bytes: int, sizes: TaskSizes) -> Blocks:
+def _passage_blocks(texts: DataFrame, min_bytes: int, sizes: TaskSizes) -> Blocks:
     """The suspect passages, with like ones side by side so that a block sends few suffixes."""
-    texts = keyed.filter("NOT key.no_id").select("key.id", "key.text_hash", "text")
-    blocks = Blocks.cut(texts, _text_block, sizes.scan_bytes)
-    with Workspace(keyed.sparkSession) as workspace:
+    distinct = texts.groupBy("text_hash", "text").agg(F.min("id").alias("id"))
+    blocks = Blocks.cut(distinct, _text_block, sizes.scan_bytes)
+    with Workspace(texts.sparkSession) as workspace:
         n_shards = blocks.shard_count(sizes.scan_bytes)
         passages = workspace.store(_suspect_passages(blocks, min_bytes, n_shards))
         blocks.close()
@@ -126,22 +124,21 @@ def _passage_blocks(keyed: DataFrame, min_bytes: int, sizes: TaskSizes) -> Block
 
 
 def _repeated_spans(keyed: DataFrame, min_bytes: int, sizes: TaskSizes) -> DataFrame:
-    """For each `key` that loses anything, the sorted byte ranges of its `repeats`."""
+    """For each distinct text, the `first_id` that has it and the sorted ranges of its `repeats`."""
 
     def report(block: Block, marks: np.ndarray) -> Sequence:
         first, after = marked_runs(marks)
         rows, into = _located(block, first)
         starts = block["start"][rows] + into
         ends = starts + after - first + min_bytes - 1
-        return block["owners"][rows], block["text_hash"][rows], starts, ends
+        return block["text_hash"][rows], starts, ends
 
-    blocks = _passage_blocks(keyed, min_bytes, sizes)
+    texts = keyed.filter("NOT key.no_id").select("key.id", "key.text_hash", "text")
+    blocks = _passage_blocks(texts, min_bytes, sizes)
     spans, blocks = find_repeats(blocks, min_bytes, report, SPAN_FIELDS, sizes.sort_bytes)
-    stored = store(
-        spans.withColumn("no_id", F.lit(False))
-        .groupBy(F.struct(*KEY_FIELDS).alias("key"))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("repeats"))
-    )
+    repeats = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats")
+    firsts = texts.groupBy("text_hash").agg(F.min("id").alias("first_id"))
+    stored = store(firsts.join(spans.groupBy("text_hash").agg(repeats), "text_hash", "left"))
     blocks.close()
     return stored
 
@@ -178,16 +175,20 @@ def remove_repeated_passages(
     keyed = keyed_texts(docs)
     spans = _repeated_spans(keyed, min_bytes, sizes)
     data = F.coalesce("text", F.lit("")).cast("binary")
+    n_bytes = F.length(data).cast("long")
+    is_later_copy = (id_of("key") > F.col("first_id")) & (n_bytes >= min_bytes)
+    whole = F.array(F.struct(F.lit(0).alias("start"), n_bytes.alias("end")))
+    removed = F.coalesce(F.when(is_later_copy, whole), _merged(F.col("repeats")), F.array())
     cut = (
-        keyed.join(broadcast_if_small(spans, WIDE_ROW + F.size("repeats")), "key", "left")
-        .withColumn("removed", F.coalesce(_merged(F.col("repeats")), F.array()))
+        keyed.join(spans, F.col("key.text_hash") == F.col("text_hash"), "left")
+        .withColumn("removed", removed)
         .withColumn("kept", bound(data, lambda own: _without(own, F.col("removed"))))
     )
     return with_results(
         cut,
         {
             "text": F.when(F.isnotnull("text"), F.make_valid_utf8(F.col("kept").cast("string"))),
-            "n_bytes": F.length(data).cast("long"),
+            "n_bytes": n_bytes,
             "removed": F.col("removed"),
             "kept_bytes": F.col("kept"),
         },

@@ -22,7 +22,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from textlens.llm.common.arrays import changes, offsets_of, ranges, sort_key, sorted_groups
+from textlens.llm.common.arrays import (
+    changes,
+    hash_groups,
+    offsets_of,
+    ranges,
+    sort_key,
+    sorted_groups,
+)
 from textlens.llm.common.blocks import Block, Blocks, Columns, answer, in_asked_order
 from textlens.llm.common.texts import byte_window_hashes
 
@@ -143,10 +150,8 @@ class _Suffixes:
         text, n_bytes = block["text"], level.depth * level.width
         positions = _starts(block, n_bytes)
         positions = positions[level.holds(len(text))[positions]]
-        coded = pa.array(byte_window_hashes(text, n_bytes)[positions]).dictionary_encode()
-        groups = coded.indices.to_numpy()
-        sent = positions[changes(np.maximum.accumulate(groups))]
-        bounds = splitters.astype(f"S{n_bytes}")
+        distinct, groups = hash_groups(byte_window_hashes(text, n_bytes)[positions])
+        sent, bounds = positions[distinct], splitters.astype(f"S{n_bytes}")
         return cls(positions, groups, sent, np.searchsorted(bounds, _prefixes(text, sent, n_bytes)))
 
     def answers(self, parcels: pa.Table) -> np.ndarray:
