@@ -6,7 +6,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, prose
 from textlens.llm.elias_fano import EliasFano, encode
-from textlens.llm.language_model import TaskSizes, score_documents, train_model
+from textlens.llm.language_model import TaskSizes, load_model, score_documents, train_model
 from textlens.llm.ngram_trie import Smoothing
 
 SMALL_TASKS = TaskSizes(block_bytes=3_000, tokens_per_shard=4_000)
@@ -47,6 +47,9 @@ def test_scores_differ_from_exact_ones_only_by_quantizing(spark, tmp_path, order
         assert row[:4] == (*counts, pytest.approx(base_score))
         assert row.score == pytest.approx(score, abs=error * row.n_tokens)
     assert not any(level.flags.owndata for level in model.tries.open(0).values())
+    assert load_model(spark, folder) == model
+    with pytest.raises(FileExistsError):
+        train_model(documents(spark, TRAINING), folder)
 
 
 def test_no_documents(spark, no_documents):

@@ -8,11 +8,11 @@ to those shards, get quantized probabilities back, and interpolate them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.llm import elias_fano
@@ -39,7 +39,8 @@ from textlens.llm.ngram_trie import (
     save_arrays,
 )
 from textlens.plans.scratch import scratch_folder
-from textlens.sources.paths import resolve
+from textlens.sources.documents import read_document, write_document
+from textlens.sources.paths import is_vacant, resolve
 
 # The hash of the token that ends a document. It is also the context of the next one's first word.
 END = 0
@@ -60,7 +61,7 @@ class ShardFiles:
 
     prefix: str
     n_shards: int
-    empty: frozenset[int]
+    empty: list[int]
     total: int
 
     def open(self, shard: int) -> Arrays | None:
@@ -70,7 +71,7 @@ class ShardFiles:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Where a trained model lies and how to read it. It is small, and can be pickled."""
+    """Where a trained model lies and how to read it."""
 
     order: int
     smoothing: Smoothing
@@ -134,7 +135,7 @@ def _write_shards(
     shards = parcels.sparkSession.range(n_shards).join(written, "id", "left")
     unwritten = F.collect_list(F.when(F.isnull("total"), F.col("id")))
     empty, total, n_distinct = shards.agg(unwritten, F.sum("total"), F.sum("n_keys")).first()
-    return ShardFiles(prefix, n_shards, frozenset(empty), total or 0), n_distinct or 0
+    return ShardFiles(prefix, n_shards, sorted(empty), total or 0), n_distinct or 0
 
 
 def _with_word_ids(blocks: Blocks, vocabulary: ShardFiles, sizes: TaskSizes) -> Blocks:
@@ -196,14 +197,16 @@ def train_model(
 
     Args:
         docs: The training documents. Repeated rows count again.
-        folder: Where the shards go; all executors must reach it through PyArrow. By default they
-            go to a scratch folder that lasts as long as the application.
+        folder: A new folder for the model, which all executors must reach through PyArrow. By
+            default it is a scratch folder that lasts as long as the application.
         order: The longest grams, 2 or more.
         smoothing: How probabilities are estimated and stored.
         sizes: How much one task holds in memory.
     """
     if order < 2:
         raise ValueError(f"The order must be 2 or more, not {order}")
+    if folder and not is_vacant(docs.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not empty, so it is left alone")
     file_system, path = resolve(docs.sparkSession, folder or scratch_folder(docs.sparkSession))
     file_system.mkdirs(path)
     uri = file_system.makeQualified(path).toUri().toString()
@@ -233,7 +236,16 @@ def train_model(
         blocks.send(gram_counts), order, gram_levels, f"{uri}/grams", n_tries, sizes
     )
     blocks.close()
-    return NgramModel(order, smoothing, vocabulary, tries, n_types)
+    model = NgramModel(order, smoothing, vocabulary, tries, n_types)
+    write_document(docs.sparkSession, asdict(model), f"{path.toString()}/manifest")
+    return model
+
+
+def load_model(spark: SparkSession, folder: str) -> NgramModel:
+    """The model that `train_model` wrote to a folder. Its shards stay where they are."""
+    fields = read_document(spark, f"{folder}/manifest")
+    parts = {"smoothing": Smoothing, "vocabulary": ShardFiles, "tries": ShardFiles}
+    return NgramModel(**fields | {name: kind(**fields[name]) for name, kind in parts.items()})
 
 
 def score_documents(
