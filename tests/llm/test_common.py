@@ -14,8 +14,10 @@ from textlens.llm.common import graph
 from textlens.llm.common.arrays import sorted_groups
 from textlens.llm.common.blocks import Blocks, answer, in_asked_order
 from textlens.llm.common.texts import SPACED_WORD, Words, byte_window_hashes
-from textlens.llm.common.workspace import Workspace
+from textlens.llm.common.workspace import WRITE_SETTINGS, Workspace
 from textlens.plans import partitioning
+from textlens.plans.partitioning import in_parallel
+from textlens.sources.paths import exists
 from textlens.sources.small import small_table
 
 
@@ -64,6 +66,14 @@ def test_answers_return_in_order_to_blocks_that_are_not_shuffled(spark):
     assert not spark.catalog.listTables()
 
 
+def test_overlapping_writes_leave_neither_settings_nor_files_behind(spark):
+    before = list(map(spark.conf.get, WRITE_SETTINGS))
+    with Workspace(spark) as workspace:
+        tables = in_parallel(spark, lambda n: workspace.store(spark.range(n)), range(8))
+        file = tables[7].inputFiles()[0]
+    assert list(map(spark.conf.get, WRITE_SETTINGS)) == before and not exists(spark, file)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((399, node) for node in range(100, 399))]

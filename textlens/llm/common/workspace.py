@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from textlens.plans.scratch import ROW_GROUP_BYTES, scratch_folder
-from textlens.session import temporary_setting
 from textlens.sources.paths import resolve
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
-# On its way to Python a batch is held several times over, outside the executor's heap.
-SHORT_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # On its way to Python a batch is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 TABLE_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": 1,
@@ -29,6 +32,34 @@ LARGE_ROW_OPTIONS = {
     "parquet.column.statistics.enabled": False,
 }
 
+_writers: Counter[SparkSession] = Counter()
+_earlier_settings: dict[SparkSession, dict[str, str]] = {}
+_lock = Lock()
+
+
+def _swap_settings(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return earlier
+
+
+@contextmanager
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    """Hold the `WRITE_SETTINGS` for as long as any thread is storing a table in the session."""
+    with _lock:
+        if not _writers[spark]:
+            _earlier_settings[spark] = _swap_settings(spark, WRITE_SETTINGS)
+        _writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                _swap_settings(spark, _earlier_settings.pop(spark))
+
 
 class Workspace:
     """A new folder under `spark.checkpoint.dir`, whose tables outlive any executor.
@@ -52,16 +83,10 @@ class Workspace:
         file_system, path = resolve(self.spark, self._folder)
         file_system.delete(path, True)
 
-    @contextmanager
-    def _thrifty(self) -> Iterator[None]:
-        with temporary_setting(self.spark, *SHUFFLE_CLEANUP):
-            with temporary_setting(self.spark, *SHORT_BATCHES):
-                yield
-
     def store(self, df: DataFrame) -> DataFrame:
         """Compute a table once, and return a scan of it."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        with self._thrifty():
+        with _write_settings(self.spark):
             df.write.options(**TABLE_OPTIONS).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -71,7 +96,7 @@ class Workspace:
         limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
         n_buckets = min(int(self.spark.conf.get(setting)) for setting in limits)
         writer = df.write.options(**TABLE_OPTIONS | options).bucketBy(n_buckets, key)
-        with self._thrifty():
+        with _write_settings(self.spark):
             writer.saveAsTable(name, format="parquet", path=f"{self._folder}/{name}")
         # The scan remembers the bucketing, so the catalog entry can go. The files stay.
         table = self.spark.table(name)
