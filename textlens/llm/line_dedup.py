@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.llm.common.documents import bound, keyed_texts, with_results
+from textlens.llm.common.documents import KEY_FIELDS, bound, keyed_texts, with_results
 from textlens.llm.common.graph import WIDE_ROW, link_buckets, with_both_sides
 from textlens.llm.common.workspace import Workspace, store
 from textlens.plans.partitioning import broadcast_if_small
@@ -33,14 +33,14 @@ class LineSimilarity:
 
     Attributes:
         n_blocks: Fingerprints are cut into this many blocks. More blocks make more tables with
-            longer keys: 5 gives 10 tables of 25 bits, 6 gives 20 of 31, and 8 gives 56 of 40. Keys
-            should have about log2(distinct lines) bits or more.
+            longer keys: 6 gives 20 tables of 32 bits, and 8 gives 56 of 40. Keys should have more
+            than log2(distinct lines) bits, or unrelated lines meet by chance.
         sure_distance: Lines whose fingerprints differ in at most this many bits always meet.
         max_distance: Lines that meet are compared if they differ in at most this many bits.
         min_similarity: The least value of 1 - word edits / words of the longer line.
     """
 
-    n_blocks: int = 5
+    n_blocks: int = 6
     sure_distance: int = 3
     max_distance: int = 10
     min_similarity: float = 0.8
@@ -57,10 +57,12 @@ class LineSimilarity:
         return [(mask + 2**63) % 2**64 - 2**63 for mask in masks]
 
 
-def normalize_line(line: Column) -> Column:
-    """Lower case, with each number as 0 and one space for whatever stands between two words."""
-    words = F.regexp_replace(F.lower(line), f"[^{WORD_CHARACTERS}]+", " ")
-    return F.trim(F.regexp_replace(words, "[0-9]+", "0"))
+def word_hashes(line: Column | str) -> Column:
+    """A line in normal form: a hash for each of its words, in lower case and with numbers as 0."""
+    folded = F.regexp_replace(F.lower(line), "[0-9]+", "0")
+    # Java tests the members of a class in turn, so the most common ones are listed first.
+    pieces = F.split(folded, f"[^a-z[{WORD_CHARACTERS}]]")
+    return F.array_remove(F.transform(pieces, lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
 
 
 def _lines(text: Column | str) -> Column:
@@ -70,47 +72,38 @@ def _lines(text: Column | str) -> Column:
 def simhash_lines(keyed: DataFrame) -> DataFrame:
     """Each distinct normalized line's hash `node`, `simhash` and `first` occurrence.
 
-    The features are the line's distinct words, each weighted by its length.
+    Every distinct word of a line votes on each bit. Lines are grouped as they stand first, so the
+    votes are counted once per spelling, and without a further shuffle.
     """
-    lines = keyed.select("key", F.posexplode(_lines("text")).alias("position", "raw"))
-    # Unlike a filter, the generator is not pushed down, which would normalize each line twice.
-    normalized = F.explode(F.array_remove(F.array(normalize_line(F.col("raw"))), ""))
-    distinct = (
-        lines.select(F.struct("key", "position").alias("place"), normalized.alias("line"))
-        .groupBy(F.xxhash64("line").alias("node"))
-        .agg(F.min("place").alias("place"), F.first("line").alias("line"))
+    spellings = (
+        keyed.select("key", F.posexplode(_lines("text")).alias("position", "line"))
+        .groupBy(F.xxhash64("line").alias("spelling"))
+        .agg(F.min(F.struct("key", "position")).alias("place"), F.first("line").alias("line"))
+        .select("spelling", "place.key.*", "place.position", word_hashes("line").alias("words"))
+        .withColumn("node", F.xxhash64("words"))
     )
-    place = ["no_id", "id", "text_hash", "position"]
-    word = F.explode(F.array_distinct(F.split("line", " "))).alias("word")
-    features = distinct.select("node", "place.key.*", "place.position", word).withColumns(
-        {"bits": F.xxhash64("word"), "weight": F.octet_length("word")}
-    )
-
-    lanes, low_half = 1 << LANE_BITS | 1, (1 << LANE_BITS) - 1
-    votes = [f"sum((bits >> {bit} & {lanes}) * weight) AS votes{bit}" for bit in range(LANE_BITS)]
-    majority = [
-        f"(bigint((votes{bit} & {low_half}) > half) << {bit} "
-        f"| bigint((votes{bit} >> {LANE_BITS}) > half) << {bit + LANE_BITS})"
+    lanes, low_lane = 1 << LANE_BITS | 1, (1 << LANE_BITS) - 1
+    votes = [F.expr(f"sum(word >> {bit} & {lanes}) AS votes{bit}") for bit in range(LANE_BITS)]
+    majority = " | ".join(
+        f"bigint((votes{bit} & {low_lane}) > half) << {bit} "
+        f"| bigint((votes{bit} >> {LANE_BITS}) > half) << {bit + LANE_BITS}"
         for bit in range(LANE_BITS)
-    ]
-    half = F.shiftright(F.sum("weight"), 1).alias("half")
+    )
+    carried = (F.first(name).alias(name) for name in ("node", *KEY_FIELDS, "position"))
     return (
-        features.groupBy("node")
-        .agg(half, *(F.first(name).alias(name) for name in place), *map(F.expr, votes))
-        .select(
-            "node",
-            F.expr(" | ".join(majority)).alias("simhash"),
-            F.struct(F.struct(*place[:-1]).alias("key"), "position").alias("first"),
-        )
+        spellings.withColumn("word", F.explode(F.array_distinct("words")))
+        .groupBy("spelling")
+        .agg(F.shiftright(F.count("*"), 1).alias("half"), *carried, *votes)
+        .groupBy("node", F.expr(majority).alias("simhash"))
+        .agg(F.min(F.struct(F.struct(*KEY_FIELDS).alias("key"), "position")).alias("first"))
     )
 
 
-def _word_symbols(line: Column) -> Column:
-    def symbol(word: Column) -> Column:
-        return F.lpad(F.hex(FIRST_SYMBOL + F.pmod(F.xxhash64(word), N_SYMBOLS)), 8, "0")
+def _word_symbols(words: Column | str) -> Column:
+    def in_hex(word: Column) -> Column:
+        return F.lpad(F.hex(FIRST_SYMBOL + F.pmod(word, N_SYMBOLS)), 8, "0")
 
-    symbols = F.transform(F.split(normalize_line(line), " "), symbol)
-    return F.decode(F.unhex(F.array_join(symbols, "")), "UTF-32")
+    return F.decode(F.unhex(F.array_join(F.transform(words, in_hex), "")), "UTF-32")
 
 
 def _is_similar(left: Column, right: Column, min_similarity: float) -> Column:
@@ -130,12 +123,8 @@ def _positions_by_document(lines: DataFrame) -> DataFrame:
     return lines.groupBy("first.key").agg(F.collect_list("first.position").alias("positions"))
 
 
-def _broadcast_positions(stored: DataFrame) -> DataFrame:
-    return broadcast_if_small(stored, WIDE_ROW + F.size("positions"))
-
-
-def _lines_at(positions: Column | str) -> Column:
-    return bound(_lines("text"), lambda lines: F.transform(positions, lambda at: lines[at]))
+def _pick(lines: Column, positions: Column | str) -> Column:
+    return bound(lines, lambda own: F.transform(positions, lambda at: own[at]))
 
 
 def _link_lines(
@@ -144,11 +133,12 @@ def _link_lines(
     def confirm(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("high", "low")).alias("node"))
         wanted = lines.join(broadcast_if_small(nodes), "node", "left_semi")
-        positions = _broadcast_positions(workspace.store(_positions_by_document(wanted)))
-        raw = keyed.join(positions, "key").select(F.explode(_lines_at("positions")).alias("line"))
-        spelled = raw.select(
-            F.xxhash64(normalize_line(F.col("line"))).alias("node"),
-            _word_symbols(F.col("line")).alias("symbols"),
+        positions = workspace.store(_positions_by_document(wanted))
+        spelled = (
+            keyed.join(broadcast_if_small(positions, WIDE_ROW + F.size("positions")), "key")
+            .select(F.explode(_pick(_lines("text"), "positions")).alias("line"))
+            .select(word_hashes("line").alias("words"))
+            .select(F.xxhash64("words").alias("node"), _word_symbols("words").alias("symbols"))
         )
         sides = with_both_sides(pairs, workspace.store(spelled.distinct()))
         similar = _is_similar(F.col("left"), F.col("right"), rule.min_similarity)
@@ -160,7 +150,9 @@ def _link_lines(
     buckets = [
         F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in rule.table_masks()
     ]
-    members = lines.select(
+    # A line becomes a row in every table, so a task must hold fewer lines than a scan gives it.
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = lines.repartition(n_tasks, "node").select(
         F.explode(F.array(*buckets)).alias("bucket"), "node", F.col("simhash").alias("traits")
     )
     return link_buckets(members, is_near, confirm, workspace)
@@ -184,15 +176,14 @@ def dedup_lines(docs: DataFrame, rule: LineSimilarity = LineSimilarity()) -> Dat
         groups = lines.join(links, "node", "left").groupBy(F.coalesce("component", "node"))
         survivors = store(_positions_by_document(groups.agg(F.min("first").alias("first"))))
 
-    wordless = F.transform(
-        _lines("text"), lambda line, at: F.when(~line.rlike(f"[{WORD_CHARACTERS}]"), at)
-    )
-    kept = F.sort_array(F.concat(F.array_compact(wordless), F.coalesce("positions", F.array())))
-    n_lines = F.zeroifnull(F.array_size(_lines("text"))).cast("long")
+    wordless = F.transform("lines", lambda own, at: F.when(~own.rlike(f"[{WORD_CHARACTERS}]"), at))
+    kept = F.sort_array(F.array_union(F.array_compact(wordless), F.ifnull("positions", F.array())))
+    n_lines = F.zeroifnull(F.array_size("lines")).cast("long")
+    split = keyed.join(survivors, "key", "left").withColumn("lines", _lines("text"))
     return with_results(
-        keyed.join(_broadcast_positions(survivors), "key", "left").withColumn("kept", kept),
+        split.withColumn("kept", kept),
         {
-            "text": F.array_join(_lines_at("kept"), "\n"),
+            "text": F.array_join(_pick(F.col("lines"), "kept"), "\n"),
             "n_lines": n_lines,
             "n_removed_lines": n_lines - F.zeroifnull(F.array_size("kept")),
         },
