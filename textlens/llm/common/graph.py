@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
     """Rewrite `(high, low)` edges until each node but its component's least points at that one.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which need O(log² n)
-    rounds even on a chain. A node's least neighbour is aggregated and joined back, so the edges of
+    passes even on a chain. A node's least neighbour is aggregated and joined back, so the edges of
     a hub never have to meet in one task.
     """
     edges = workspace.store(edges.select(*_edge("high", "low")).distinct())
@@ -112,7 +112,11 @@ def _stray_pairs(
 
 
 def link_buckets(
-    members: DataFrame, may_link: MayLink, confirm: Confirm, workspace: Workspace
+    members: DataFrame,
+    may_link: MayLink,
+    confirm: Confirm,
+    workspace: Workspace,
+    sieve: tuple[DataFrame, MayLink] | None = None,
 ) -> DataFrame:
     """The components of nodes that share a bucket and pass both tests, without listing all pairs.
 
@@ -125,6 +129,8 @@ def link_buckets(
         may_link: A cheap, symmetric test on the traits of two nodes.
         confirm: Takes pairs `(high, low)` and returns those that are truly linked.
         workspace: Holds the intermediate tables and the result.
+        sieve: Larger `traits` by `node` and a stricter test on them, for the second step alone.
+            It may read the column `bucket`, to let a pair through in only one of its buckets.
 
     Returns:
         `node` and `component`, the least node reachable, for the nodes where the two differ.
@@ -133,6 +139,9 @@ def link_buckets(
     tried = workspace.store(_leader_pairs(sharers, may_link, workspace))
     stars = connected_components(confirm(tried), workspace)
 
+    if sieve:
+        finer_traits, may_link = sieve
+        sharers = sharers.drop("traits").join(finer_traits, "node")
     rest = _stray_pairs(sharers, stars, may_link, workspace)
     rest = workspace.store(rest.join(tried, ["high", "low"], "left_anti"))
     if not rest.isEmpty():

@@ -23,6 +23,8 @@ from textlens.llm.common.workspace import Workspace, store
 from textlens.plans.partitioning import broadcast_if_small
 
 SET_DIGEST = ["digest_high", "digest_low"]
+# The 64-bit words of a sketch in which each shingle flips one bit.
+PARITY_WORDS = [f"parity{number}" for number in range(8)]
 SIGNATURE_FIELDS = "n_shingles long, digest_high long, digest_low long, halves array<long>"
 
 
@@ -103,34 +105,42 @@ def _full_sets(keyed: DataFrame, suspects: DataFrame, scheme: TensoredMinHash) -
     return texts.select("node", shingles.alias("shingles"))
 
 
+def _shared_parts(contents: DataFrame) -> DataFrame:
+    """Each set's `size`, and the count `n_shared` and parities of the shingles that others have.
+
+    Taking a set's own shingles away from all of them spares joining on the frequent ones.
+    """
+    shingles = contents.select("node", F.explode("shingles").alias("shingle"))
+    own = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n_sets"))
+    own = own.filter("n_sets = 1").select("node", "shingle", F.lit(-1).alias("sign"))
+    word, bit = F.pmod(F.shiftright("shingle", 6), len(PARITY_WORDS)), "1L << int(shingle & 63)"
+    parities = (
+        F.bit_xor(F.when(word == number, F.expr(bit)).otherwise(0)).alias(name)
+        for number, name in enumerate(PARITY_WORDS)
+    )
+    return (
+        own.union(shingles.withColumn("sign", F.lit(1)))
+        .groupBy("node")
+        .agg(F.expr("count_if(sign > 0) AS size"), F.sum("sign").alias("n_shared"), *parities)
+    )
+
+
 def _table_members(suspects: DataFrame, contents: DataFrame, scheme: TensoredMinHash) -> DataFrame:
-    """Each suspect's table keys, with its size and how many of its shingles any other one has.
+    """Each suspect's table keys as `buckets`, with its `_shared_parts`.
 
     Documents that share only boilerplate meet in large buckets. Their own shingles prove that they
     are near no other, which spares comparing them with each other.
     """
-    own = (
-        contents.select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("n_sets"))
-        .filter("n_sets = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("n_own"))
-    )
-    size, halves = F.col("n_shingles"), F.col("halves")
-    n_shared = size - F.zeroifnull("n_own")
+    halves, n_shared = F.col("halves"), F.col("n_shared")
     keys = F.transform(
         halves,
         lambda half, at: F.transform(F.slice(halves, 1, at), lambda other: F.xxhash64(half, other)),
     )
     return (
-        suspects.join(own, "node", "left")
-        .filter(scheme.reaches_threshold(n_shared, size, n_shared))
-        .select(
-            "node",
-            F.struct(size.alias("size"), n_shared.alias("n_shared")).alias("traits"),
-            F.flatten(keys).alias("buckets"),
-        )
+        _shared_parts(contents)
+        .filter(scheme.reaches_threshold(n_shared, F.col("size"), n_shared))
+        .join(suspects.select("node", "halves"), "node")
+        .withColumn("buckets", F.flatten(keys))
     )
 
 
@@ -144,14 +154,31 @@ def _link_sets(
         most_common = F.least(one["n_shared"], other["n_shared"])
         return scheme.reaches_threshold(most_common, one["size"], other["size"])
 
+    def passes_sieve(one: Column, other: Column) -> Column:
+        """Pass a pair in the first table that it shares, unless the sketches rule it out.
+
+        Each bit in which two sketches differ proves a shingle that only one of the sets has.
+        """
+        n_unequal = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in PARITY_WORDS)
+        most_common = F.shiftright(one["n_shared"] + other["n_shared"] - n_unequal, 1)
+        common = F.array_intersect(one["halves"], other["halves"])
+        return (
+            may_link(one, other)
+            & scheme.reaches_threshold(most_common, one["size"], other["size"])
+            & (F.col("bucket") == F.xxhash64(F.get(common, 1), F.get(common, 0)))
+        )
+
     def confirm(pairs: DataFrame) -> DataFrame:
         n_common = F.size(F.array_intersect("left", "right"))
         similar = scheme.reaches_threshold(n_common, F.size("left"), F.size("right"))
         return with_both_sides(pairs, contents).filter(similar).select("high", "low")
 
-    members = workspace.store(_table_members(suspects, contents, scheme))
-    members = members.select(F.explode("buckets").alias("bucket"), "node", "traits")
-    return link_buckets(members, may_link, confirm, workspace)
+    nodes = workspace.store(_table_members(suspects, contents, scheme))
+    counts = F.struct("size", "n_shared").alias("traits")
+    members = nodes.select(F.explode("buckets").alias("bucket"), "node", counts)
+    finer = F.struct("size", "n_shared", "halves", *PARITY_WORDS).alias("traits")
+    sieve = nodes.select("node", finer), passes_sieve
+    return link_buckets(members, may_link, confirm, workspace, sieve)
 
 
 def _group_heads(keyed: DataFrame, scheme: TensoredMinHash) -> DataFrame:
