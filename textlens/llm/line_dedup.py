@@ -19,12 +19,13 @@ from textlens.llm.common.workspace import Workspace, store
 from textlens.plans.partitioning import broadcast_if_small
 
 FINGERPRINT_BITS = 64
-# One 64-bit sum holds the votes for two bits. No line is long enough to overflow half of it.
+# One 64-bit sum holds the votes for several bits: in eight lanes for a short run of words, and in
+# two for a whole line. No line is long enough to overflow those.
+RUN_WORDS, BYTE_LANES = 127, 0x0101010101010101
 LANE_BITS = 32
 WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # Words are compared as single characters, drawn from the 2^20 code points above U+FFFF.
 FIRST_SYMBOL, N_SYMBOLS = 0x10000, 0x100000
-PIECE_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -69,11 +70,30 @@ def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
+def _vote_counting() -> tuple[list[Column], list[Column], Column]:
+    """Aggregates over a run of `word` hashes, those over a line's runs, and the winning bits."""
+    in_runs = [f"sum(word >> {bit} & {BYTE_LANES}) AS run{bit}" for bit in range(8)]
+    in_lines = [
+        f"sum(run{bit % 8} >> {bit - bit % 8} & {0xFF << LANE_BITS | 0xFF}) AS votes{bit}"
+        for bit in range(LANE_BITS)
+    ]
+    majority = " | ".join(
+        f"bigint((votes{bit} & {(1 << LANE_BITS) - 1}) > half) << {bit} "
+        f"| bigint((votes{bit} >> {LANE_BITS}) > half) << {bit + LANE_BITS}"
+        for bit in range(LANE_BITS)
+    )
+    return (
+        list(map(F.expr, ["count(*) AS n_words", *in_runs])),
+        list(map(F.expr, ["sum(n_words) div 2 AS half", *in_lines])),
+        F.expr(majority),
+    )
+
+
 def simhash_lines(keyed: DataFrame) -> DataFrame:
-    """Each distinct normalized line's hash `node`, `simhash` and `first` occurrence.
+    """For each distinct line, its normal form's hash `node`, `simhash` and `first` occurrence.
 
-    Every distinct word of a line votes on each bit. Lines are grouped as they stand first, so the
-    votes are counted once per spelling, and without a further shuffle.
+    Every distinct word of a line votes on each bit. Lines are grouped first, so the votes are
+    counted once per spelling, and without a further shuffle.
     """
     spellings = (
         keyed.select("key", F.posexplode(_lines("text")).alias("position", "line"))
@@ -82,20 +102,19 @@ def simhash_lines(keyed: DataFrame) -> DataFrame:
         .select("spelling", "place.key.*", "place.position", word_hashes("line").alias("words"))
         .withColumn("node", F.xxhash64("words"))
     )
-    lanes, low_lane = 1 << LANE_BITS | 1, (1 << LANE_BITS) - 1
-    votes = [F.expr(f"sum(word >> {bit} & {lanes}) AS votes{bit}") for bit in range(LANE_BITS)]
-    majority = " | ".join(
-        f"bigint((votes{bit} & {low_lane}) > half) << {bit} "
-        f"| bigint((votes{bit} >> {LANE_BITS}) > half) << {bit + LANE_BITS}"
-        for bit in range(LANE_BITS)
-    )
-    carried = (F.first(name).alias(name) for name in ("node", *KEY_FIELDS, "position"))
+    carried = [F.min(name).alias(name) for name in ("node", *KEY_FIELDS, "position")]
+    in_runs, in_lines, majority = _vote_counting()
     return (
-        spellings.withColumn("word", F.explode(F.array_distinct("words")))
+        spellings.select("*", F.posexplode(F.array_distinct("words")).alias("at", "word"))
+        .groupBy("spelling", F.expr(f"at div {RUN_WORDS}"))
+        .agg(*carried, *in_runs)
         .groupBy("spelling")
-        .agg(F.shiftright(F.count("*"), 1).alias("half"), *carried, *votes)
-        .groupBy("node", F.expr(majority).alias("simhash"))
-        .agg(F.min(F.struct(F.struct(*KEY_FIELDS).alias("key"), "position")).alias("first"))
+        .agg(*carried, *in_lines)
+        .select(
+            "node",
+            majority.alias("simhash"),
+            F.struct(F.struct(*KEY_FIELDS).alias("key"), "position").alias("first"),
+        )
     )
 
 
@@ -107,10 +126,10 @@ def _word_symbols(words: Column | str) -> Column:
 
 
 def _is_similar(left: Column, right: Column, min_similarity: float) -> Column:
-    """Test the edit distance. Summed over pieces it has an upper bound that takes linear time."""
+    """Test the edit distance. Summed over short pieces it has a far cheaper upper bound."""
     longer = F.greatest(F.length(left), F.length(right))
     allowed = (longer - F.ceil(F.round(longer * min_similarity, 6))).cast("int")
-    piece = F.lit(PIECE_WORDS)
+    piece = F.ceil(F.sqrt(longer)).cast("int")
     upper_bound = F.aggregate(
         F.sequence(F.lit(1), longer, piece),
         F.lit(0),
@@ -133,6 +152,7 @@ def _link_lines(
     def confirm(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("high", "low")).alias("node"))
         wanted = lines.join(broadcast_if_small(nodes), "node", "left_semi")
+        wanted = wanted.groupBy("node").agg(F.min("first").alias("first"))
         positions = workspace.store(_positions_by_document(wanted))
         spelled = (
             keyed.join(broadcast_if_small(positions, WIDE_ROW + F.size("positions")), "key")
@@ -152,7 +172,8 @@ def _link_lines(
     ]
     # A line becomes a row in every table, so a task must hold fewer lines than a scan gives it.
     n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = lines.repartition(n_tasks, "node").select(
+    prints = lines.select("node", "simhash").repartition(n_tasks, "node").distinct()
+    members = prints.select(
         F.explode(F.array(*buckets)).alias("bucket"), "node", F.col("simhash").alias("traits")
     )
     return link_buckets(members, is_near, confirm, workspace)
