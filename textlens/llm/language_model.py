@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from textlens.llm.common.blocks import (
 )
 from textlens.llm.common.documents import keyed_texts
 from textlens.llm.common.texts import SPACED_WORD, Words
+from textlens.llm.common.workspace import store
 from textlens.llm.elias_fano import EliasFano
 from textlens.llm.ngram_trie import (
     NO_WORD,
@@ -49,10 +51,17 @@ SCORE_FIELDS = "doc_id long, n_tokens long, n_known long, base_score double, sco
 
 @dataclass(frozen=True)
 class TaskSizes:
-    """How much one task holds in memory. The scores do not depend on these."""
+    """How much is held at a time. The scores do not depend on these.
+
+    Attributes:
+        block_bytes: The text in a block, which one task holds in memory.
+        tokens_per_shard: The training tokens behind a trie, which one task builds in memory.
+        scoring_passes: Documents are scored in this many parts, to save shuffle space.
+    """
 
     block_bytes: int = 8_000_000
     tokens_per_shard: int = 1_200_000
+    scoring_passes: int = 2
 
 
 @dataclass(frozen=True)
@@ -295,5 +304,9 @@ def score_documents(
         )
 
     blocks = _with_word_ids(_token_blocks(docs, sizes), model.vocabulary, sizes)
-    answers = answer(blocks.send(ask), respond, sizes.tokens_per_shard)
-    return blocks.meet(answers, interpolate, SCORE_FIELDS)
+    scores = []
+    for part in blocks.parts(sizes.scoring_passes):
+        answers = answer(part.send(ask), respond, sizes.tokens_per_shard)
+        scores.append(store(part.meet(answers, interpolate, SCORE_FIELDS)))
+    blocks.close()
+    return reduce(DataFrame.union, scores)
