@@ -1,16 +1,14 @@
 """Fuzzy line dedup, against testing every pair of lines."""
 
+import random
 from itertools import combinations
 
-import numpy as np
 import pytest
-import xxhash
 
 from tests.llm import brute_force
-from tests.llm.corpora import bag, bag_of, documents, edited, odd_rows, prose
+from tests.llm.corpora import bag, bag_of, documents, edited, odd_rows, prose, words
 from textlens.llm.line_dedup import LineSimilarity, dedup_lines
 
-RULE = LineSimilarity()
 NOTICE, ESSAY = prose("notice", 150), prose("essay", 600)
 ROWS = [
     (1, f"Page 1 of 20\n{NOTICE}\n\n---\n{ESSAY}\npage 2 of 20"),
@@ -22,28 +20,20 @@ ROWS = [
 ]
 
 
-def simhash(words):
-    hashes = np.array([xxhash.xxh64_intdigest(word.encode(), 42) for word in set(words)], np.uint64)
-    votes = (hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0)
-    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
+def are_linked(one, other, percent):
+    allowed = max(len(one), len(other)) * (100 - percent) // 100
+    if abs(len(one) - len(other)) > allowed or len(set(one) - set(other)) > allowed:
+        return False
+    return brute_force.edit_distance(one, other) <= allowed
 
 
-def are_linked(one, other, differences):
-    return (
-        differences.bit_count() <= RULE.max_distance
-        and any(differences & mask == 0 for mask in RULE.table_masks())
-        and 5 * brute_force.edit_distance(one, other) <= max(len(one), len(other))
-    )
-
-
-def deduplicated(rows):
+def deduplicated(rows, percent=80):
     docs = {row for row in rows if row[1] is not None}
     docs = sorted(docs, key=lambda doc: (doc[0] is None, doc[0] or 0))
     normal = {line: brute_force.line_words(line) for _, text in docs for line in text.split("\n")}
     forms = sorted(set(normal.values()) - {()})
-    prints = list(map(simhash, forms))
     pairs = combinations(range(len(forms)), 2)
-    links = [(i, j) for i, j in pairs if are_linked(forms[i], forms[j], prints[i] ^ prints[j])]
+    links = [(i, j) for i, j in pairs if are_linked(forms[i], forms[j], percent)]
     groups, seen, results = dict(zip(forms, brute_force.components(len(forms), links))), set(), {}
     for doc in docs:
         lines, kept = doc[1].split("\n"), []
@@ -70,7 +60,7 @@ def test_edits_go_but_the_same_words_in_another_order_stay(result):
     assert texts[1] == f"Page 1 of 20\n{NOTICE}\n\n---\n{ESSAY}"
     assert texts[2] == f"\n---\n{prose('own', 9)}"
     assert texts[3] and not texts[4]
-    assert sum(not texts[doc_id] for doc_id in range(10, 22)) >= 9
+    assert sum(not texts[doc_id] for doc_id in range(10, 22)) == 12
 
 
 def test_other_columns_are_kept_and_no_python_runs(result):
@@ -78,11 +68,35 @@ def test_other_columns_are_kept_and_no_python_runs(result):
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
 
-def test_fingerprints_within_the_sure_distance_always_share_a_table():
-    masks = RULE.table_masks()
-    for bits in combinations(range(64), RULE.sure_distance):
-        differences = sum(1 << bit for bit in bits)
-        assert any(differences & mask == 0 for mask in masks)
+def test_every_line_at_the_least_similarity_goes_and_none_below_it(spark):
+    originals, similar, different = [], [], []
+    for length in (5, 6, 9, 10, 14, 15, 25, 40, 100, 400):
+        places = range(2, length - 2, 5)
+        swapped, cut, grown, beyond = (words(f"{kind}{length}", length) for kind in "abcd")
+        fewer = [[w for at, w in enumerate(own) if at not in places] for own in (cut, grown)]
+        originals += map(" ".join, (swapped, cut, fewer[1], beyond))
+        similar += [edited(" ".join(swapped), *places), " ".join(fewer[0]), " ".join(grown)]
+        different += [edited(" ".join(beyond), 0, *places)]
+    texts = ["\n".join(lines) for lines in (originals, similar, different)]
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    assert dict(result.select("doc_id", "text").collect()) == {0: texts[0], 1: "", 2: texts[2]}
+
+
+@pytest.mark.parametrize("percent", [40, 80])
+def test_random_edits_are_judged_by_edit_similarity_alone(spark, percent):
+    generator, lines = random.Random(percent), []
+    for seed in range(120):
+        vocabulary = words(seed, generator.choice([3, 200]))
+        own = generator.choices(vocabulary, k=generator.randint(1, 30))
+        lines.append(" ".join(own))
+        for _ in range(1 + len(own) * (100 - percent) // 70):
+            at, new = generator.randint(0, len(own)), generator.randint(0, 1)
+            own[at : at + generator.randint(0, 1)] = generator.choices(vocabulary, k=new)
+        lines.append(" ".join(own))
+    rows = list(enumerate(lines))
+    result = dedup_lines(documents(spark, rows), LineSimilarity(min_similarity=percent / 100))
+    columns = ("doc_id", "text", "n_lines", "n_removed_lines")
+    assert bag_of(result, *columns) == bag(deduplicated(rows, percent))
 
 
 def test_no_documents(no_documents):

@@ -1,28 +1,29 @@
 """Remove lines that repeat across a corpus, exactly or nearly. Spark SQL only.
 
-Each distinct normalized line gets a 64-bit SimHash. Two fingerprints that differ in a few bits must
-agree on some whole blocks (Manku et al., 2007), so lines meet in buckets keyed by those blocks.
+A word edit spoils only the few runs of words (grams) around it. So a line with too many grams of
+its own has no similar line, and two similar lines share one of their rarest grams (prefix
+filtering, Chaudhuri et al., 2006). Lines meet in buckets keyed by those, and no pair is missed.
 Word-level edit similarity confirms a link, and each connected group keeps its first occurrence.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textlens.llm.common.documents import KEY_FIELDS, bound, keyed_texts, with_results
-from textlens.llm.common.graph import WIDE_ROW, link_buckets, with_both_sides
+from textlens.llm.common.documents import bound, keyed_texts, with_results
+from textlens.llm.common.graph import link_buckets, with_both_sides
 from textlens.llm.common.workspace import Workspace, store
 from textlens.plans.partitioning import broadcast_if_small
 
-FINGERPRINT_BITS = 64
-# One 64-bit sum holds the votes for several bits: in eight lanes for a short run of words, and in
-# two for a whole line. No line is long enough to overflow those.
-RUN_WORDS, BYTE_LANES = 127, 0x0101010101010101
-LANE_BITS = 32
+# Triples are seldom shared by chance. Pairs tell lines apart better if they quote the same passage.
+SCREEN_WIDTH, BUCKET_WIDTH = 3, 2
+# All grams of the corpus are counted, one share at a time, so that few lie on disk at once.
+SCREEN_PASSES = 4
+MASKS = ("mask0", "mask1", "mask2", "mask3")
 WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # Words are compared as single characters, drawn from the 2^20 code points above U+FFFF.
 FIRST_SYMBOL, N_SYMBOLS = 0x10000, 0x100000
@@ -33,29 +34,30 @@ class LineSimilarity:
     """When two lines count as the same.
 
     Attributes:
-        n_blocks: Fingerprints are cut into this many blocks. More blocks make more tables with
-            longer keys: 6 gives 20 tables of 32 bits, and 8 gives 56 of 40. Keys should have more
-            than log2(distinct lines) bits, or unrelated lines meet by chance.
-        sure_distance: Lines whose fingerprints differ in at most this many bits always meet.
-        max_distance: Lines that meet are compared if they differ in at most this many bits.
         min_similarity: The least value of 1 - word edits / words of the longer line.
     """
 
-    n_blocks: int = 6
-    sure_distance: int = 3
-    max_distance: int = 10
     min_similarity: float = 0.8
 
     def __post_init__(self) -> None:
-        if not 0 <= self.sure_distance <= self.max_distance or self.n_blocks <= self.sure_distance:
-            raise ValueError("sure_distance must be below n_blocks and at most max_distance")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
 
-    def table_masks(self) -> list[int]:
-        """The bits of each choice of blocks that close fingerprints may agree on, as longs."""
-        cuts = [FINGERPRINT_BITS * block // self.n_blocks for block in range(self.n_blocks + 1)]
-        blocks = [(1 << end) - (1 << start) for start, end in zip(cuts, cuts[1:])]
-        masks = map(sum, combinations(blocks, self.n_blocks - self.sure_distance))
-        return [(mask + 2**63) % 2**64 - 2**63 for mask in masks]
+    def allowed_edits(self, longer: Column) -> Column:
+        """The most word edits between similar lines, given the length of the longer one."""
+        return (longer - F.ceil(longer * self.min_similarity - 5e-7)).cast("int")
+
+    def gram_width(self, wanted: int) -> int:
+        """The widest grams, up to `wanted` words, of which similar lines must still share one."""
+        return max(n for n in range(1, wanted + 1) if n * (1 - self.min_similarity) <= 1)
+
+    def max_lost_grams(self, n_words: Column, width: int) -> Column:
+        """How many of a line's grams a similar line can lack.
+
+        An edit spoils at most `width` grams. A longer partner allows more edits, but each word
+        that it adds is an insertion, which spoils one gram less. At a `gram_width` that evens out.
+        """
+        return F.floor(n_words * (width * (1 - self.min_similarity)) + 1e-5)
 
 
 def word_hashes(line: Column | str) -> Column:
@@ -70,54 +72,79 @@ def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _vote_counting() -> tuple[list[Column], list[Column], Column]:
-    """Aggregates over a run of `word` hashes, those over a line's runs, and the winning bits."""
-    in_runs = [f"sum(word >> {bit} & {BYTE_LANES}) AS run{bit}" for bit in range(8)]
-    in_lines = [
-        f"sum(run{bit % 8} >> {bit - bit % 8} & {0xFF << LANE_BITS | 0xFF}) AS votes{bit}"
-        for bit in range(LANE_BITS)
-    ]
-    majority = " | ".join(
-        f"bigint((votes{bit} & {(1 << LANE_BITS) - 1}) > half) << {bit} "
-        f"| bigint((votes{bit} >> {LANE_BITS}) > half) << {bit + LANE_BITS}"
-        for bit in range(LANE_BITS)
-    )
+def _distinct_lines(keyed: DataFrame) -> DataFrame:
+    """For each spelling of a line, its `words`, their hash `node` and its `first` occurrence."""
     return (
-        list(map(F.expr, ["count(*) AS n_words", *in_runs])),
-        list(map(F.expr, ["sum(n_words) div 2 AS half", *in_lines])),
-        F.expr(majority),
+        keyed.select("key", F.posexplode(_lines("text")).alias("position", "line"))
+        .groupBy(F.xxhash64("line").alias("spelling"))
+        .agg(F.min(F.struct("key", "position")).alias("first"), F.first("line").alias("line"))
+        .select("first", word_hashes("line").alias("words"))
+        .withColumns({"node": F.xxhash64("words"), "n_words": F.size("words")})
     )
 
 
-def simhash_lines(keyed: DataFrame) -> DataFrame:
-    """For each distinct line, its normal form's hash `node`, `simhash` and `first` occurrence.
+def _grams(lines: DataFrame, width: int) -> DataFrame:
+    """A row for each run of `width` words, with the runs that overhang the ends of a line."""
+    blanks = [F.array_repeat(F.lit(0).cast("long"), count) for count in range(width)]
+    shifted = [F.concat(before, "words", after) for before, after in zip(blanks, blanks[::-1])]
+    runs = lines.select("node", "n_words", F.explode(F.arrays_zip(*shifted)).alias("run"))
+    return runs.select("node", "n_words", F.xxhash64("run").alias("gram"))
+
+
+def _suspects(lines: DataFrame, rule: LineSimilarity, workspace: Workspace) -> DataFrame:
+    """The normal forms that share enough of their grams with the corpus to have a similar line."""
+    width, n_words = rule.gram_width(SCREEN_WIDTH), F.col("n_words")
+    lines = lines.filter((n_words > 0) & (rule.allowed_edits(n_words + 1) > 0)).drop("first")
+
+    def count_unique(share: int) -> DataFrame:
+        grams = _grams(lines, width).filter(F.pmod("gram", SCREEN_PASSES) == share)
+        counts = grams.groupBy("gram").agg(F.count("*").alias("uses"), F.min("node").alias("node"))
+        return workspace.store(counts.filter("uses = 1").groupBy("node").count())
+
+    unique = reduce(DataFrame.union, map(count_unique, range(SCREEN_PASSES)))
+    unique = unique.groupBy("node").agg(F.sum("count").alias("n_unique"))
+    nodes = lines.select("node", "n_words").distinct().join(unique, "node", "left")
+    nodes = nodes.filter(F.zeroifnull("n_unique") <= rule.max_lost_grams(n_words, width))
+    nodes = broadcast_if_small(workspace.store(nodes.select("node")))
+    return workspace.store(lines.join(nodes, "node", "left_semi").distinct())
+
 
-    Every distinct word of a line votes on each bit. Lines are grouped first, so the votes are
-    counted once per spelling, and without a further shuffle.
+def _rarest_grams(lines: DataFrame, rule: LineSimilarity, workspace: Workspace) -> DataFrame:
+    """Each line's rarest grams as `bucket`, one more than it can lose, less the unique ones.
+
+    All lines rank grams alike, so the rarest gram that similar lines share is listed for both.
     """
-    spellings = (
-        keyed.select("key", F.posexplode(_lines("text")).alias("position", "line"))
-        .groupBy(F.xxhash64("line").alias("spelling"))
-        .agg(F.min(F.struct("key", "position")).alias("place"), F.first("line").alias("line"))
-        .select("spelling", "place.key.*", "place.position", word_hashes("line").alias("words"))
-        .withColumn("node", F.xxhash64("words"))
-    )
-    carried = [F.min(name).alias(name) for name in ("node", *KEY_FIELDS, "position")]
-    in_runs, in_lines, majority = _vote_counting()
+    width = rule.gram_width(BUCKET_WIDTH)
+    grams = _grams(lines, width)
+    repeated = workspace.store(grams.groupBy("gram").count().filter("count > 1"))
+    by_rarity = Window.partitionBy("node").orderBy(F.asc_nulls_first("count"), "gram")
     return (
-        spellings.select("*", F.posexplode(F.array_distinct("words")).alias("at", "word"))
-        .groupBy("spelling", F.expr(f"at div {RUN_WORDS}"))
-        .agg(*carried, *in_runs)
-        .groupBy("spelling")
-        .agg(*carried, *in_lines)
-        .select(
-            "node",
-            majority.alias("simhash"),
-            F.struct(F.struct(*KEY_FIELDS).alias("key"), "position").alias("first"),
-        )
+        grams.join(broadcast_if_small(repeated), "gram", "left")
+        .withColumn("rank", F.dense_rank().over(by_rarity))
+        .filter(F.col("rank") <= rule.max_lost_grams(F.col("n_words"), width) + 1)
+        .filter(F.isnotnull("count"))
+        .select("node", F.col("gram").alias("bucket"))
+        .distinct()
     )
 
 
+def _traits(lines: DataFrame) -> DataFrame:
+    """Each line's length, and `MASKS` in which each of its words sets one bit."""
+    masks = [
+        F.expr(f"bit_or(bigint(pmod(word >> 6, {len(MASKS)}) = {at}) << int(word & 63)) AS {name}")
+        for at, name in enumerate(MASKS)
+    ]
+    words = lines.select("node", "n_words", F.explode("words").alias("word"))
+    traits = words.groupBy("node", "n_words").agg(*masks)
+    return traits.select("node", F.struct("n_words", *MASKS).alias("traits"))
+
+
+def _least_edits(one: Column, other: Column) -> Column:
+    """A lower bound from two `_traits`: words that only `one` has must go, and it must grow."""
+    lost = sum(F.bit_count(one[name].bitwiseAND(F.bitwise_not(other[name]))) for name in MASKS)
+    return lost + F.greatest(other["n_words"] - one["n_words"], F.lit(0))
+
+
 def _word_symbols(words: Column | str) -> Column:
     def in_hex(word: Column) -> Column:
         return F.lpad(F.hex(FIRST_SYMBOL + F.pmod(word, N_SYMBOLS)), 8, "0")
@@ -125,10 +152,10 @@ def _word_symbols(words: Column | str) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, in_hex), "")), "UTF-32")
 
 
-def _is_similar(left: Column, right: Column, min_similarity: float) -> Column:
+def _is_similar(left: Column, right: Column, rule: LineSimilarity) -> Column:
     """Test the edit distance. Summed over short pieces it has a far cheaper upper bound."""
     longer = F.greatest(F.length(left), F.length(right))
-    allowed = (longer - F.ceil(F.round(longer * min_similarity, 6))).cast("int")
+    allowed = rule.allowed_edits(longer)
     piece = F.ceil(F.sqrt(longer)).cast("int")
     upper_bound = F.aggregate(
         F.sequence(F.lit(1), longer, piece),
@@ -146,37 +173,22 @@ def _pick(lines: Column, positions: Column | str) -> Column:
     return bound(lines, lambda own: F.transform(positions, lambda at: own[at]))
 
 
-def _link_lines(
-    keyed: DataFrame, lines: DataFrame, rule: LineSimilarity, workspace: Workspace
-) -> DataFrame:
+def _link_lines(lines: DataFrame, rule: LineSimilarity, workspace: Workspace) -> DataFrame:
+    suspects = _suspects(lines, rule, workspace)
+
     def confirm(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("high", "low")).alias("node"))
-        wanted = lines.join(broadcast_if_small(nodes), "node", "left_semi")
-        wanted = wanted.groupBy("node").agg(F.min("first").alias("first"))
-        positions = workspace.store(_positions_by_document(wanted))
-        spelled = (
-            keyed.join(broadcast_if_small(positions, WIDE_ROW + F.size("positions")), "key")
-            .select(F.explode(_pick(_lines("text"), "positions")).alias("line"))
-            .select(word_hashes("line").alias("words"))
-            .select(F.xxhash64("words").alias("node"), _word_symbols("words").alias("symbols"))
-        )
-        sides = with_both_sides(pairs, workspace.store(spelled.distinct()))
-        similar = _is_similar(F.col("left"), F.col("right"), rule.min_similarity)
-        return sides.filter(similar).select("high", "low")
+        wanted = suspects.join(broadcast_if_small(nodes), "node", "left_semi")
+        spelled = workspace.store(wanted.select("node", _word_symbols("words").alias("symbols")))
+        similar = _is_similar(F.col("left"), F.col("right"), rule)
+        return with_both_sides(pairs, spelled).filter(similar).select("high", "low")
 
     def is_near(one: Column, other: Column) -> Column:
-        return F.bit_count(one.bitwiseXOR(other)) <= rule.max_distance
+        allowed = rule.allowed_edits(F.greatest(one["n_words"], other["n_words"]))
+        return (_least_edits(one, other) <= allowed) & (_least_edits(other, one) <= allowed)
 
-    buckets = [
-        F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in rule.table_masks()
-    ]
-    # A line becomes a row in every table, so a task must hold fewer lines than a scan gives it.
-    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prints = lines.select("node", "simhash").repartition(n_tasks, "node").distinct()
-    members = prints.select(
-        F.explode(F.array(*buckets)).alias("bucket"), "node", F.col("simhash").alias("traits")
-    )
-    return link_buckets(members, is_near, confirm, workspace)
+    members = _rarest_grams(suspects, rule, workspace).join(_traits(suspects), "node")
+    return link_buckets(workspace.store(members), is_near, confirm, workspace)
 
 
 def dedup_lines(docs: DataFrame, rule: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -192,8 +204,8 @@ def dedup_lines(docs: DataFrame, rule: LineSimilarity = LineSimilarity()) -> Dat
     """
     keyed = keyed_texts(docs)
     with Workspace(docs.sparkSession) as workspace:
-        lines = workspace.store(simhash_lines(keyed))
-        links = broadcast_if_small(_link_lines(keyed, lines, rule, workspace))
+        lines = workspace.store(_distinct_lines(keyed))
+        links = broadcast_if_small(_link_lines(lines, rule, workspace))
         groups = lines.join(links, "node", "left").groupBy(F.coalesce("component", "node"))
         survivors = store(_positions_by_document(groups.agg(F.min("first").alias("first"))))
 
