@@ -48,6 +48,19 @@ def test_held_out_texts_are_recognized_even_by_pruned_trees(training, identifier
     assert accuracy(identifier) == 1 and accuracy(pruned) >= 0.97
 
 
+def test_a_model_too_large_for_memory_gives_the_same_verdicts(spark, training, identifier):
+    texts = [text for _, text in samples(range(100, 110), 6) + odd_rows()]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0])])
+    held, joined = (
+        identify_languages(docs, model).toPandas().sort_values("doc_id")
+        for model in (identifier, train_identifier(training, max_entries=400))
+    )
+    assert list(joined.columns) == list(held.columns)
+    assert list(joined.lang_pred) == list(held.lang_pred)
+    for name in ("score", "bits_per_byte"):
+        assert list(joined[name]) == pytest.approx(list(held[name]), nan_ok=True)
+
+
 def test_texts_without_a_letter_are_undetermined(spark, identifier):
     rows = identify_languages(documents(spark, odd_rows()), identifier).collect()
     assert bag(row[:2] for row in rows) == bag(odd_rows())

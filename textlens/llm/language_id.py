@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textlens.llm.common.arrays import changes, find, row_sums
+from textlens.llm.common.arrays import changes, find, row_numbers, row_sums
 from textlens.llm.common.documents import keyed_texts, per_text, with_results
 from textlens.llm.common.texts import byte_lengths, bytes_and_offsets, eight_bytes_at, slices
-from textlens.llm.common.workspace import Workspace
+from textlens.llm.common.workspace import Workspace, store
+from textlens.plans.partitioning import broadcast_if_small
 
 UNDETERMINED = "und"
 # The context of a text's first bytes. UTF-8 never uses this value.
@@ -28,6 +29,7 @@ TEXT_START = 0xFF
 MAX_ORDER = 6
 SLICE_BYTES = 2 * 1024 * 1024
 GRAMS_PER_FLUSH = 1_000_000
+ENTRY_COLUMNS = ("length", "gram", "count")
 VERDICT_FIELDS = "lang_pred string, score double, bits_per_byte double"
 
 
@@ -106,10 +108,15 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A context tree for each language, in alphabetical order."""
+    """A context tree for each language, in alphabetical order.
+
+    If the model outgrows memory, `entries` is a stored table of all its counts, by which documents
+    are judged. The `trees`, and so the methods of this class, then know only the common contexts.
+    """
 
     order: int
     trees: dict[str, ContextTree]
+    entries: DataFrame | None = None
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The exact bits of every text under every tree. Each distinct gram is coded once."""
@@ -178,6 +185,11 @@ def _tree_entries(labelled: DataFrame, order: int) -> DataFrame:
     )
 
 
+def _tree_of(entries: pa.Table) -> ContextTree:
+    entries = entries.sort_by([("length", "ascending"), ("gram", "ascending")])
+    return ContextTree.from_counts(*(entries[name].to_numpy() for name in ENTRY_COLUMNS))
+
+
 def train_identifier(
     docs: DataFrame, order: int = 3, max_entries: int = 2_000_000
 ) -> LanguageIdentifier:
@@ -186,8 +198,8 @@ def train_identifier(
     Args:
         docs: The training documents. Without any, the identifier knows no language.
         order: The longest context, in bytes.
-        max_entries: Bounds the model, which every executor holds. If the trees have more entries,
-            their rarest contexts are pruned, and shorter ones predict in their place.
+        max_entries: Bounds the trees that are held in memory. A larger model is stored whole and
+            joined to the documents, which takes longer and gives the same code lengths.
 
     Raises:
         ValueError: If the order is out of range, or even the empty contexts do not fit.
@@ -197,28 +209,83 @@ def train_identifier(
     with Workspace(docs.sparkSession) as workspace:
         entries = workspace.store(_tree_entries(docs.select("lang", "text").dropna(), order))
         tiers = sorted(entries.groupBy("tier").count().collect())
+        whole = store(entries) if sum(size for _, size in tiers) > max_entries else None
         while sum(size for _, size in tiers) > max_entries:
             if len(tiers) == 1:
                 raise ValueError(f"There are too many languages for {max_entries:,} entries")
             tiers.pop(0)
         table = entries.filter(F.col("tier").isin([tier for tier, _ in tiers])).toArrow()
 
-    table = table.sort_by([(name, "ascending") for name in ("lang", "length", "gram")])
-    trees = {}
-    for language in table["lang"].unique():
-        own = table.filter(pc.equal(table["lang"], language))
-        columns = (own[name].to_numpy() for name in ("length", "gram", "count"))
-        trees[language.as_py()] = ContextTree.from_counts(*columns)
-    return LanguageIdentifier(order, trees)
+    languages = sorted(table["lang"].unique().to_pylist())
+    trees = {name: _tree_of(table.filter(pc.equal(table["lang"], name))) for name in languages}
+    return LanguageIdentifier(order, trees, whole)
+
+
+def _document_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(byte_lengths(batch["text"]), SLICE_BYTES):
+            grams, offsets = byte_grams(batch["text"][part], order)
+            uses = pa.table({"doc": batch["doc"][part].take(row_numbers(offsets)), "gram": grams})
+            uses = uses.group_by(["doc", "gram"], use_threads=False).aggregate([([], "count_all")])
+            yield from uses.select(["doc", "gram", "count_all"]).to_batches()
+
+
+def _gram_bits(grams: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """The `bits` of each `gram` in every language, from the stored entries.
+
+    All contexts of a gram but the empty one end in the same byte, so a task needs only the root of
+    one tree and the branch for that byte.
+    """
+    roots = {name: tree.levels[0] for name, tree in identifier.trees.items()}
+
+    def code(key: tuple, wanted: pa.Table, entries: pa.Table) -> pa.Table:
+        root, entries = roots[key[0].as_py()], entries.select(ENTRY_COLUMNS)
+        top = pa.table([np.zeros_like(root.grams), root.grams, root.counts], schema=entries.schema)
+        bits = _tree_of(pa.concat_tables([top, entries])).code_lengths(wanted["gram"].to_numpy())
+        return pa.table({"lang": wanted["lang"], "gram": wanted["gram"], "bits": bits})
+
+    branches = identifier.entries.filter("length > 0")
+    wanted, entries = (
+        side.withColumn("branch", F.expr("gram >> 8 & 255")).groupBy("lang", "branch")
+        for side in (grams.withColumn("lang", F.explode(F.lit(list(roots)))), branches)
+    )
+    coded = wanted.cogroup(entries).applyInArrow(code, "lang string, gram long, bits double")
+    by_language = F.sort_array(F.collect_list(F.struct("lang", "bits")))
+    return coded.groupBy("gram").agg(by_language["bits"].alias("bits"))
+
+
+def _with_joined_verdicts(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    keyed, names = keyed_texts(docs).withColumn("doc", F.xxhash64("key")), list(identifier.trees)
+    texts = keyed.select("doc", "text").filter(F.col("text").rlike(r"\pL")).dropDuplicates(["doc"])
+    uses = texts.mapInArrow(
+        partial(_document_grams, order=identifier.order), "doc long, gram long, count_all long"
+    )
+    sums = [F.sum(F.col("count_all") * F.col("bits")[at]) for at in range(len(names))]
+    with Workspace(docs.sparkSession) as workspace:
+        bits = workspace.store(_gram_bits(uses.select("gram").distinct(), identifier))
+        coded = uses.join(broadcast_if_small(bits, len(names)), "gram")
+        lengths = store(coded.groupBy("doc").agg(F.array(*sums).alias("lengths")))
+
+    shortest = F.array_min("lengths")
+    winner = F.get(F.lit(names), F.array_position("lengths", shortest).cast("int") - 1)
+    odds = F.aggregate("lengths", F.lit(0.0), lambda total, own: total + F.pow(2.0, shortest - own))
+    return keyed.join(lengths, "doc", "left").select(
+        "row",
+        F.coalesce(winner, F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.zeroifnull(1 / odds).alias("score"),
+        (shortest / F.greatest(F.octet_length("text"), F.lit(1))).alias("bits_per_byte"),
+    )
 
 
 def _with_verdicts(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    if identifier.entries is not None:
+        return _with_joined_verdicts(docs, identifier)
     verdict = per_text(identifier.classify, VERDICT_FIELDS, SLICE_BYTES)
     return keyed_texts(docs).select("row", verdict.alias("verdict")).select("row", "verdict.*")
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Predict each row's language from its whole text alone, without a shuffle.
+    """Predict each row's language from its whole text alone. Only a stored model needs a shuffle.
 
     Returns:
         Every row with all its columns, `lang_pred`, its posterior under equal priors as `score`,
