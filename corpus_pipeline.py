@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from textlens.llm.bpe import decode, encode
 from textlens.llm.common.workspace import Workspace
 from textlens.llm.decontamination import drop_contaminated
-from textlens.llm.language_id import drop_unidentified, train_identifier
+from textlens.llm.language_id import drop_misfits
 from textlens.llm.line_dedup import dedup_lines
 from textlens.llm.minhash import drop_near_duplicates
 from textlens.llm.queries import load_tokenizer, read_table
@@ -31,10 +31,10 @@ def _documents(docs: DataFrame) -> DataFrame:
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages from the `lang` column, and drop the documents that fit none of them.
 
-    Null texts and texts without a letter go. So does everything if no document has a language.
+    Each document is judged by what was learned without it and its copies. Null texts and texts
+    without a letter go. So does a document if no other has a language.
     """
-    docs = _documents(docs)
-    return drop_unidentified(docs, train_identifier(docs))
+    return drop_misfits(_documents(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

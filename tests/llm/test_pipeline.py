@@ -37,5 +37,17 @@ def test_every_stage_takes_effect_and_odd_rows_pass(spark, tmp_path):
     assert {(None, prose("no id", 70)), (9_004, prose("twice", 60)), odd_rows()[-1]} <= set(texts)
 
 
+def test_a_label_does_not_save_foreign_or_garbled_text(spark):
+    clean = [*(prose(seed, 80) for seed in range(40)), prose("short", 2)]
+    # The misfits are made up for the test. The reversed one takes under 8 bits per byte.
+    foreign = "совсем другой язык, которого здесь никто не знает " * 5
+    garbled = prose("garbled", 60, list("qxzwjy"))
+    misfits = [*[foreign] * 6, garbled, prose("turned", 80)[::-1]]
+    columns = {"lang": F.lit("xx"), "source": F.lit("test"), "n_chars": F.length("text")}
+    docs = documents(spark, enumerate(clean + misfits)).withColumns(columns)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert bag(row.text for row in kept.collect()) == bag(clean)
+
+
 def test_no_documents(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == []

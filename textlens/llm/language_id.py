@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from textlens.llm.common.arrays import changes, find, row_numbers, row_sums
 from textlens.llm.common.documents import keyed_texts, per_text, with_results
 from textlens.llm.common.texts import byte_lengths, bytes_and_offsets, eight_bytes_at, slices
 from textlens.llm.common.workspace import Workspace, store
-from textlens.plans.partitioning import broadcast_if_small
+from textlens.plans.partitioning import broadcast_if_small, in_parallel
 
 UNDETERMINED = "und"
 # The context of a text's first bytes. UTF-8 never uses this value.
@@ -29,6 +29,10 @@ TEXT_START = 0xFF
 MAX_ORDER = 6
 SLICE_BYTES = 2 * 1024 * 1024
 GRAMS_PER_FLUSH = 1_000_000
+RAW_BITS_PER_BYTE = 8.0
+# A text fits a language if it takes at most this many times the usual bits per byte. The spare bits
+# pay for an odd word or number, which would decide the rate of a short text.
+USUAL_BITS_FACTOR, SPARE_BITS = 2, 32
 ENTRY_COLUMNS = ("length", "gram", "count")
 VERDICT_FIELDS = "lang_pred string, score double, bits_per_byte double"
 
@@ -167,11 +171,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
         yield from flush()
 
 
-def _tree_entries(labelled: DataFrame, order: int) -> DataFrame:
-    """The count of every gram up to the order, and as `tier` the log2 of its context's count."""
-    counted = labelled.mapInArrow(
+def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"The order must lie from 0 to {MAX_ORDER}, not {order}")
+    labelled = docs.select("lang", "text").dropna()
+    return labelled.mapInArrow(
         partial(_count_grams, order=order), "lang string, gram long, count long"
     )
+
+
+def _tree_entries(counted: DataFrame, order: int) -> DataFrame:
+    """The count of every gram up to the order, and as `tier` the log2 of its context's count."""
     suffix = F.expr("gram & ((1L << 8 * (length + 1)) - 1)")
     context = Window.partitionBy("lang", "length", F.shiftright("gram", 8))
     tier = F.floor(F.log2(F.sum("count").over(context)))
@@ -204,10 +214,12 @@ def train_identifier(
     Raises:
         ValueError: If the order is out of range, or even the empty contexts do not fit.
     """
-    if not 0 <= order <= MAX_ORDER:
-        raise ValueError(f"The order must lie from 0 to {MAX_ORDER}, not {order}")
-    with Workspace(docs.sparkSession) as workspace:
-        entries = workspace.store(_tree_entries(docs.select("lang", "text").dropna(), order))
+    return _identifier_of(_gram_counts(docs, order), order, max_entries)
+
+
+def _identifier_of(counted: DataFrame, order: int, max_entries: int) -> LanguageIdentifier:
+    with Workspace(counted.sparkSession) as workspace:
+        entries = workspace.store(_tree_entries(counted, order))
         tiers = sorted(entries.groupBy("tier").count().collect())
         whole = store(entries) if sum(size for _, size in tiers) > max_entries else None
         while sum(size for _, size in tiers) > max_entries:
@@ -300,8 +312,56 @@ def drop_unidentified(
     docs: DataFrame,
     identifier: LanguageIdentifier,
     min_score: float = 0.5,
-    max_bits_per_byte: float = 8.0,
+    max_bits_per_byte: float = RAW_BITS_PER_BYTE,
 ) -> DataFrame:
     """The rows, unchanged, that have a likely language whose tree does compress their text."""
     accepted = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
     return with_results(_with_verdicts(docs, identifier).filter(accepted), {})
+
+
+def _held_out_verdicts(docs: DataFrame, n_folds: int, order: int, max_entries: int) -> DataFrame:
+    """Judge each row by the trees of the other folds. Copies of a text lie in the same fold."""
+    fold = F.pmod(F.xxhash64("text"), n_folds)
+    # With the fold before each language's name, one pass counts the grams of all folds.
+    tagged = docs.select(F.concat(fold.cast("string"), F.lit(":"), "lang").alias("lang"), "text")
+    with Workspace(docs.sparkSession) as workspace:
+        counts = _gram_counts(tagged, order).groupBy("lang", "gram")
+        counts = workspace.store(counts.agg(F.sum("count").alias("count")))
+
+        def judge(own: int) -> DataFrame:
+            tag = F.split("lang", ":", 2)
+            others = counts.filter(tag[0] != str(own)).withColumn("lang", tag[1])
+            identifier = _identifier_of(others, order, max_entries)
+            return _with_verdicts(docs.filter(fold == own), identifier)
+
+        judged = in_parallel(docs.sparkSession, judge, range(n_folds))
+    return reduce(DataFrame.union, judged.values())
+
+
+def drop_misfits(
+    docs: DataFrame,
+    min_score: float = 0.5,
+    n_folds: int = 5,
+    order: int = 3,
+    max_entries: int = 2_000_000,
+) -> DataFrame:
+    """The rows, unchanged, that fit a language learned from the `lang` and `text` of other rows.
+
+    No text is judged by trees that saw it, so a language must occur in more than one fold. Its
+    usual bits per byte are the upper quartile over its distinct, rightly named texts. A text goes
+    if it takes far more than that, if it is not compressed at all, or if it has no letter.
+
+    Raises:
+        ValueError: If there are fewer than two folds, or as `train_identifier` does.
+    """
+    if n_folds < 2:
+        raise ValueError(f"At least two folds are needed, not {n_folds}")
+    judged, rate = _held_out_verdicts(docs, n_folds, order, max_entries), F.col("bits_per_byte")
+    rates = judged.filter("lang_pred = row.lang").select("lang_pred", rate).distinct()
+    # Rounded rates take few values, so that the exact quartile needs little memory.
+    quartile = F.percentile(F.round(rate, 2), 0.75)
+    usual = store(rates.groupBy("lang_pred").agg(quartile.alias("usual")))
+    spare = F.try_divide(F.lit(SPARE_BITS), F.octet_length("row.text"))
+    limit = F.least(USUAL_BITS_FACTOR * F.col("usual") + spare, F.lit(RAW_BITS_PER_BYTE))
+    judged = judged.join(F.broadcast(usual), "lang_pred")
+    return with_results(judged.filter((F.col("score") >= min_score) & (rate <= limit)), {})
