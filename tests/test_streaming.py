@@ -188,6 +188,15 @@ def test_a_restarted_message_stream_answers_each_message_once(spark, inputs, det
     assert_rows(replies, rows_of(encode(detector.score(decode(subscribed))), *replies.columns))
 
 
+def test_topic_replays_stream_whole_tables_without_a_broker(spark, inputs, monkeypatch):
+    monkeypatch.delattr(streams, "TableBroker")
+    subscribed = inputs.table("topic_messages").filter("topic IN ('abstracts', 'submissions')")
+    received = streams.subscribe_broker_topics(spark, inputs.data_dir)
+    assert_rows(received, rows_of(decode(subscribed), *received.columns))
+    sent = streams.publish_broker_topic(spark, inputs.data_dir)
+    assert_rows(sent, rows_of(encode(inputs.table("sink_predictions")), *sent.columns))
+
+
 def test_a_topic_list_must_name_a_topic():
     with pytest.raises(ValueError, match="No topic"):
         parse_topics(" , ")

@@ -28,7 +28,7 @@ from textlens.queries.inputs import CURRENT_DETECTOR, PREVIOUS_DETECTOR, Inputs
 from textlens.sources import predictions
 from textlens.sources.paths import read_output
 from textlens.sources.tables import table_path
-from textlens.streaming.brokers import TableBroker
+from textlens.streaming.brokers import TableBroker, parse_topics
 from textlens.streaming.runner import DRAIN, run_stream
 from textlens.streaming.sinks import console_sink, file_sink, read_batches
 from textlens.streaming.sources import backlog_files_per_trigger
@@ -133,9 +133,10 @@ def run_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscribe_broker_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe to the `SUBSCRIBED_TOPICS` of the message table and decode what arrives."""
+    """Replay the `SUBSCRIBED_TOPICS` of the message table as a file stream, and decode them."""
     folder = scratch_folder(spark)
-    received = messages.decode(_table_broker(data_dir, folder).subscribe(spark, SUBSCRIBED_TOPICS))
+    archive = Inputs(spark, data_dir).stream("topic_messages")
+    received = messages.decode(archive.filter(F.col("topic").isin(parse_topics(SUBSCRIBED_TOPICS))))
     records = received.select("topic", "msg_partition", "msg_offset", "sent_at", "text", "label")
     sink = file_sink(records, f"{folder}/records", "parquet")
     run_stream(sink, f"{folder}/checkpoint", DRAIN)
@@ -143,13 +144,13 @@ def subscribe_broker_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_broker_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored predictions to a table-backed `OUTPUT_TOPIC`, and list its messages."""
+    """Stream the stored predictions into a file sink as outgoing messages, and list them."""
     folder = scratch_folder(spark)
-    broker = _table_broker(data_dir, folder)
     outgoing = messages.encode(Inputs(spark, data_dir).stream("sink_predictions"))
     outgoing = outgoing.select("record_id", "out_value")
-    run_stream(broker.publisher(outgoing, OUTPUT_TOPIC), f"{folder}/checkpoint", DRAIN)
-    return read_output(spark, broker.topic_path(OUTPUT_TOPIC), "parquet", outgoing.schema)
+    sink = file_sink(outgoing, f"{folder}/messages", "parquet")
+    run_stream(sink, f"{folder}/checkpoint", DRAIN)
+    return read_output(spark, f"{folder}/messages", "parquet", outgoing.schema)
 
 
 def print_stream_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
