@@ -103,3 +103,19 @@ def test_no_link_in_a_bucket_is_lost_and_near_copies_take_few_tests(spark, monke
     least = brute_force.components(len(values), links)
     assert sorted(found) == [(node, root) for node, root in enumerate(least) if node != root]
     assert sum(n_tested) < 10 * len(values)
+
+
+def test_near_copies_take_few_tests_even_if_a_stranger_leads_their_bucket(spark):
+    values = [*[0] * 300, *[10] * 300, 1_000]
+    members = [(0, node, value) for node, value in enumerate(values)]
+    members = small_table(spark, members, "bucket long, node long, traits long")
+    n_tested = []
+
+    def confirm(pairs):
+        n_tested.append(pairs.count())
+        return pairs
+
+    with Workspace(spark) as workspace:
+        found = graph.link_buckets(members, lambda a, b: a == b, confirm, workspace).collect()
+    assert sorted(found) == [(node, node // 300 * 300) for node in range(600) if node % 300]
+    assert sum(n_tested) < 10 * len(values)

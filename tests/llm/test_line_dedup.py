@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import bag, bag_of, documents, edited, odd_rows, prose, words
+from textlens.llm import line_dedup
 from textlens.llm.line_dedup import LineSimilarity, dedup_lines
 
 NOTICE, ESSAY = prose("notice", 150), prose("essay", 600)
@@ -99,5 +100,36 @@ def test_random_edits_are_judged_by_edit_similarity_alone(spark, percent):
     assert bag_of(result, *columns) == bag(deduplicated(rows, percent))
 
 
+def input_sizes(monkeypatch, name):
+    """The row counts of the tables that a step is given from now on."""
+    step, sizes = getattr(line_dedup, name), []
+
+    def counted(rows, *others):
+        sizes.append(rows.count())
+        return step(rows, *others)
+
+    monkeypatch.setattr(line_dedup, name, counted)
+    return sizes
+
+
+def test_looping_lines_that_share_a_word_pair_are_not_all_compared(spark, monkeypatch):
+    n_compared = input_sizes(monkeypatch, "with_both_sides")
+    loops = [" ".join([f"buy now {prose(seed, 6)}"] * 20) for seed in range(60)]
+    result = dedup_lines(documents(spark, enumerate([*loops, edited(loops[0], 3, 50)])))
+    assert bag_of(result, "doc_id", "text") == bag(enumerate([*loops, ""]))
+    assert sum(n_compared) < len(loops)
+
+
+def test_a_corpus_of_near_copies_is_linked_one_share_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PASSES_PER_CORPUS", 2)
+    monkeypatch.setattr(line_dedup, "MIN_WORDS_PER_PASS", 1)
+    n_members = input_sizes(monkeypatch, "link_buckets")
+    originals = [prose(seed, 20) for seed in range(40)]
+    copies = [edited(line, *places) for line in originals for places in ([2, 7, 12, 17], [5])]
+    result = dedup_lines(documents(spark, enumerate(originals + copies)))
+    assert bag_of(result, "doc_id", "text") == bag(enumerate(originals + [""] * len(copies)))
+    assert max(n_members) < 0.7 * sum(n_members)
+
+
 def test_no_documents(no_documents):
     assert dedup_lines(no_documents).collect() == []
