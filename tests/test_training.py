@@ -272,6 +272,14 @@ def test_the_forest_does_not_depend_on_the_cores(spark, sample_dir, monkeypatch)
     assert data.size(TRAIN) > 1000 and runs[0] == runs[1] == runs[2]
 
 
+def test_the_forest_grows_the_same_trees_without_a_second_read_for_node_ids(data):
+    small = {"numTrees": 5, "maxDepth": 5}
+    usual = fit_classifier("RandomForest", data, small).model
+    cached = fit_classifier("RandomForest", data, {**small, "cacheNodeIds": True}).model
+    assert not usual.getCacheNodeIds()
+    assert usual.toDebugString.splitlines()[1:] == cached.toDebugString.splitlines()[1:]
+
+
 def test_the_forest_can_be_bounded_to_a_draw_of_the_train_rows(inputs, corpus, data):
     half = data.size(TRAIN) // 2
     bounded = TrainingData.build(corpus, inputs.rules, max_train_rows=half)

@@ -62,8 +62,8 @@ CLASSIFIERS = {
     RANDOM_FOREST: ClassifierKind(
         RandomForestClassifier,
         RandomForestClassificationModel,
-        # Cached node ids give the same trees without sending them to every task at every level.
-        {"numTrees": 60, "maxDepth": 10, "seed": 42, "cacheNodeIds": True},
+        # Cached node ids give the same trees, but read every binned row twice at every level.
+        {"numTrees": 60, "maxDepth": 10, "seed": 42, "cacheNodeIds": False},
         TrainingData.forest_rows,
     ),
 }
