@@ -84,6 +84,11 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert stars == [(node, root) for node, root in enumerate(least) if node != root]
 
 
+def test_components_reach_across_the_shares_that_tasks_merge(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_MERGE", 20)
+    test_components_of_a_long_chain_and_a_hub(spark)
+
+
 def test_no_link_in_a_bucket_is_lost_and_near_copies_take_few_tests(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 0)
     values = [1_000, 1_002, 1_004, 2_000, 3_000, 3_001, 4, 2, *[0] * 600]

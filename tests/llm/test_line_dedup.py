@@ -141,5 +141,28 @@ def test_grams_are_ranked_in_shares_where_they_could_be_counted_at_once(spark, m
     assert sum(n_ranked) == 2 * len(lines) and max(n_ranked) < 0.7 * sum(n_ranked)
 
 
+def test_two_groups_that_just_fail_to_link_are_not_compared_pair_by_pair(spark, monkeypatch):
+    n_compared = input_sizes(monkeypatch, "with_both_sides")
+    endings = {group: " ".join(f"{word}x{group}" for word in words(group, 20)) for group in "ab"}
+    lines = [
+        f"{prose('shared', 79)} {ending} {own}y{group}"
+        for group, ending in endings.items()
+        for own in words("own", 60)
+    ]
+    result = dedup_lines(documents(spark, enumerate(lines)))
+    kept = [line if number % 60 == 0 else "" for number, line in enumerate(lines)]
+    assert bag_of(result, "doc_id", "text") == bag(enumerate(kept))
+    assert sum(n_compared) < 8 * len(lines)
+
+
+def test_numbers_and_separators_of_any_script_fold_within_their_own_line(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK_BYTES", 64)
+    lines = ["a 12", "34 b", "b", "7 B", "É«x»ü", "é x Ü", "é😀x—ü", "éxü"]
+    lines += ["𠀀 x", "x", "a1b", "a22b"]
+    rows = list(enumerate(["\n".join(lines), NOTICE, ESSAY, edited(NOTICE, 4)]))
+    columns = ("doc_id", "text", "n_lines", "n_removed_lines")
+    assert bag_of(dedup_lines(documents(spark, rows)), *columns) == bag(deduplicated(rows))
+
+
 def test_no_documents(no_documents):
     assert dedup_lines(no_documents).collect() == []
