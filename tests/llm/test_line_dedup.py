@@ -8,6 +8,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import bag, bag_of, documents, edited, odd_rows, prose, words
 from textlens.llm import line_dedup
+from textlens.llm.common.workspace import Workspace
 from textlens.llm.line_dedup import LineSimilarity, dedup_lines
 
 NOTICE, ESSAY = prose("notice", 150), prose("essay", 600)
@@ -69,6 +70,19 @@ def test_other_columns_are_kept_and_no_python_runs(result):
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_no_intermediate_table_runs_python(spark, monkeypatch):
+    store, plans = Workspace.store, []
+
+    def recorded(workspace, table):
+        plans.append(table._jdf.queryExecution().sparkPlan().toString())
+        return store(workspace, table)
+
+    monkeypatch.setattr(Workspace, "store", recorded)
+    result = dedup_lines(documents(spark, enumerate([NOTICE, edited(NOTICE, 4)])))
+    assert bag_of(result, "doc_id", "text") == bag(enumerate([NOTICE, ""]))
+    assert plans and not any("Python" in plan or "InArrow" in plan for plan in plans)
+
+
 def test_every_line_at_the_least_similarity_goes_and_none_below_it(spark):
     originals, similar, different = [], [], []
     for length in (5, 6, 9, 10, 14, 15, 25, 40, 100, 400):
