@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IDF, HashingTF, StandardScaler, VectorAssembler
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -280,6 +281,14 @@ def test_the_forest_grows_the_same_trees_without_a_second_read_for_node_ids(data
     assert usual.toDebugString.splitlines()[1:] == cached.toDebugString.splitlines()[1:]
 
 
+def test_the_forest_is_that_of_mllib_but_never_makes_its_rows_dense(data, monkeypatch):
+    dense = RandomForestClassifier(numTrees=60, maxDepth=10, seed=42).fit(data.forest_rows())
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda *_: pytest.fail("dense rows"))
+    sparse = fit_classifier("RandomForest", data).model
+    assert sparse.toDebugString.splitlines()[1:] == dense.toDebugString.splitlines()[1:]
+    assert sparse.featureImportances == dense.featureImportances
+
+
 def test_the_forest_can_be_bounded_to_a_draw_of_the_train_rows(inputs, corpus, data):
     half = data.size(TRAIN) // 2
     bounded = TrainingData.build(corpus, inputs.rules, max_train_rows=half)

@@ -15,13 +15,13 @@ from pyspark.ml.classification import (
     NaiveBayes,
     NaiveBayesModel,
     RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.labels import GENERATED, HUMAN, LABELS, TRAIN
+from textlens.models.forest.estimator import SparseForestClassifier
 from textlens.models.training_data import TrainingData
 from textlens.sources.small import small_table
 
@@ -60,9 +60,9 @@ CLASSIFIERS = {
         NaiveBayes, NaiveBayesModel, {"smoothing": 1.0}, lambda data: data.vectors(TRAIN)
     ),
     RANDOM_FOREST: ClassifierKind(
-        RandomForestClassifier,
+        SparseForestClassifier,
         RandomForestClassificationModel,
-        # Cached node ids give the same trees, but read every binned row twice at every level.
+        # Cached node ids give the same trees, but from dense rows, read twice at every level.
         {"numTrees": 60, "maxDepth": 10, "seed": 42, "cacheNodeIds": False},
         TrainingData.forest_rows,
     ),

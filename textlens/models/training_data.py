@@ -15,7 +15,7 @@ from textlens.plans.partitioning import task_count
 from textlens.plans.scratch import pin
 from textlens.rules import TextRules
 
-# MLlib holds a forest's rows densely, at four bytes per slot, so partitions must stay short.
+# A forest draws its rows partition by partition, so another layout gives other trees.
 ROWS_PER_FOREST_PARTITION = (500, 20_000)
 # Below the first number, a task that sums gradients takes longer to schedule than to run.
 ROWS_PER_GRADIENT_TASK = (25_000, 250_000)
@@ -54,7 +54,7 @@ class TrainingData:
         The factors are fitted on the train rows. With `fit_on_all` they are fitted on every row,
         which lets held-out texts, though not their labels, influence the features.
 
-        A forest holds about 16 KB per row. With `max_train_rows` it learns from about that many,
+        A forest takes longest to fit. With `max_train_rows` it learns from about that many rows,
         drawn by a hash of their id. The other classifiers always learn from all.
         """
         raw = store_raw_features(corpus, rules, "doc_id", "split", "label")
