@@ -13,8 +13,14 @@ from textlens.cli import main
 from textlens.jobs.train import fit_all, train_and_choose
 from textlens.labels import TEST, TRAIN, VALIDATION
 from textlens.models import bayes, experiments, inspection
-from textlens.models.classifiers import CLASSIFIERS, UnknownClassifierError, fit_classifier
+from textlens.models.classifiers import (
+    CLASSIFIERS,
+    Classifier,
+    UnknownClassifierError,
+    fit_classifier,
+)
 from textlens.models.detectors import LinearDetector, TrainedDetector
+from textlens.models.forest.estimator import SparseForestClassifier
 from textlens.models.training_data import TrainingData
 from textlens.operators.sampling import split_rows
 from textlens.operators.text import add_stylometry, clean_texts
@@ -289,6 +295,18 @@ def test_the_forest_is_that_of_mllib_but_never_makes_its_rows_dense(data, monkey
     assert sparse.featureImportances == dense.featureImportances
 
 
+def test_a_reloaded_forest_scores_new_texts_as_that_of_mllib(spark, inputs, data, tmp_path):
+    small, texts = {"numTrees": 5, "maxDepth": 5, "seed": 42}, inputs.table("incoming_texts")
+    sparse, dense = (
+        TrainedDetector(data.state, Classifier("RandomForest", own.fit(data.forest_rows())))
+        for own in (SparseForestClassifier(**small), RandomForestClassifier(**small))
+    )
+    sparse.save(spark, f"{tmp_path}/detector")
+    loaded = TrainedDetector.load(spark, f"{tmp_path}/detector")
+    expected = rows_of(dense.score(texts), "record_id", "p_generated")
+    assert expected and rows_of(loaded.score(texts), "record_id", "p_generated") == expected
+
+
 def test_the_forest_can_be_bounded_to_a_draw_of_the_train_rows(inputs, corpus, data):
     half = data.size(TRAIN) // 2
     bounded = TrainingData.build(corpus, inputs.rules, max_train_rows=half)
