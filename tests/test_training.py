@@ -307,6 +307,12 @@ def test_a_reloaded_forest_scores_new_texts_as_that_of_mllib(spark, inputs, data
     assert expected and rows_of(loaded.score(texts), "record_id", "p_generated") == expected
 
 
+def test_training_by_paper_never_makes_the_forest_rows_dense(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda *_: pytest.fail("dense rows"))
+    rows = training.train_detector_by_paper(spark, odd_dir).collect()
+    assert {row.classifier for row in rows if row.split == VALIDATION} == set(CLASSIFIERS)
+
+
 def test_the_forest_can_be_bounded_to_a_draw_of_the_train_rows(inputs, corpus, data):
     half = data.size(TRAIN) // 2
     bounded = TrainingData.build(corpus, inputs.rules, max_train_rows=half)
